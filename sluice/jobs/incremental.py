@@ -232,7 +232,8 @@ def _tstz(instant) -> str:
 
 
 def _snapshot_sql(table: str, instant, keys: str, tiebreak: str) -> str:
-    return (f"SELECT * EXCLUDE (arrived_at) FROM {table} WHERE arrived_at < {_tstz(instant)} "
+    return (f"SELECT {keys}, * EXCLUDE ({keys}, arrived_at) FROM {table} "
+            f"WHERE arrived_at < {_tstz(instant)} "
             f"QUALIFY row_number() OVER (PARTITION BY {keys} "
             f"ORDER BY updated_at DESC, {tiebreak} DESC) = 1")
 

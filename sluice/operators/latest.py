@@ -47,8 +47,11 @@ def snapshot_as_of(changes: DataFrame, instant, keys: Sequence[str], cursor: str
     """The source table as it stood at ``instant``, rebuilt from its change log.
 
     Per key, the change with the greatest (cursor, tiebreak) among those that
-    had arrived before ``instant``; the arrival column is dropped.  Late
-    changes count once they have arrived; exact repeats count once.
+    had arrived before ``instant``; the arrival column is dropped and the key
+    columns lead, as in the source table.  Late changes count once they have
+    arrived; exact repeats count once.
     """
     arrived_rows = arrived_before(changes, instant, arrived).drop(arrived)
-    return latest_per_key(arrived_rows, keys, [cursor, tiebreak])
+    latest = latest_per_key(arrived_rows, keys, [cursor, tiebreak])
+    rest = [c for c in latest.columns if c not in keys]
+    return latest.select(*[_col(c) for c in [*keys, *rest]])

@@ -42,9 +42,15 @@ def check_evolution(target: T.StructType, batch: T.StructType) -> None:
 
 
 def evolved_columns(target: T.StructType, batch: T.StructType) -> list[str]:
-    """Column order after a merge: the batch's order, then target-only columns."""
-    batch_names = [f.name for f in batch.fields]
-    return batch_names + [f.name for f in target.fields if f.name not in set(batch_names)]
+    """Column order after a merge: the target's, with each new batch column placed
+    right after the column that precedes it in the batch."""
+    names = [f.name for f in target.fields]
+    previous = None
+    for field in batch.fields:
+        if field.name not in names:
+            names.insert(names.index(previous) + 1 if previous in names else 0, field.name)
+        previous = field.name
+    return names
 
 
 def _align(df: DataFrame, names: list[str]) -> DataFrame:

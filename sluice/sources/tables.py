@@ -69,12 +69,14 @@ class ParquetSource(TableSource):
     """A folder with one Parquet table per name: ``<root>/<name>.parquet``.
 
     A named schema is a sub-folder, ``<root>/<schema>/<name>.parquet``.  Each
-    table may be one file or a folder of part files.
+    table may be one file or a folder of part files.  When the folder is shared
+    with other databases, ``tables`` names the ones that belong to this source.
     """
 
     spark: SparkSession
     root: str
     suffix: str = ".parquet"
+    tables: tuple[str, ...] | None = None
 
     def path(self, name: str, schema: str | None = None) -> str:
         check_name(name)
@@ -84,10 +86,15 @@ class ParquetSource(TableSource):
         return f"{base}/{name}{self.suffix}"
 
     def names(self) -> list[str]:
-        return [n[: -len(self.suffix)] for n, _ in list_children(self.spark, self.root)
-                if n.endswith(self.suffix) and not n.startswith(("_", "."))]
+        found = [n[: -len(self.suffix)] for n, _ in list_children(self.spark, self.root)
+                 if n.endswith(self.suffix) and not n.startswith(("_", "."))]
+        if self.tables is not None:
+            found = [n for n in found if n in set(self.tables)]
+        return found
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
+        if self.tables is not None and name not in self.tables:
+            raise KeyError(f"table not in source: {name}")
         path = self.path(name, schema)
         fs, jpath = hadoop_fs(self.spark, path)
         if not fs.exists(jpath):
