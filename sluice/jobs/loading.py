@@ -18,6 +18,7 @@ from sluice.plans import report
 from sluice.plans.ingest import TableSpec, ingest
 from sluice.plans.policy import change_log_reader, environment_dataset, policy_ingest as run_policy
 from sluice.session import scratch_dir
+from sluice.sinks.csv_files import read_load_files, write_load_files
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
 
@@ -466,3 +467,32 @@ TABLE_ADAPTER_SQL = schema_rows_sql(("family", "genome"), without={"family": "up
 
 TYPE_ADAPTER_SQL = schema_rows_sql(("content_changes", "content_attribute_changes", "family"),
                                    retyped={("content_changes", "tags"): "string"})
+
+
+# -- bulk copies ------------------------------------------------------------------
+
+def load_file_via_csv(spark: SparkSession, source_dir: str, target_name: str = "unsw_flow") -> DataFrame:
+    """The flow file loaded into a named table through intermediate CSV load files."""
+    flows = ParquetSource(spark, source_dir).read("network_flows")
+    work = scratch_dir(spark, "load_file_via_csv")
+    folder = write_load_files(flows, f"{work}/load_files")
+    typed = read_load_files(spark, folder, flows.schema)
+    target = Dataset(spark, work, "flows").table(target_name)
+    loads.replace_load(target, typed)
+    return target.read()
+
+
+def copy_table_to_parquet(spark: SparkSession, source_dir: str, target_name: str = "unsw_flow_copy",
+                          column: str = "stime", num_ranges: int = 8) -> DataFrame:
+    """The flow table copied through a ranged parallel read into Parquet under a new name."""
+    source = ParquetSource(spark, source_dir)
+    bounds = source.read("network_flows").agg(F.min(column), F.max(column)).first()
+    lower, upper = (bounds[0] or 0), (bounds[1] or 0)
+    flows = source.read_ranges("network_flows", column, lower, upper, num_ranges)
+    target = _dataset(spark, "copy_table_to_parquet").table(target_name)
+    loads.replace_load(target, flows)
+    return target.read()
+
+
+LOAD_FILE_VIA_CSV_SQL = "SELECT * FROM network_flows"
+COPY_TABLE_TO_PARQUET_SQL = "SELECT * FROM network_flows"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.plans import report
+from sluice.plans import publish, report
+from sluice.session import scratch_dir
 from sluice.sources.tables import ParquetSource
 
 
@@ -161,3 +163,38 @@ INCLUSIVE_DAY_COUNT_SQL = f"""
 SELECT h.account_subscription_id, CAST(ROUND({_DAY_DIFF}) AS BIGINT) + 1 AS inclusive_days
 FROM accounts a JOIN accounts_subscription h ON a.account_id = h.account_id
 """
+
+
+# -- report files --------------------------------------------------------------
+
+def _report_folder(spark: SparkSession, job: str) -> str:
+    return scratch_dir(spark, job)
+
+
+def write_csv_report(spark: SparkSession, source_dir: str, prefix: str = "reporte_upgrades") -> DataFrame:
+    """The report written as one CSV file, read back under the report's names and types."""
+    rows = first_upgrade_report(spark, source_dir)
+    uri = publish.write_csv_report(rows, _report_folder(spark, "write_csv_report"), prefix)
+    if uri is None:
+        raise RuntimeError("the report file could not be written")
+    return publish.read_published_report(spark, uri)
+
+
+def publish_report(spark: SparkSession, source_dir: str, prefix: str = "reporte_upgrades") -> DataFrame:
+    """The report published under a destination prefix: its URI and data-row count."""
+    rows = first_upgrade_report(spark, source_dir)
+    destination = _report_folder(spark, "publish_report") + "/reportes"
+    uri = publish.publish_report(rows, destination, prefix)
+    return publish.read_published_report(spark, uri).agg(F.count(F.lit(1)).alias("row_count")) \
+        .select(F.lit(uri).alias("uri"), "row_count")
+
+
+def report_etl(spark: SparkSession, source_dir: str, prefix: str = "reporte_upgrades") -> DataFrame:
+    """The whole report job; returns the published file read back."""
+    destination = _report_folder(spark, "report_etl") + "/reportes"
+    uri = publish.report_etl(ParquetSource(spark, source_dir), destination, prefix)
+    return publish.read_published_report(spark, uri)
+
+
+WRITE_CSV_REPORT_SQL = report.FIRST_UPGRADE_REPORT_SQL
+REPORT_ETL_SQL = report.FIRST_UPGRADE_REPORT_SQL

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice.functions import columns, types
 from sluice.functions.days import trailing_year_window
 from sluice.jobs.incremental import RUN_1, RUN_2
+from sluice.jobs.loading import schema_rows_sql
 from sluice.operators import limits, loads, quality
 from sluice.operators.latest import snapshot_as_of
 from sluice.session import scratch_dir
@@ -232,3 +233,7 @@ FROM s1 WHERE content_id NOT IN (SELECT content_id FROM b)
 UNION ALL SELECT content_id, change_seq, account_id, title, status, feature_id, score, tags, updated_at
 FROM b
 """
+
+SCAN_TYPED_SQL = schema_rows_sql(TYPED_TABLES)
+
+ARRAYS_TO_JSON_SQL = "SELECT change_seq, CAST(to_json(tags) AS VARCHAR) AS tags_json FROM content_changes"
