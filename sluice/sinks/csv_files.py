@@ -30,6 +30,17 @@ _REPORT_OPTIONS = {
 }
 
 
+#: Stand-in for a quoted empty field while reading a file whose null marker is
+#: the empty field itself; it is turned back into empty text after parsing.
+_EMPTY_TEXT = "\u0000empty\u0000"
+
+
+def _reading(options: dict) -> dict:
+    """Options for reading files written with ``options``: a quoted empty field
+    is read as empty text, so the writer's empty-value spelling is not reused."""
+    return {k: v for k, v in options.items() if k != "emptyValue"}
+
+
 def report_file_name(prefix: str, run_start: dt.datetime) -> str:
     """``<prefix>_YYYYMMDD_HHMMSS.csv`` for a run starting at ``run_start``."""
     return f"{prefix}_{run_start.strftime('%Y%m%d_%H%M%S')}.csv"
@@ -88,6 +99,10 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str,
         out.close()
     if not fs.rename(jpart, jfinal):
         raise RuntimeError(f"could not place {final}")
+    # A checksummed local file system moves the part's hidden checksum along.
+    _, jcrc = hadoop_fs(spark, f"{folder}/.{file_name}.crc")
+    if fs.exists(jcrc):
+        fs.delete(jcrc, False)
     _, jwork = hadoop_fs(spark, work)
     fs.delete(jwork, True)
     return final
@@ -100,11 +115,14 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     parsed from text, so types are declared, never guessed.
     """
     text_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(schema))])
-    raw = (spark.read.schema(text_schema).options(**_REPORT_OPTIONS)
-           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(text_schema).options(**_reading(_REPORT_OPTIONS))
+           .option("emptyValue", _EMPTY_TEXT).option("multiLine", "true")
+           .option("mode", "FAILFAST").csv(path))
     cols = []
     for i, field in enumerate(schema.fields):
-        cols.append(F.col(f"c{i}").cast(field.dataType).alias(field.name))
+        text = F.col(f"c{i}")
+        text = F.when(text == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(text)
+        cols.append(text.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
@@ -134,5 +152,5 @@ def write_load_files(df: DataFrame, folder: str) -> str:
 
 def read_load_files(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read CSV load files with the schema declared by their source."""
-    return (spark.read.schema(schema).options(**_LOAD_OPTIONS).option("multiLine", "true")
+    return (spark.read.schema(schema).options(**_reading(_LOAD_OPTIONS)).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(folder))
