@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _any_null(keys: Sequence[str]):
@@ -35,17 +36,28 @@ def merge_input_check(df: DataFrame, table: str, keys: Sequence[str], cursor: st
 
 
 def approx_key_profile(df: DataFrame, table: str, keys: Sequence[str],
-                       rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimate of distinct non-null key tuples.
-
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps the
-    result well within 2% of the exact count.  Memory per task is fixed by
-    ``rsd``, whatever the number of keys.
+                       lg_config_k: int = 16) -> DataFrame:
+    """Exact row count and a HyperLogLog estimate of distinct non-null key tuples.
+
+    Each task builds a DataSketches HLL sketch of ``2**lg_config_k`` buckets
+    (relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.4% at
+    the default, so a 2% error is a five-sigma event); sketches are merged
+    after the shuffle, so memory per task is fixed whatever the number of
+    keys.  Composite keys are sketched as their JSON text, which keeps parts
+    apart exactly.
     """
-    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
-    tuple_key = F.when(~_any_null(keys), key)
+    if len(keys) == 1:
+        field = df.schema[keys[0]].dataType
+        key = F.col(keys[0])
+        if isinstance(field, (T.ByteType, T.ShortType, T.IntegerType)):
+            key = key.cast("long")
+        elif not isinstance(field, (T.LongType, T.StringType, T.BinaryType)):
+            key = F.to_json(F.struct(key))
+    else:
+        key = F.to_json(F.struct(*keys))
+    present = F.when(~_any_null(keys), key)
     return df.agg(F.count(F.lit(1)).alias("row_count"),
-                  F.approx_count_distinct(tuple_key, rsd).cast("double")
-                  .alias("approx_distinct_keys")) \
+                  F.hll_sketch_estimate(F.hll_sketch_agg(present, lg_config_k))
+                  .cast("double").alias("approx_distinct_keys")) \
         .select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
                 "row_count", "approx_distinct_keys")
