@@ -1,7 +1,9 @@
 """Day arithmetic between local (zone-less) instants, and cursor windows.
 
-Differences are taken in microseconds with ``timestamp_diff``, which works on
-TIMESTAMP_NTZ without any time-zone or daylight-saving shift.
+Differences are taken in microseconds of wall-clock time: the day number of
+the date part plus the time of day, both read field by field.  No time zone
+is involved, so the session zone and daylight-saving changes cannot shift a
+result.
 """
 
 from __future__ import annotations
@@ -15,11 +17,21 @@ from pyspark.sql.types import DataType
 MICROS_PER_DAY = 86_400_000_000
 
 
+def local_micros(instant: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a local instant's wall-clock time."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    days = F.unix_date(instant.cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), instant)
+    return (days * F.lit(MICROS_PER_DAY)
+            + F.hour(instant).cast("long") * F.lit(3_600_000_000)
+            + F.minute(instant).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def fractional_day_diff(start: Column | str, end: Column | str) -> Column:
     """Signed fractional days from ``start`` to ``end``; null if either is null."""
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(float(MICROS_PER_DAY))
+    micros = local_micros(end) - local_micros(start)
+    return micros.cast("double") / F.lit(float(MICROS_PER_DAY))
 
 
 def round_days(days: Column) -> Column:
@@ -50,10 +62,16 @@ def typed_lit(value, data_type: DataType | str) -> Column:
     column and stay pushable to the scan.
 
     Python datetimes are passed as text and parsed by Spark, so a naive instant
-    means the same wall-clock time whatever the Python process's zone.
+    means the same wall-clock time whatever the Python process's zone; for a
+    zoned column (arrival times) a naive instant is taken as UTC.
     """
     type_name = data_type if isinstance(data_type, str) else data_type.simpleString()
     if isinstance(value, dt.datetime):
+        zoned = type_name == "timestamp"
+        if zoned and value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        elif not zoned and value.tzinfo is not None:
+            value = value.replace(tzinfo=None)
         value = value.isoformat(sep=" ")
     elif isinstance(value, dt.date):
         value = value.isoformat()

@@ -189,15 +189,23 @@ def _publish_append(target, previous, folder, metrics, written, rows, mark_type,
 
 
 def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch):
-    """Write the batch once, one row per key, observing the raw rows on the way."""
-    observed, obs = _observe(rows, target.name, cursor, keys)
-    order = [c for c in (cursor, tiebreak) if c] or list(keys)
-    deduped = latest_per_key(observed, keys, order)
+    """Write the batch once, then its newest row per key, both as written tables.
+
+    Metrics observed while writing are only those a re-run task cannot skew
+    (the greatest cursor, whether any key or cursor is null); row counts come
+    from the written files, so a stage recomputed after losing an executor
+    never counts a row twice.
+    """
     staging = f"{scratch or target.path + '/_staging'}/{run_id or 'run'}-{uuid.uuid4().hex[:12]}"
-    deduped.write.mode("errorifexists").parquet(staging)
-    metrics = obs.get
+    observed, obs = _observe(rows, target.name, cursor, keys)
+    observed.write.mode("errorifexists").parquet(f"{staging}/batch")
+    metrics = dict(obs.get)
     _check(metrics, target.name)
-    staged = target.spark.read.schema(deduped.schema).parquet(staging)
+    raw = target.spark.read.schema(rows.schema).parquet(f"{staging}/batch")
+    metrics["rows"] = raw.count()
+    order = [c for c in (cursor, tiebreak) if c] or list(keys)
+    latest_per_key(raw, keys, order).write.parquet(f"{staging}/latest")
+    staged = target.spark.read.schema(rows.schema).parquet(f"{staging}/latest")
     return staged, metrics, staging
 
 

@@ -146,16 +146,24 @@ def first_upgrade_report(accounts: DataFrame, history: DataFrame, plans: DataFra
         .alias("dias_desde_creacion_hasta_upgrade"))
 
 
+def _micros(instant: str) -> str:
+    """Spark SQL for microseconds of wall-clock time since 1970 (no zone involved)."""
+    return (f"(CAST(unix_date(CAST({instant} AS DATE)) AS BIGINT) * 86400000000"
+            f" + CAST(hour({instant}) AS BIGINT) * 3600000000"
+            f" + CAST(minute({instant}) AS BIGINT) * 60000000"
+            f" + CAST(extract(SECOND FROM {instant}) * 1000000 AS BIGINT))")
+
+
 #: The report as one Spark SQL statement over tables registered under their
 #: own names (accounts, accounts_subscription, subscriptions).
-REPORT_SPARK_SQL = """
+REPORT_SPARK_SQL = f"""
 SELECT a.account_id AS id_cuenta,
        a.account_name AS nombre_cuenta,
        a.created_at AS fecha_creacion_cuenta,
        MIN(CASE WHEN s.subscription_name = :plan THEN h.start_date END)
            AS fecha_primer_upgrade_a_empresarial,
        'Sí' AS hizo_upgrade,
-       CAST(ROUND(timestampdiff(MICROSECOND, a.created_at, MIN(h.start_date)) / 86400000000.0)
+       CAST(ROUND(({_micros("MIN(h.start_date)")} - {_micros("a.created_at")}) / 86400000000.0)
             AS BIGINT) + 1 AS dias_desde_creacion_hasta_upgrade
 FROM accounts a
 JOIN accounts_subscription h ON a.account_id = h.account_id

@@ -189,7 +189,7 @@ class Dataset:
         commit = stored.current()
         if commit is None:
             raise KeyError(f"table {table} has never been loaded")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.path}/_catalog'")
         if commit.data:
             body = " UNION ALL ".join(
                 f"SELECT * FROM parquet.`{stored.path}/data/{d}`" for d in commit.data)

@@ -119,3 +119,24 @@ def test_fractional_days_have_no_zone_shift(spark):
 def test_year_before_steps_back_from_leap_day():
     assert year_before(dt.datetime(2024, 2, 29, 12)) == dt.datetime(2023, 2, 28, 12)
     assert year_before(dt.datetime(2025, 6, 30)) == dt.datetime(2024, 6, 30)
+
+
+def test_day_counts_ignore_the_session_zone(spark):
+    # Across a daylight-saving change in a zone that has one, wall-clock
+    # instants still differ by whole days.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 4, 6, 12, 0), dt.datetime(2024, 4, 8, 12, 0)),
+             (dt.datetime(2024, 9, 7, 0, 0), dt.datetime(2024, 9, 8, 12, 0))],
+            "a timestamp_ntz, b timestamp_ntz")
+        got = [r[0] for r in df.select(fractional_day_diff("a", "b")).collect()]
+        accounts = spark.createDataFrame([(1, "a", dt.datetime(2024, 9, 7), dt.datetime(2024, 9, 7))],
+                                         ACCOUNTS)
+        history = spark.createDataFrame([(10, 1, 1, dt.datetime(2024, 9, 8, 12, 0), None)], HISTORY)
+        by_sql = report.sql_over_frames(spark, accounts, history, _plans(spark)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [2.0, 1.5]
+    assert by_sql["dias_desde_creacion_hasta_upgrade"] == 3
