@@ -486,9 +486,7 @@ def copy_table_to_parquet(spark: SparkSession, source_dir: str, target_name: str
                           column: str = "stime", num_ranges: int = 8) -> DataFrame:
     """The flow table copied through a ranged parallel read into Parquet under a new name."""
     source = ParquetSource(spark, source_dir)
-    bounds = source.read("network_flows").agg(F.min(column), F.max(column)).first()
-    lower, upper = (bounds[0] or 0), (bounds[1] or 0)
-    flows = source.read_ranges("network_flows", column, lower, upper, num_ranges)
+    flows = source.read_ranges("network_flows", column, None, None, num_ranges)
     target = _dataset(spark, "copy_table_to_parquet").table(target_name)
     loads.replace_load(target, flows)
     return target.read()

@@ -46,12 +46,13 @@ class TableSource:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         raise NotImplementedError
 
-    def read_ranges(self, name: str, column: str, lower: int, upper: int,
+    def read_ranges(self, name: str, column: str, lower: int | None, upper: int | None,
                     num_ranges: int) -> DataFrame:
         """Read a table split into ``num_ranges`` parallel ranges of a numeric column.
 
         Bounds only decide where the ranges split; rows outside them are read
         by the first and last range, so the result is always the whole table.
+        Missing bounds are taken from the column's range in the source.
         """
         raise NotImplementedError
 
@@ -101,7 +102,7 @@ class ParquetSource(TableSource):
             raise KeyError(f"table not in source: {name}")
         return self.spark.read.parquet(path)
 
-    def read_ranges(self, name: str, column: str, lower: int, upper: int,
+    def read_ranges(self, name: str, column: str, lower: int | None, upper: int | None,
                     num_ranges: int) -> DataFrame:
         # Parquet is splittable: Spark already reads each file in parallel
         # splits, so ranges add nothing but repeated scans.  The column is
@@ -169,9 +170,19 @@ class JdbcSource(TableSource):
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         return self._reader().option("dbtable", self._table(name, schema)).load()
 
-    def read_ranges(self, name: str, column: str, lower: int, upper: int,
+    def read_ranges(self, name: str, column: str, lower: int | None, upper: int | None,
                     num_ranges: int) -> DataFrame:
+        quoted = _quote(check_name(column, "column"), self.quote)
+        if lower is None or upper is None:
+            # One aggregate statement, run by the database.
+            bounds = (self._reader().option(
+                "query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {self._table(name)}")
+                .load().first())
+            lower = bounds["lo"] if lower is None else lower
+            upper = bounds["hi"] if upper is None else upper
+        if lower is None or upper is None or lower >= upper:
+            return self.read(name)
         return (self._reader().option("dbtable", self._table(name))
-                .option("partitionColumn", _quote(check_name(column, "column"), self.quote))
+                .option("partitionColumn", quoted)
                 .option("lowerBound", str(lower)).option("upperBound", str(upper))
                 .option("numPartitions", str(num_ranges)).load())
