@@ -31,9 +31,6 @@ SOURCE_TABLES = ("accounts", "accounts_subscription", "subscriptions", "content_
 #: Default split instant of the two-slice write jobs.
 SLICE_AT = dt.datetime(2024, 1, 1)
 
-AUDIT_COLUMNS = ["table_name", "write_mode", "rows_read", "rows_in_target", "cursor_mark"]
-
-
 def _dataset(spark: SparkSession, job: str, name: str = "store") -> Dataset:
     return Dataset(spark, scratch_dir(spark, job), name)
 

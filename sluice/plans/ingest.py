@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,6 @@ class TableSpec:
     adapters: tuple[TableAdapter, ...] = ()
     type_rule: TypeRule | None = None
     insert_only: bool = True
-    table_format: str = "parquet"
 
     def __post_init__(self):
         if self.mode not in MODES:

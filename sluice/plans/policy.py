@@ -76,11 +76,11 @@ def content_registry(instant) -> list[TableSpec]:
         TableSpec("accounts_subscription", mode="replace"),
         TableSpec("subscriptions", mode="replace"),
         TableSpec("contents", mode="merge", keys=("content_id",), cursor="updated_at",
-                  tiebreak="change_seq", table_format="row-merge",
+                  tiebreak="change_seq",
                   reader=change_log_reader("content_changes", instant, ["content_id"],
                                            "updated_at", "change_seq")),
         TableSpec("content_attributes", mode="merge", keys=("content_id", "attr_name"),
-                  cursor="updated_at", tiebreak="attr_change_id", table_format="row-merge",
+                  cursor="updated_at", tiebreak="attr_change_id",
                   reader=change_log_reader("content_attribute_changes", instant,
                                            ["content_id", "attr_name"], "updated_at",
                                            "attr_change_id")),

@@ -95,3 +95,20 @@ def test_preview_is_five_source_rows(spark):
     history = ParquetSource(spark, data_dir("sf0.001")).read("accounts_subscription")
     preview = scans.preview_rows(spark, data_dir("sf0.001"))
     assert preview.count() == 5 and preview.exceptAll(history).count() == 0
+
+
+def test_ranged_reads_are_whole_whatever_the_bounds(spark):
+    folder = data_dir("odd")
+    whole = ParquetSource(spark, folder).read("content_changes")
+    for lower, upper, n in ((0, 10, 3), (5_000, 6_000, 1), (None, None, 16)):
+        got = scans.scan_partitioned(spark, folder, lower=lower, upper=upper, num_ranges=n)
+        assert got.count() == whole.count()
+        assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_reader_batch_size_does_not_change_rows(spark):
+    folder = data_dir("odd")
+    small = scans.scan_parquet(spark, folder, batch_rows=7)
+    rows_small = small.collect()
+    large = scans.scan_parquet(spark, folder, batch_rows=131_072)
+    assert sorted(map(repr, rows_small)) == sorted(map(repr, large.collect()))
