@@ -262,6 +262,29 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
                       version=commit.version, load_id=load_id)
 
 
+def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadResult:
+    """Rewrite the current version's data folders as one folder, rows and mark unchanged.
+
+    Appends add one folder per load; compaction keeps reads of long-lived
+    tables to few files.  ``files_per_folder`` sets the number of output
+    files (default: as many as Spark's read splits give).
+    """
+    previous = target.current()
+    if previous is None:
+        raise KeyError(f"table {target.name} has never been loaded")
+    rows = target.read(previous)
+    if files_per_folder:
+        rows = rows.repartition(files_per_folder)
+    observed, obs = _observe(rows, target.name)
+    folder = target.write_data(observed)
+    count = obs.get["rows"]
+    commit = target.publish([folder], previous.schema, mark=previous.mark,
+                            mark_type=previous.mark_type, rows=count, mode="compact",
+                            run_id=None)
+    return LoadResult(target.name, "compact", count, count, count, commit.mark,
+                      version=commit.version)
+
+
 def range_batch(source: DataFrame, cursor: str, start, end) -> DataFrame:
     """Rows with ``start <= cursor < end``: a bounded backfill window."""
     return source.filter(in_window(source, cursor, start, end))

@@ -183,3 +183,15 @@ def test_catalog_registration_reads_by_name(spark, workdir):
                                                            (3, "c", 1.0, None, _day(1), 3)]))
     ds.register("accounts")
     assert sorted(r["id"] for r in spark.table(name).collect()) == [2, 3]
+
+
+def test_compaction_keeps_rows_and_mark(spark, workdir):
+    t = _table(spark, workdir)
+    for day in range(4):
+        loads.append_load(t, _rows(spark, [(day, f"n{day}", 1.0, None, _day(day), day)]),
+                          keys=["id"], cursor="ts")
+    before, mark = _all(t), t.mark()
+    assert len(t.current().data) == 4
+    result = loads.compact(t, files_per_folder=1)
+    assert len(t.current().data) == 1 and result.rows_in_target == 4
+    assert _all(t) == before and t.mark() == mark
