@@ -23,6 +23,12 @@ def first_upgrade_report(spark: SparkSession, source_dir: str,
     return report.first_upgrade_report(accounts, history, plans, plan)
 
 
+def upgrades_per_month(spark: SparkSession, source_dir: str,
+                       plan: str = report.DEFAULT_PLAN) -> DataFrame:
+    """Accounts first reaching ``plan`` per month, with their average day count."""
+    return report.upgrades_per_month(first_upgrade_report(spark, source_dir, plan))
+
+
 def sql_over_frames(spark: SparkSession, source_dir: str,
                     plan: str = report.DEFAULT_PLAN) -> DataFrame:
     """The same report as one SQL statement over the three registered tables."""
@@ -99,6 +105,13 @@ def inclusive_day_count(spark: SparkSession, source_dir: str) -> DataFrame:
 FIRST_UPGRADE_REPORT_SQL = report.FIRST_UPGRADE_REPORT_SQL
 SQL_OVER_FRAMES_SQL = report.FIRST_UPGRADE_REPORT_SQL
 
+UPGRADES_PER_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', fecha_primer_upgrade_a_empresarial) AS DATE) AS month,
+       COUNT(DISTINCT id_cuenta) AS accounts, AVG(dias_desde_creacion_hasta_upgrade) AS avg_days
+FROM ({report.FIRST_UPGRADE_REPORT_SQL})
+GROUP BY 1
+"""
+
 FILTER_PLAN_SQL = """
 SELECT h.account_subscription_id, h.account_id, h.subscription_id, h.start_date, h.end_date,
        s.subscription_name

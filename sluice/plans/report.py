@@ -154,6 +154,18 @@ def _micros(instant: str) -> str:
             f" + CAST(extract(SECOND FROM {instant}) * 1000000 AS BIGINT))")
 
 
+def upgrades_per_month(report_rows: DataFrame) -> DataFrame:
+    """Per calendar month of the first start on the plan: accounts and average day count.
+
+    Built on the report's rows; an account counts once per month (by id), and
+    rows without a start form a month of their own (null).
+    """
+    month = F.trunc(F.col("fecha_primer_upgrade_a_empresarial").cast("date"), "month")
+    return (report_rows.groupBy(month.alias("month"))
+            .agg(F.count_distinct("id_cuenta").alias("accounts"),
+                 F.avg("dias_desde_creacion_hasta_upgrade").alias("avg_days")))
+
+
 #: The report as one Spark SQL statement over tables registered under their
 #: own names (accounts, accounts_subscription, subscriptions).
 REPORT_SPARK_SQL = f"""
