@@ -65,7 +65,7 @@ def _with_load_id(df: DataFrame, load_id: str | None) -> DataFrame:
 def _observe(df: DataFrame, name: str, cursor: str | None = None,
              keys: Sequence[str] = ()) -> tuple[DataFrame, Observation]:
     obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
+    metrics = [F.lit(True).alias("observed")]
     if cursor:
         metrics += [F.max(cursor).alias("mark"),
                     F.sum(F.col(cursor).isNull().cast("long")).alias("null_cursor")]
@@ -74,6 +74,11 @@ def _observe(df: DataFrame, name: str, cursor: str | None = None,
     return df.observe(obs, *metrics), obs
 
 
+def _written_rows(target: StoredTable, folder: str, schema: T.StructType) -> int:
+    """Rows in a data folder just written, counted from the Parquet footers."""
+    return target.spark.read.schema(schema).parquet(f"{target.path}/data/{folder}").count()
+
+
 def _check(metrics: dict, table: str) -> None:
     if metrics.get("null_key"):
         raise ValueError(f"{table}: {metrics['null_key']} rows with a null key")
@@ -112,11 +117,12 @@ def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None
     folder = target.write_data(observed)
     metrics = obs.get
     _check(metrics, target.name)
+    count = _written_rows(target, folder, rows.schema)
     commit = target.publish([folder], rows.schema, mark=metrics.get("mark"),
-                            mark_type=_mark_type(rows, cursor), rows=metrics["rows"],
+                            mark_type=_mark_type(rows, cursor), rows=count,
                             mode=mode_label, run_id=run_id)
-    return LoadResult(target.name, mode_label, metrics["rows"], metrics["rows"],
-                      metrics["rows"], commit.mark, version=commit.version, load_id=load_id)
+    return LoadResult(target.name, mode_label, count, count, count, commit.mark,
+                      version=commit.version, load_id=load_id)
 
 
 def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
@@ -141,8 +147,9 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     if not keys:
         observed, obs = _observe(_with_load_id(rows, load_id), target.name, cursor)
         folder = target.write_data(observed)
-        metrics = obs.get
+        metrics = dict(obs.get)
         _check(metrics, target.name)
+        metrics["rows"] = _written_rows(target, folder, observed.schema)
         return _publish_append(target, previous, folder, metrics, metrics["rows"],
                                rows if load_id is None else _with_load_id(rows, load_id),
                                mark_type, move_mark, run_id, load_id)
@@ -160,9 +167,9 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     else:
         new_rows = staged
     new_rows = _with_load_id(new_rows, load_id)
-    observed, obs = _observe(new_rows, target.name)
-    folder = target.write_data(observed)
-    result = _publish_append(target, previous, folder, metrics, obs.get["rows"], new_rows,
+    folder = target.write_data(new_rows)
+    added = _written_rows(target, folder, new_rows.schema)
+    result = _publish_append(target, previous, folder, metrics, added, new_rows,
                              mark_type, move_mark, run_id, load_id)
     _discard(target, staging)
     return result
@@ -248,9 +255,8 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         return _unchanged(target, previous, "merge", load_id)
     batch = _with_load_id(staged, load_id)
     merged = upsert(target.read(previous), batch, keys) if previous is not None else batch
-    observed, obs = _observe(merged, target.name)
-    folder = target.write_data(observed)
-    in_target = obs.get["rows"]
+    folder = target.write_data(merged)
+    in_target = _written_rows(target, folder, merged.schema)
     written = staged.count()
     mark = previous.mark if previous else None
     if move_mark:
@@ -275,9 +281,8 @@ def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadRes
     rows = target.read(previous)
     if files_per_folder:
         rows = rows.repartition(files_per_folder)
-    observed, obs = _observe(rows, target.name)
-    folder = target.write_data(observed)
-    count = obs.get["rows"]
+    folder = target.write_data(rows)
+    count = _written_rows(target, folder, rows.schema)
     commit = target.publish([folder], previous.schema, mark=previous.mark,
                             mark_type=previous.mark_type, rows=count, mode="compact",
                             run_id=None)

@@ -82,7 +82,8 @@ def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
         previous = target.current()
         merged = newest_wins(target.read(previous), newest, keys, order_by) if previous else newest
         folder = target.write_data(merged)
-        rows = target.spark.read.parquet(f"{target.path}/data/{folder}").count()
+        rows = target.spark.read.schema(merged.schema).parquet(
+            f"{target.path}/data/{folder}").count()
         mark = newest.agg(F.max(order_by[0])).first()[0]
         if previous is not None and previous.mark is not None and mark is not None:
             mark = max(mark, previous.mark)
@@ -120,7 +121,8 @@ def append_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
                     stored.schema[cursor].dataType))
             new_rows = append_new_keys(stored, batch, keys)
         folder = target.write_data(new_rows)
-        added = target.spark.read.parquet(f"{target.path}/data/{folder}").count()
+        added = target.spark.read.schema(new_rows.schema).parquet(
+            f"{target.path}/data/{folder}").count()
         data = list(previous.data) if previous else []
         target.publish(data + [folder], new_rows.schema, rows=(previous.rows if previous else 0) + added,
                        mode="append", run_id=tag)
