@@ -30,6 +30,10 @@ RUN_SERIES = (dt.datetime(2023, 1, 1), dt.datetime(2023, 7, 1), dt.datetime(2024
 #: Default backfill window below the mark: late changes arrive up to about 45 days late.
 LATE_WINDOW = dt.timedelta(days=60)
 
+#: Hash buckets of the stored content tables: a merge rewrites only the
+#: buckets its batch touches; "auto" sizes the count from the data.
+CONTENT_BUCKETS = "auto"
+
 CONTENTS = {"keys": ["content_id"], "cursor": "updated_at", "tiebreak": "change_seq"}
 ATTRIBUTES = {"keys": ["content_id", "attr_name"], "cursor": "updated_at",
               "tiebreak": "attr_change_id"}
@@ -51,7 +55,8 @@ def attributes_at(source: ParquetSource, instant) -> DataFrame:
 
 def _merge_run(target: StoredTable, rows: DataFrame, spec: dict, **kw) -> loads.LoadResult:
     batch = loads.cursor_batch(rows, spec["cursor"], target.mark())
-    return loads.merge_load(target, batch, spec["keys"], spec["cursor"], spec["tiebreak"], **kw)
+    return loads.merge_load(target, batch, spec["keys"], spec["cursor"], spec["tiebreak"],
+                            buckets=CONTENT_BUCKETS, **kw)
 
 
 def contents_as_of(spark: SparkSession, source_dir: str, at=RUN_2) -> DataFrame:
@@ -141,7 +146,8 @@ def full_refresh(spark: SparkSession, source_dir: str, t1=RUN_1, t2=RUN_2) -> Da
     source = ParquetSource(spark, source_dir)
     target = _dataset(spark, "full_refresh").table("contents")
     _merge_run(target, contents_at(source, t1), CONTENTS)
-    loads.replace_load(target, contents_at(source, t2), cursor="updated_at")
+    loads.replace_load(target, contents_at(source, t2), cursor="updated_at",
+                       keys=CONTENTS["keys"], buckets=CONTENT_BUCKETS)
     return target.read()
 
 
@@ -157,7 +163,7 @@ def late_row_recovery(spark: SparkSession, source_dir: str, t1=RUN_1, t2=RUN_2,
     if m1 is not None:
         window_rows = loads.range_batch(contents_at(source, t2), "updated_at", m1 - window, m1)
         loads.merge_load(target, window_rows, CONTENTS["keys"], "updated_at", "change_seq",
-                         move_mark=False)
+                         move_mark=False, buckets=CONTENT_BUCKETS)
     if target.mark() != m2:
         raise AssertionError("a backfill moved the mark")
     return target.read()

@@ -129,7 +129,7 @@ def _mixed_specs(instant) -> list[TableSpec]:
         TableSpec("subscriptions", mode="replace"),
         TableSpec("accounts", mode="merge", keys=("account_id",), cursor="updated_at"),
         TableSpec("contents", mode="merge", keys=("content_id",), cursor="updated_at",
-                  tiebreak="change_seq",
+                  tiebreak="change_seq", buckets="auto",
                   reader=change_log_reader("content_changes", instant, ["content_id"],
                                            "updated_at", "change_seq")),
         TableSpec("premium_features", mode="merge", keys=("feature_id",), cursor="updated_at"),

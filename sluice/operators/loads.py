@@ -16,6 +16,7 @@ source is a live database.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from sluice.functions.days import in_window, typed_lit
 from sluice.operators.latest import latest_per_key
 from sluice.operators.merge import append_new_keys, check_evolution, upsert
-from sluice.sinks.store import StoredTable
+from sluice.sinks.store import BucketLayout, StoredTable, bucket_of, folder_bytes
 from sluice.sources.tables import hadoop_fs
 
 
@@ -79,6 +80,42 @@ def _written_rows(target: StoredTable, folder: str, schema: T.StructType) -> int
     return target.spark.read.schema(schema).parquet(f"{target.path}/data/{folder}").count()
 
 
+#: Target size of one bucket when the count is chosen from the data ("auto").
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def _bucket_count(target: StoredTable, previous, staging: str, buckets) -> int | None:
+    """The bucket count a merge writes with.
+
+    An int is used as given.  "auto" keeps an existing layout's count, or, for
+    a table not yet bucketed (whose merge rewrites it whole anyway), sizes the
+    count from the stored and staged bytes at about BUCKET_BYTES per bucket.
+    """
+    if buckets != "auto":
+        return buckets
+    layout = target.layout(previous)
+    if layout is not None:
+        return layout.count
+    total = target.data_bytes(previous) + folder_bytes(target.spark, f"{staging}/latest")
+    return max(1, math.ceil(total / BUCKET_BYTES))
+
+
+def _touched_buckets(batch: DataFrame, keys: Sequence[str], count: int) -> list[int]:
+    """Bucket numbers a batch's keys fall into (at most ``count`` small integers)."""
+    return sorted(r[0] for r in batch.select(bucket_of(keys, count).alias("b")).distinct().collect())
+
+
+def _write_rows(target: StoredTable, df: DataFrame, layout: BucketLayout | None,
+                keys: Sequence[str] = (), buckets: int | None = None):
+    """Write rows as one folder, or into buckets; return (folder, {bucket: entry} or None)."""
+    if layout is not None:
+        keys, buckets = layout.keys, layout.count
+    if buckets:
+        folder, entries = target.write_buckets(df, keys, buckets)
+        return folder, entries
+    return target.write_data(df), None
+
+
 def _check(metrics: dict, table: str) -> None:
     if metrics.get("null_key"):
         raise ValueError(f"{table}: {metrics['null_key']} rows with a null key")
@@ -110,17 +147,30 @@ def cursor_batch(source: DataFrame, cursor: str, mark) -> DataFrame:
 
 def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None,
                  load_id: str | None = None, run_id: str | None = None,
-                 mode_label: str = "replace") -> LoadResult:
-    """Make the target equal to ``rows``; with a cursor, reset the mark to its max."""
+                 mode_label: str = "replace", keys: Sequence[str] = (),
+                 buckets: int | str | None = None) -> LoadResult:
+    """Make the target equal to ``rows``; with a cursor, reset the mark to its max.
+
+    With ``buckets`` (and ``keys``) the rows are laid out in hash buckets so
+    later merges rewrite only the buckets they touch.
+    """
+    if buckets == "auto":
+        # The next merge sizes the layout from what this load wrote.
+        buckets = None
+    if buckets and not keys:
+        raise ValueError(f"{target.name}: bucketing needs key columns")
     rows = _with_load_id(rows, load_id)
     observed, obs = _observe(rows, target.name, cursor)
-    folder = target.write_data(observed)
+    folder, entries = _write_rows(target, observed, None, keys, buckets)
     metrics = obs.get
     _check(metrics, target.name)
     count = _written_rows(target, folder, rows.schema)
-    commit = target.publish([folder], rows.schema, mark=metrics.get("mark"),
-                            mark_type=_mark_type(rows, cursor), rows=count,
-                            mode=mode_label, run_id=run_id)
+    layout = BucketLayout(buckets, tuple(keys), {b: (e,) for b, e in entries.items()}) \
+        if entries is not None else None
+    commit = target.publish(layout.data() if layout else [folder], rows.schema,
+                            mark=metrics.get("mark"), mark_type=_mark_type(rows, cursor),
+                            rows=count, mode=mode_label, run_id=run_id,
+                            extra={"buckets": layout.to_json()} if layout else None)
     return LoadResult(target.name, mode_label, count, count, count, commit.mark,
                       version=commit.version, load_id=load_id)
 
@@ -144,13 +194,14 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
         return LoadResult(target.name, "append", 0, 0, done.rows or 0, done.mark,
                           version=done.version, load_id=load_id)
     mark_type = _mark_type(rows, cursor)
+    layout = target.layout(previous)
     if not keys:
         observed, obs = _observe(_with_load_id(rows, load_id), target.name, cursor)
-        folder = target.write_data(observed)
+        folder, entries = _write_rows(target, observed, layout)
         metrics = dict(obs.get)
         _check(metrics, target.name)
         metrics["rows"] = _written_rows(target, folder, observed.schema)
-        return _publish_append(target, previous, folder, metrics, metrics["rows"],
+        return _publish_append(target, previous, folder, entries, metrics, metrics["rows"],
                                rows if load_id is None else _with_load_id(rows, load_id),
                                mark_type, move_mark, run_id, load_id)
 
@@ -159,7 +210,12 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
         _discard(target, staging)
         return _unchanged(target, previous, "append", load_id)
     if previous is not None:
-        stored = target.read(previous)
+        if layout is not None:
+            touched = _touched_buckets(staged, layout.keys, layout.count)
+            stored = target.read_entries([e for b in touched for e in layout.entries.get(b, ())],
+                                         previous.schema)
+        else:
+            stored = target.read(previous)
         if insert_only and cursor and previous.mark is not None and cursor in stored.columns:
             stored = stored.filter(F.col(cursor) >= typed_lit(previous.mark,
                                                               stored.schema[cursor].dataType))
@@ -167,17 +223,26 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     else:
         new_rows = staged
     new_rows = _with_load_id(new_rows, load_id)
-    folder = target.write_data(new_rows)
+    folder, entries = _write_rows(target, new_rows, layout)
     added = _written_rows(target, folder, new_rows.schema)
-    result = _publish_append(target, previous, folder, metrics, added, new_rows,
+    result = _publish_append(target, previous, folder, entries, metrics, added, new_rows,
                              mark_type, move_mark, run_id, load_id)
     _discard(target, staging)
     return result
 
 
-def _publish_append(target, previous, folder, metrics, written, rows, mark_type,
+def _publish_append(target, previous, folder, entries, metrics, written, rows, mark_type,
                     move_mark, run_id, load_id) -> LoadResult:
-    data = list(previous.data) if previous else []
+    layout = target.layout(previous)
+    extra = None
+    if layout is not None:
+        merged_entries = dict(layout.entries)
+        for b, e in entries.items():
+            merged_entries[b] = merged_entries.get(b, ()) + (e,)
+        layout = BucketLayout(layout.count, layout.keys, merged_entries)
+        data, extra = layout.data(), {"buckets": layout.to_json()}
+    else:
+        data = (list(previous.data) if previous else []) + [folder]
     schema = rows.schema
     if previous is not None:
         check_evolution(previous.schema, schema)
@@ -188,9 +253,9 @@ def _publish_append(target, previous, folder, metrics, written, rows, mark_type,
     if move_mark and metrics.get("mark") is not None:
         mark = metrics["mark"] if mark is None else max(mark, metrics["mark"])
     in_target = (previous.rows or 0) + written if previous else written
-    commit = target.publish(data + [folder], schema, mark=mark,
+    commit = target.publish(data, schema, mark=mark,
                             mark_type=mark_type or (previous.mark_type if previous else None),
-                            rows=in_target, mode="append", run_id=run_id)
+                            rows=in_target, mode="append", run_id=run_id, extra=extra)
     return LoadResult(target.name, "append", metrics["rows"], written, in_target,
                       commit.mark, version=commit.version, load_id=load_id)
 
@@ -232,13 +297,19 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
                tiebreak: str | None = None, load_id: str | None = None,
                run_id: str | None = None, move_mark: bool = True,
                on_staged: Callable[[DataFrame], None] | None = None,
-               scratch: str | None = None) -> LoadResult:
+               scratch: str | None = None, buckets: int | str | None = None) -> LoadResult:
     """Upsert ``rows`` into the target by key; the batch's newest row per key wins.
 
     A batch row replaces the stored row whole (nulls included) or is inserted;
     other stored rows stay.  The new mark is the batch's greatest cursor
     (``move_mark=False`` keeps the stored one, as backfills need).  An empty
     batch changes nothing; a null key or cursor fails before anything changes.
+
+    With ``buckets`` the target is kept in that many hash buckets of the key
+    ("auto" sizes the count from the data): only the buckets the batch
+    touches are read and rewritten, the others are carried over to the new
+    version as they are.  Without it (or when the layout changes) the whole
+    target is rewritten.
     """
     if not keys:
         raise ValueError(f"{target.name}: a merge needs key columns")
@@ -254,15 +325,34 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         _discard(target, staging)
         return _unchanged(target, previous, "merge", load_id)
     batch = _with_load_id(staged, load_id)
-    merged = upsert(target.read(previous), batch, keys) if previous is not None else batch
-    folder = target.write_data(merged)
-    in_target = _written_rows(target, folder, merged.schema)
+    before = (previous.rows or 0) if previous is not None else 0
+    buckets = _bucket_count(target, previous, staging, buckets)
+    layout = target.layout(previous)
+    reuse = (buckets and layout is not None and layout.count == buckets
+             and tuple(layout.keys) == tuple(keys))
+    if reuse:
+        touched = _touched_buckets(batch, keys, buckets)
+        affected = target.read_entries([e for b in touched for e in layout.entries.get(b, ())],
+                                       previous.schema)
+        merged = upsert(affected, batch, keys)
+        replaced = affected.count()
+    else:
+        merged = upsert(target.read(previous), batch, keys) if previous is not None else batch
+        replaced = before
+    folder, entries = _write_rows(target, merged, None, keys, buckets)
+    in_target = before - replaced + _written_rows(target, folder, merged.schema)
     written = staged.count()
     mark = previous.mark if previous else None
     if move_mark:
         mark = metrics["mark"]
-    commit = target.publish([folder], merged.schema, mark=mark, mark_type=_mark_type(rows, cursor),
-                            rows=in_target, mode="merge", run_id=run_id)
+    if entries is not None:
+        kept = {b: e for b, e in layout.entries.items() if b not in set(touched)} if reuse else {}
+        layout = BucketLayout(buckets, tuple(keys), {**kept, **{b: (e,) for b, e in entries.items()}})
+        data, extra = layout.data(), {"buckets": layout.to_json()}
+    else:
+        data, extra = [folder], None
+    commit = target.publish(data, merged.schema, mark=mark, mark_type=_mark_type(rows, cursor),
+                            rows=in_target, mode="merge", run_id=run_id, extra=extra)
     _discard(target, staging)
     return LoadResult(target.name, "merge", metrics["rows"], written, in_target, commit.mark,
                       version=commit.version, load_id=load_id)
@@ -281,11 +371,16 @@ def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadRes
     rows = target.read(previous)
     if files_per_folder:
         rows = rows.repartition(files_per_folder)
-    folder = target.write_data(rows)
+    layout = target.layout(previous)
+    folder, entries = _write_rows(target, rows, layout)
     count = _written_rows(target, folder, rows.schema)
-    commit = target.publish([folder], previous.schema, mark=previous.mark,
+    extra, data = None, [folder]
+    if entries is not None:
+        layout = BucketLayout(layout.count, layout.keys, {b: (e,) for b, e in entries.items()})
+        data, extra = layout.data(), {"buckets": layout.to_json()}
+    commit = target.publish(data, previous.schema, mark=previous.mark,
                             mark_type=previous.mark_type, rows=count, mode="compact",
-                            run_id=None)
+                            run_id=None, extra=extra)
     return LoadResult(target.name, "compact", count, count, count, commit.mark,
                       version=commit.version)
 

@@ -39,7 +39,10 @@ class TableSpec:
     ``source_table`` or ``name``); ``columns``/``exclude`` select columns;
     ``start``/``end`` bound the cursor range (a bounded range neither reads
     nor moves the stored mark); ``chunks`` and ``chunk_size`` limit the load
-    to that many chunks of rows, also without moving the mark.
+    to that many chunks of rows, also without moving the mark.  ``buckets``
+    keeps a keyed table in that many hash buckets of its key, so merges
+    rewrite only the buckets their batch touches ("auto" sizes the count
+    from the data when the first merge writes the layout).
     """
 
     name: str
@@ -58,6 +61,7 @@ class TableSpec:
     adapters: tuple[TableAdapter, ...] = ()
     type_rule: TypeRule | None = None
     insert_only: bool = True
+    buckets: int | str | None = None
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -66,6 +70,9 @@ class TableSpec:
             raise ValueError(f"{self.name}: a merge needs key columns")
         if self.mode == "merge" and not self.cursor:
             raise ValueError(f"{self.name}: a merge needs a cursor column")
+        if self.buckets is not None and (not self.keys or not (
+                self.buckets == "auto" or (isinstance(self.buckets, int) and self.buckets >= 1))):
+            raise ValueError(f"{self.name}: buckets need key columns and a positive count or 'auto'")
         if self.cursor and self.cursor in self.exclude and self.mode != "replace":
             raise ValueError(f"{self.name}: the cursor column cannot be excluded")
 
@@ -112,13 +119,15 @@ def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
     move_mark = not (bounded or limited)
     if spec.mode == "replace":
         return loads.replace_load(target, df, cursor=spec.cursor if move_mark else None,
-                                  load_id=load_id, run_id=run_id)
+                                  load_id=load_id, run_id=run_id, keys=spec.keys,
+                                  buckets=spec.buckets)
     if spec.mode == "append":
         return loads.append_load(target, df, keys=spec.keys, cursor=spec.cursor,
                                  load_id=load_id, run_id=run_id, move_mark=move_mark,
                                  insert_only=spec.insert_only)
     return loads.merge_load(target, df, spec.keys, spec.cursor, spec.tiebreak,
-                            load_id=load_id, run_id=run_id, move_mark=move_mark)
+                            load_id=load_id, run_id=run_id, move_mark=move_mark,
+                            buckets=spec.buckets)
 
 
 def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,

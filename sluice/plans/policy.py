@@ -69,18 +69,22 @@ def change_log_reader(log_table: str, instant, keys, cursor, tiebreak) -> Callab
     return read
 
 
-def content_registry(instant) -> list[TableSpec]:
+#: Hash buckets of the merged content tables (merges rewrite touched buckets only).
+CONTENT_BUCKETS = "auto"
+
+
+def content_registry(instant, buckets: int | str | None = CONTENT_BUCKETS) -> list[TableSpec]:
     """The five registered tables; contents come from their change logs as of ``instant``."""
     return [
         TableSpec("accounts", mode="replace"),
         TableSpec("accounts_subscription", mode="replace"),
         TableSpec("subscriptions", mode="replace"),
         TableSpec("contents", mode="merge", keys=("content_id",), cursor="updated_at",
-                  tiebreak="change_seq",
+                  tiebreak="change_seq", buckets=buckets,
                   reader=change_log_reader("content_changes", instant, ["content_id"],
                                            "updated_at", "change_seq")),
         TableSpec("content_attributes", mode="merge", keys=("content_id", "attr_name"),
-                  cursor="updated_at", tiebreak="attr_change_id",
+                  cursor="updated_at", tiebreak="attr_change_id", buckets=buckets,
                   reader=change_log_reader("content_attribute_changes", instant,
                                            ["content_id", "attr_name"], "updated_at",
                                            "attr_change_id")),

@@ -23,13 +23,54 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sources.tables import check_name, hadoop_fs, list_children
 
 _COMMIT_DIGITS = 12
 
+#: Partition column of bucketed tables; it names folders and is not stored in rows.
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(keys, count: int) -> Column:
+    """Bucket number of each row: a 64-bit hash of its key columns, modulo ``count``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder (0 when it does not exist)."""
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+
+
+@dataclass(frozen=True)
+class BucketLayout:
+    """Which data folders hold each bucket of a bucketed table.
+
+    Rows are spread over ``count`` buckets by a hash of ``keys``; a merge
+    rewrites only the buckets its batch keys fall into and carries the
+    folders of all other buckets over to the next version unchanged.
+    """
+
+    count: int
+    keys: tuple[str, ...]
+    entries: dict[int, tuple[str, ...]]
+
+    def to_json(self) -> dict:
+        return {"count": self.count, "keys": list(self.keys),
+                "entries": {str(b): list(e) for b, e in sorted(self.entries.items())}}
+
+    @classmethod
+    def from_json(cls, doc: dict) -> "BucketLayout":
+        return cls(int(doc["count"]), tuple(doc["keys"]),
+                   {int(b): tuple(e) for b, e in doc["entries"].items()})
+
+    def data(self) -> list[str]:
+        return [e for b in sorted(self.entries) for e in self.entries[b]]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -110,6 +151,27 @@ class StoredTable:
     def exists(self) -> bool:
         return self.current() is not None
 
+    @staticmethod
+    def layout(commit: Commit | None) -> BucketLayout | None:
+        """The bucket layout of a version, or None for an unbucketed table."""
+        if commit is None or "buckets" not in (commit.extra or {}):
+            return None
+        return BucketLayout.from_json(commit.extra["buckets"])
+
+    def data_bytes(self, commit: Commit | None = None) -> int:
+        """Bytes on storage of a version's data folders."""
+        commit = commit or self.current()
+        if commit is None:
+            return 0
+        return sum(folder_bytes(self.spark, f"{self.path}/data/{e}") for e in commit.data)
+
+    def read_entries(self, entries, schema: T.StructType) -> DataFrame:
+        """Rows of the given data folders, read with ``schema``."""
+        paths = [f"{self.path}/data/{e}" for e in entries]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def mark(self):
         """The stored incremental mark (None when never set)."""
         commit = self.current()
@@ -137,6 +199,17 @@ class StoredTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
         return folder
 
+    def write_buckets(self, df: DataFrame, keys, count: int) -> tuple[str, dict[int, str]]:
+        """Write rows partitioned into hash buckets; the folder and each bucket's entry."""
+        folder = self.new_data_folder()
+        path = f"{self.path}/data/{folder}"
+        df.withColumn(BUCKET_COLUMN, bucket_of(keys, count)) \
+          .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
+        prefix = f"{BUCKET_COLUMN}="
+        return folder, {int(name[len(prefix):]): f"{folder}/{name}"
+                        for name, is_dir in list_children(self.spark, path)
+                        if is_dir and name.startswith(prefix)}
+
     def publish(self, data: list[str], schema: T.StructType, mark=None,
                 mark_type: str | None = None, rows: int | None = None,
                 mode: str | None = None, run_id: str | None = None,

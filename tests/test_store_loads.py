@@ -195,3 +195,59 @@ def test_compaction_keeps_rows_and_mark(spark, workdir):
     result = loads.compact(t, files_per_folder=1)
     assert len(t.current().data) == 1 and result.rows_in_target == 4
     assert _all(t) == before and t.mark() == mark
+
+
+def _bucketed_rows(spark, n, day, tag):
+    return _rows(spark, [(i, f"{tag}{i}", float(i), [tag], _day(day), day * 1000 + i)
+                         for i in range(n)])
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, workdir):
+    plain = _table(spark, workdir, "plain")
+    bucketed = _table(spark, workdir, "bucketed")
+    first = _bucketed_rows(spark, 200, 1, "a")
+    loads.merge_load(plain, first, ["id"], "ts", "seq")
+    loads.merge_load(bucketed, first, ["id"], "ts", "seq", buckets=16)
+    layout = bucketed.layout(bucketed.current())
+    assert layout.count == 16 and len(layout.entries) == 16
+    batch = _rows(spark, [(3, None, None, None, _day(2), 9003), (500, "new", 1.0, [], _day(2), 9500)])
+    loads.merge_load(plain, batch, ["id"], "ts", "seq")
+    result = loads.merge_load(bucketed, batch, ["id"], "ts", "seq", buckets=16)
+    after = bucketed.layout(bucketed.current())
+    changed = {b for b in after.entries if after.entries[b] != layout.entries.get(b)}
+    assert 1 <= len(changed) <= 2
+    assert _all(bucketed) == _all(plain)
+    assert result.rows_in_target == 201 == bucketed.current().rows
+    assert bucketed.mark() == plain.mark()
+
+
+def test_bucketed_table_keeps_evolution_appends_and_compaction(spark, workdir):
+    t = _table(spark, workdir)
+    loads.replace_load(t, _bucketed_rows(spark, 50, 1, "a").drop("tags"), keys=["id"], buckets=8)
+    loads.merge_load(t, _rows(spark, [(1, "b", 2.0, ["t"], _day(3), 7)]), ["id"], "ts", "seq",
+                     buckets=8)
+    got = {r["id"]: r for r in t.read().collect()}
+    assert got[1]["tags"] == ["t"] and got[2]["tags"] is None and len(got) == 50
+    loads.append_load(t, _rows(spark, [(77, "c", 1.0, None, _day(4), 8),
+                                       (1, "dup", 1.0, None, _day(4), 9)]), keys=["id"], cursor="ts")
+    assert sorted(r["id"] for r in t.read().collect()) == sorted(list(range(50)) + [77])
+    before = _all(t)
+    loads.compact(t)
+    assert _all(t) == before
+    assert all(len(v) == 1 for v in t.layout(t.current()).entries.values())
+
+
+def test_auto_buckets_are_sized_from_the_data(spark, workdir, monkeypatch):
+    small = _table(spark, workdir, "small")
+    loads.merge_load(small, _bucketed_rows(spark, 40, 1, "a"), ["id"], "ts", "seq", buckets="auto")
+    assert small.layout(small.current()).count == 1
+    monkeypatch.setattr(loads, "BUCKET_BYTES", 2_000)
+    sized = _table(spark, workdir, "sized")
+    loads.replace_load(sized, _bucketed_rows(spark, 400, 1, "a"), keys=["id"], buckets="auto")
+    assert sized.layout(sized.current()) is None
+    loads.merge_load(sized, _bucketed_rows(spark, 3, 2, "b"), ["id"], "ts", "seq", buckets="auto")
+    count = sized.layout(sized.current()).count
+    assert count > 1
+    loads.merge_load(sized, _bucketed_rows(spark, 2, 3, "c"), ["id"], "ts", "seq", buckets="auto")
+    assert sized.layout(sized.current()).count == count
+    assert len(sized.read().collect()) == 400
