@@ -23,7 +23,8 @@ def contents_merge_stream(spark: SparkSession, source_dir: str,
     stream = changelog.read_table_stream(spark, source_dir, "content_changes", schema,
                                          max_files_per_trigger).drop("arrived_at")
     target = changelog.merge_stream(stream, store.table("contents"), ["content_id"],
-                                    ["updated_at", "change_seq"], f"{work}/checkpoint")
+                                    ["updated_at", "change_seq"], f"{work}/checkpoint",
+                                    buckets="auto")
     rows = target.read()
     return rows.select("content_id", *[c for c in rows.columns if c != "content_id"])
 
@@ -37,7 +38,8 @@ def attributes_merge_stream(spark: SparkSession, source_dir: str,
                                          max_files_per_trigger).drop("arrived_at")
     keys = ["content_id", "attr_name"]
     target = changelog.merge_stream(stream, store.table("content_attributes"), keys,
-                                    ["updated_at", "attr_change_id"], f"{work}/checkpoint")
+                                    ["updated_at", "attr_change_id"], f"{work}/checkpoint",
+                                    buckets="auto")
     rows = target.read()
     return rows.select(*keys, *[c for c in rows.columns if c not in keys])
 

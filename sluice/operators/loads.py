@@ -84,19 +84,19 @@ def _written_rows(target: StoredTable, folder: str, schema: T.StructType) -> int
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
-def _bucket_count(target: StoredTable, previous, staging: str, buckets) -> int | None:
+def bucket_count(target: StoredTable, previous, buckets, incoming_bytes: int = 0) -> int | None:
     """The bucket count a merge writes with.
 
     An int is used as given.  "auto" keeps an existing layout's count, or, for
     a table not yet bucketed (whose merge rewrites it whole anyway), sizes the
-    count from the stored and staged bytes at about BUCKET_BYTES per bucket.
+    count from the stored and incoming bytes at about BUCKET_BYTES per bucket.
     """
     if buckets != "auto":
         return buckets
     layout = target.layout(previous)
     if layout is not None:
         return layout.count
-    total = target.data_bytes(previous) + folder_bytes(target.spark, f"{staging}/latest")
+    total = target.data_bytes(previous) + incoming_bytes
     return max(1, math.ceil(total / BUCKET_BYTES))
 
 
@@ -325,32 +325,15 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         _discard(target, staging)
         return _unchanged(target, previous, "merge", load_id)
     batch = _with_load_id(staged, load_id)
-    before = (previous.rows or 0) if previous is not None else 0
-    buckets = _bucket_count(target, previous, staging, buckets)
-    layout = target.layout(previous)
-    reuse = (buckets and layout is not None and layout.count == buckets
-             and tuple(layout.keys) == tuple(keys))
-    if reuse:
-        touched = _touched_buckets(batch, keys, buckets)
-        affected = target.read_entries([e for b in touched for e in layout.entries.get(b, ())],
-                                       previous.schema)
-        merged = upsert(affected, batch, keys)
-        replaced = affected.count()
-    else:
-        merged = upsert(target.read(previous), batch, keys) if previous is not None else batch
-        replaced = before
-    folder, entries = _write_rows(target, merged, None, keys, buckets)
-    in_target = before - replaced + _written_rows(target, folder, merged.schema)
+    buckets = bucket_count(target, previous, buckets,
+                           folder_bytes(target.spark, f"{staging}/latest"))
+    rewritten = rewrite_merged(target, previous, batch, keys, buckets,
+                               lambda stored, new: upsert(stored, new, keys))
     written = staged.count()
     mark = previous.mark if previous else None
     if move_mark:
         mark = metrics["mark"]
-    if entries is not None:
-        kept = {b: e for b, e in layout.entries.items() if b not in set(touched)} if reuse else {}
-        layout = BucketLayout(buckets, tuple(keys), {**kept, **{b: (e,) for b, e in entries.items()}})
-        data, extra = layout.data(), {"buckets": layout.to_json()}
-    else:
-        data, extra = [folder], None
+    data, extra, merged, in_target = rewritten
     commit = target.publish(data, merged.schema, mark=mark, mark_type=_mark_type(rows, cursor),
                             rows=in_target, mode="merge", run_id=run_id, extra=extra)
     _discard(target, staging)
@@ -358,6 +341,41 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
                       version=commit.version, load_id=load_id)
 
 
+def rewrite_merged(target: StoredTable, previous, batch: DataFrame, keys: Sequence[str],
+                   buckets: int | None, combine) -> tuple[list[str], dict | None, DataFrame, int]:
+    """Write the next version's data for a merge; nothing is published yet.
+
+    ``combine(stored, batch)`` gives the merged rows of the stored rows it is
+    handed.  On a table kept in ``buckets`` hash buckets of ``keys`` only the
+    buckets the batch touches are read, combined and rewritten; the folders of
+    the other buckets are carried over.  Otherwise the whole table is
+    combined and rewritten (in buckets when ``buckets`` is given).  Returns
+    the data entries, the commit's extra fields, the merged frame (for its
+    schema) and the row count of the new version.
+    """
+    before = (previous.rows or 0) if previous is not None else 0
+    layout = target.layout(previous)
+    reuse = bool(buckets) and layout is not None and layout.count == buckets \
+        and tuple(layout.keys) == tuple(keys)
+    touched: set[int] = set()
+    if reuse:
+        touched = set(_touched_buckets(batch, keys, buckets))
+        affected = target.read_entries([e for b in sorted(touched)
+                                        for e in layout.entries.get(b, ())], previous.schema)
+        merged = combine(affected, batch)
+        replaced = affected.count()
+    else:
+        merged = combine(target.read(previous), batch) if previous is not None else batch
+        replaced = before
+    folder, entries = _write_rows(target, merged, None, keys, buckets)
+    in_target = before - replaced + _written_rows(target, folder, merged.schema)
+    if entries is None:
+        return [folder], None, merged, in_target
+    kept = {b: e for b, e in layout.entries.items() if b not in touched} if reuse else {}
+    layout = BucketLayout(buckets, tuple(keys), {**kept, **{b: (e,) for b, e in entries.items()}})
+    return layout.data(), {"buckets": layout.to_json()}, merged, in_target
+
+
 def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadResult:
     """Rewrite the current version's data folders as one folder, rows and mark unchanged.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.latest import latest_per_key
+from sluice.operators.loads import bucket_count, rewrite_merged
 from sluice.operators.merge import append_new_keys, newest_wins
 from sluice.sinks.store import StoredTable
 from sluice.sources.tables import hadoop_fs
@@ -71,25 +72,34 @@ def _done(target: StoredTable, tag: str) -> bool:
 
 
 def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
-                 order_by: Sequence[str], checkpoint: str) -> StoredTable:
-    """Apply a change stream to ``target``: per key, the greatest ``order_by`` wins."""
+                 order_by: Sequence[str], checkpoint: str,
+                 buckets: int | str | None = None) -> StoredTable:
+    """Apply a change stream to ``target``: per key, the greatest ``order_by`` wins.
+
+    With ``buckets`` the target is kept in hash buckets of ``keys`` ("auto":
+    sized from the stored data when the layout is first written) and each
+    micro-batch rewrites only the buckets it touches.
+    """
+
+    def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
+        return newest_wins(stored, newest, keys, order_by)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         tag = _epoch_tag(epoch_id)
         if _done(target, tag):
             return
         newest = latest_per_key(batch, keys, order_by)
-        previous = target.current()
-        merged = newest_wins(target.read(previous), newest, keys, order_by) if previous else newest
-        folder = target.write_data(merged)
-        rows = target.spark.read.schema(merged.schema).parquet(
-            f"{target.path}/data/{folder}").count()
         mark = newest.agg(F.max(order_by[0])).first()[0]
-        if previous is not None and previous.mark is not None and mark is not None:
+        if mark is None:
+            return
+        previous = target.current()
+        count = bucket_count(target, previous, buckets)
+        data, extra, merged, rows = rewrite_merged(target, previous, newest, keys, count, combine)
+        if previous is not None and previous.mark is not None:
             mark = max(mark, previous.mark)
-        target.publish([folder], merged.schema, mark=mark,
+        target.publish(data, merged.schema, mark=mark,
                        mark_type=newest.schema[order_by[0]].dataType.simpleString(),
-                       rows=rows, mode="merge", run_id=tag)
+                       rows=rows, mode="merge", run_id=tag, extra=extra)
 
     _run(stream, checkpoint, apply, name=None)
     return target

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.latest import latest_per_key
@@ -35,7 +36,8 @@ def _stage_files(folder, staged, upto):
                     os.link(os.path.join(src, name), target)
 
 
-def test_merge_stream_restart_equals_newest_per_key(spark, workdir):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_merge_stream_restart_equals_newest_per_key(spark, workdir, buckets):
     changes = ParquetSource(spark, data_dir("odd")).read("content_changes")
     staged = os.path.join(workdir, "staged")
     watched = os.path.join(workdir, "watched")
@@ -47,11 +49,13 @@ def test_merge_stream_restart_equals_newest_per_key(spark, workdir):
         stream = spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", 1) \
             .parquet(watched).drop("arrived_at")
         changelog.merge_stream(stream, target, ["content_id"], ["updated_at", "change_seq"],
-                               checkpoint)
+                               checkpoint, buckets=buckets)
     expected = latest_per_key(changes.drop("arrived_at"), ["content_id"],
                               ["updated_at", "change_seq"])
     got = target.read().select(*expected.columns)
-    assert got.count() == expected.count()
+    layout = target.layout(target.current())
+    assert (layout.count if layout else None) == buckets
+    assert got.count() == expected.count() == target.current().rows
     assert got.exceptAll(expected).count() == 0
 
 
