@@ -48,13 +48,20 @@ def floats_as_decimal(precision: int = 38, scale: int = 9) -> TypeRule:
     """Rule: float and double columns become ``decimal(precision, scale)``.
 
     Values round to ``scale`` places with halves away from zero; NaN becomes
-    null; a value too large for the precision fails the load (ANSI cast).
+    null; a value too large for the precision (or infinite) fails the load,
+    whatever the session's ANSI setting.
     """
     target = T.DecimalType(precision, scale)
+    limit = 10.0 ** (precision - scale)
 
     def rule(field: T.StructField, column: Column) -> Column | None:
         if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-            return F.when(F.isnan(column), F.lit(None).cast(target)).otherwise(column.cast(target))
+            too_large = F.abs(column) >= F.lit(limit)
+            message = F.concat(F.lit(f"{field.name}: value does not fit decimal({precision},{scale}): "),
+                               column.cast("string"))
+            return (F.when(F.isnan(column), F.lit(None).cast(target))
+                     .when(too_large, F.raise_error(message).cast(target))
+                     .otherwise(column.cast(target)))
         return None
 
     return rule

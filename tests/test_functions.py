@@ -51,8 +51,14 @@ def test_floats_to_decimal_rounds_half_away_and_nulls_nan(spark):
     assert got == [decimal.Decimal("1E-9"), decimal.Decimal("-1E-9"), None, None,
                    decimal.Decimal("19.990000000")]
     assert types.floats_to_decimal(df).schema["x"].dataType.simpleString() == "decimal(38,9)"
-    with pytest.raises(Exception):
-        types.floats_to_decimal(spark.createDataFrame([(1e40,)], "x double")).collect()
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            for big in (1e40, float("inf"), 1e29):
+                with pytest.raises(Exception):
+                    types.floats_to_decimal(spark.createDataFrame([(big,)], "x double")).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_doubles_stay_bit_identical(spark):
