@@ -80,3 +80,38 @@ def test_load_files_keep_null_apart_from_empty_text(spark, workdir):
     df = spark.createDataFrame([("",), (None,), (" a, \"b\" ",), ("\\N-like",)], "s string")
     back = read_load_files(spark, write_load_files(df, os.path.join(workdir, "f")), df.schema)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_report_job_publishes_nothing_when_a_stage_fails(spark, workdir):
+    destination = os.path.join(workdir, "reportes")
+    source = ParquetSource(spark, data_dir("sf0.001"), tables=("accounts", "subscriptions"))
+    try:
+        publish.report_etl(source, destination, "r", run_start=RUN)
+        raise AssertionError("a missing table must fail the job")
+    except KeyError:
+        pass
+    assert not os.path.exists(destination) or not [
+        n for n in os.listdir(destination) if n.endswith(".csv")]
+
+
+def test_failed_publish_raises_and_never_overwrites(spark, workdir):
+    rows = _tricky(spark)
+    first = publish.publish_report(rows, workdir, "p", RUN)
+    try:
+        publish.publish_report(rows, workdir, "p", RUN)
+        raise AssertionError("publishing over an existing report must fail")
+    except FileExistsError:
+        pass
+    assert [n for n in os.listdir(workdir) if n.endswith(".csv")] == [os.path.basename(first)]
+
+
+def test_failed_write_keeps_its_staged_copy_and_publishes_nothing(spark, workdir):
+    failing = _tricky(spark).where("assert_true(id_cuenta < 0) IS NULL")
+    try:
+        publish.publish_report(failing, workdir, "f", RUN)
+        raise AssertionError("a failing computation must fail the publish")
+    except Exception as exc:
+        assert not isinstance(exc, AssertionError)
+    names = os.listdir(workdir)
+    assert not [n for n in names if n.endswith(".csv")]
+    assert [n for n in names if n.startswith("_writing-")]
