@@ -359,11 +359,11 @@ def rewrite_merged(target: StoredTable, previous, batch: DataFrame, keys: Sequen
         and tuple(layout.keys) == tuple(keys)
     touched: set[int] = set()
     if reuse:
-        touched = set(_touched_buckets(batch, keys, buckets))
+        touched = {0} if buckets == 1 else set(_touched_buckets(batch, keys, buckets))
         affected = target.read_entries([e for b in sorted(touched)
                                         for e in layout.entries.get(b, ())], previous.schema)
         merged = combine(affected, batch)
-        replaced = affected.count()
+        replaced = before if set(layout.entries) <= touched else affected.count()
     else:
         merged = combine(target.read(previous), batch) if previous is not None else batch
         replaced = before

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
+from sluice.jobs import reporting
 from sluice.plans import publish, report
 from sluice.sinks.csv_files import read_load_files, write_load_files
 from sluice.sources.tables import ParquetSource
@@ -115,3 +117,10 @@ def test_failed_write_keeps_its_staged_copy_and_publishes_nothing(spark, workdir
     names = os.listdir(workdir)
     assert not [n for n in names if n.endswith(".csv")]
     assert [n for n in names if n.startswith("_writing-")]
+
+
+def test_publish_job_reports_uri_and_row_count(spark):
+    row = reporting.publish_report(spark, data_dir("sf0.001")).first()
+    expected = reporting.first_upgrade_report(spark, data_dir("sf0.001")).count()
+    assert row["row_count"] == expected
+    assert re.search(r"/reportes/reporte_upgrades_\d{8}_\d{6}\.csv$", row["uri"])
