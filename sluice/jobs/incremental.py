@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.operators import loads
+from sluice.operators import loads, quality
 from sluice.operators.latest import arrived_before, snapshot_as_of
 from sluice.operators.reconcile import reconcile
 from sluice.session import scratch_dir
@@ -209,6 +209,14 @@ def genome_incremental_append(spark: SparkSession, source_dir: str, t1=RUN_1,
     return target.read()
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each change log's rows arrive, and the backfill window that covers them."""
+    source = ParquetSource(spark, source_dir)
+    return quality.late_arrival_profile(source.read("content_changes"), "content_changes") \
+        .unionByName(quality.late_arrival_profile(source.read("content_attribute_changes"),
+                                                  "content_attribute_changes"))
+
+
 BACKFILL_START = dt.datetime(2023, 1, 1)
 BACKFILL_END = dt.datetime(2024, 1, 1)
 
@@ -325,5 +333,11 @@ INCREMENTAL_APPEND_RUNS_SQL = _append_runs_sql(RUN_SERIES)
 
 GENOME_INCREMENTAL_APPEND_SQL = f"SELECT * FROM genome WHERE created < {_ts(RUN_2)}"
 
+LATE_ARRIVAL_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late_days > 1.0) AS late_rows,
+       MAX(late_days) AS max_late_days, CAST(CEIL(GREATEST(MAX(late_days), 0.0)) AS INTEGER) AS backfill_days
+FROM (SELECT (epoch_us(arrived_at) - epoch_us(CAST(updated_at AS TIMESTAMPTZ))) / 86400000000.0
+             AS late_days FROM {t})""" for t in ("content_changes", "content_attribute_changes"))
+
 RANGE_BACKFILL_SQL = (f"SELECT * FROM family WHERE updated >= {_ts(BACKFILL_START)} "
                       f"AND updated < {_ts(BACKFILL_END)}")

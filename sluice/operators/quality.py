@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.days import MICROS_PER_DAY, local_micros
+
 
 def _any_null(keys: Sequence[str]):
     cond = F.lit(False)
@@ -61,3 +63,23 @@ def approx_key_profile(df: DataFrame, table: str, keys: Sequence[str],
                   .cast("double").alias("approx_distinct_keys")) \
         .select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
                 "row_count", "approx_distinct_keys")
+
+
+def late_arrival_profile(changes: DataFrame, table: str, cursor: str = "updated_at",
+                         arrived: str = "arrived_at", late_after_days: float = 1.0) -> DataFrame:
+    """How late a change log's rows arrive after their cursor time.
+
+    Lateness is the capture time (a zoned instant) minus the cursor (a local
+    instant read as UTC), in days.  One row: rows, rows later than
+    ``late_after_days``, the largest lateness, and the whole number of days a
+    backfill window below the mark needs to cover every late row.
+    """
+    lateness = (F.unix_micros(F.col(arrived)) - local_micros(cursor)).cast("double") \
+        / F.lit(float(MICROS_PER_DAY))
+    return (changes.select(lateness.alias("late_days"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col("late_days") > F.lit(late_after_days), True)).alias("late_rows"),
+                 F.max("late_days").alias("max_late_days"))
+            .select(F.lit(table).alias("table_name"), "rows", "late_rows", "max_late_days",
+                    F.ceil(F.greatest(F.col("max_late_days"), F.lit(0.0))).cast("int")
+                    .alias("backfill_days")))
