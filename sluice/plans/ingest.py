@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import drop_columns, select_columns
 from sluice.functions.types import TypeRule, map_types
 from sluice.operators import loads
+from sluice.operators.limits import limited_rows
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import TableSource
 
@@ -115,7 +116,7 @@ def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
     elif spec.cursor and spec.mode != "replace" and not limited:
         df = loads.cursor_batch(df, spec.cursor, target.mark())
     if limited:
-        df = df.limit(spec.chunks * spec.chunk_size)
+        df = limited_rows(df, spec.chunks, spec.chunk_size)
     move_mark = not (bounded or limited)
     if spec.mode == "replace":
         return loads.replace_load(target, df, cursor=spec.cursor if move_mark else None,

@@ -126,12 +126,6 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*cols)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header line of a CSV file, split on commas (headings hold none)."""
-    first = spark.read.text(path).limit(1).collect()
-    return first[0][0].split(",") if first else []
-
-
 #: Load-file dialect: like the report's, plus a null marker so null and empty
 #: text stay apart, and infinities spelled as Java prints them.
 _LOAD_OPTIONS = {

@@ -251,3 +251,13 @@ def test_auto_buckets_are_sized_from_the_data(spark, workdir, monkeypatch):
     loads.merge_load(sized, _bucketed_rows(spark, 2, 3, "c"), ["id"], "ts", "seq", buckets="auto")
     assert sized.layout(sized.current()).count == count
     assert len(sized.read().collect()) == 400
+
+
+def test_dataset_lists_loaded_tables_only(spark, workdir):
+    ds = Dataset(spark, workdir, "listing")
+    loads.replace_load(ds.table("b"), _rows(spark, [(1, "a", 1.0, None, _day(1), 1)]))
+    loads.replace_load(ds.table("a"), _rows(spark, [(2, "b", 1.0, None, _day(1), 2)]))
+    with pytest.raises(ValueError):
+        loads.merge_load(ds.table("c"), _rows(spark, [(None, "x", 1.0, None, _day(1), 3)]),
+                         ["id"], "ts", "seq")
+    assert ds.table_names() == ["a", "b"]
