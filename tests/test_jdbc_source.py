@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from sluice.sinks.jdbc import JdbcTarget
 from sluice.sources.tables import JdbcSource
 
 
@@ -66,3 +67,43 @@ def test_missing_bounds_come_from_one_aggregate_statement():
     _source(log).read_ranges("unsw_flow", "stime", None, None, 4)
     assert log[0]["query"] == 'SELECT MIN("stime") AS lo, MAX("stime") AS hi FROM "unsw_flow"'
     assert (log[1]["lowerBound"], log[1]["upperBound"]) == ("5", "905")
+
+
+class _Writer:
+    def __init__(self, log):
+        self.log = log
+        self.options = {}
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def mode(self, mode):
+        self.options["mode"] = mode
+        return self
+
+    def save(self):
+        self.log.append(dict(self.options))
+
+
+class _Frame:
+    def __init__(self, log):
+        self.write = _Writer(log)
+
+
+def test_jdbc_target_replaces_by_truncating_and_declares_types():
+    log = []
+    # Made-up connection details for the test; nothing connects to them.
+    target = JdbcTarget("jdbc:postgresql://db:5432/lake", {"batchsize": "5000"}, schema="staging")
+    target.write(_Frame(log), "unsw_flow", "replace", column_types={"srcip": "VARCHAR(64)"},
+                 max_connections=16)
+    opts = log[-1]
+    assert opts["dbtable"] == '"staging"."unsw_flow"' and opts["mode"] == "overwrite"
+    assert opts["truncate"] == "true" and opts["numPartitions"] == "16"
+    assert opts["createTableColumnTypes"] == '"srcip" VARCHAR(64)'
+    with pytest.raises(ValueError):
+        target.write(_Frame(log), "unsw_flow", "merge")
