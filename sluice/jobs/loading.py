@@ -173,13 +173,17 @@ def select_tables_load(spark: SparkSession, source_dir: str, runs: int = 2) -> D
 
 
 def replicate(spark: SparkSession, source: ParquetSource, dataset: Dataset) -> DataFrame:
-    """Copy every table the source holds into the dataset by full replacement."""
-    rows = []
-    for name in source.names():
-        df = source.read(name)
-        result = loads.replace_load(dataset.table(name), df)
-        rows.append((name, result.rows_in_target, len(df.columns)))
-    return spark.createDataFrame(rows, "table_name string, rows_in_target bigint, column_count int")
+    """Copy every table the source holds into the dataset by full replacement.
+
+    Tables load side by side; a table that fails fails the job after the
+    others have loaded, and its previous copy stays as it was.
+    """
+    names = source.names()
+    audit = ingest(spark, source, dataset, [TableSpec(n, mode="replace") for n in names])
+    widths = spark.createDataFrame(
+        [(n, len(dataset.table(n).current().schema.fields)) for n in names],
+        "table_name string, column_count int")
+    return audit.select("table_name", "rows_in_target").join(widths, "table_name")
 
 
 def replicate_database(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -134,36 +135,50 @@ def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
 def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
            specs: Sequence[TableSpec], tables: Iterable[str] | None = None,
            full_refresh: Iterable[str] | bool = (), stamp_load_id: bool = False,
-           raise_on_failure: bool = True, audit_table: str | None = "_loads") -> DataFrame:
+           raise_on_failure: bool = True, audit_table: str | None = "_loads",
+           parallel_tables: int = 4) -> DataFrame:
     """Load the chosen tables (all specs when ``tables`` is empty) and audit the run.
 
     Tables in ``full_refresh`` (or all, when it is True) reload in replace mode
     with no cursor filter and their mark reset to the greatest cursor loaded.
-    Names without a spec are skipped with a warning.  The audit rows are kept
-    as a table in the dataset; a failed table is recorded as 'failed' and,
-    with ``raise_on_failure``, fails the run after the others have loaded.
+    Names without a spec are skipped with a warning; a name given twice loads
+    once.  Up to ``parallel_tables`` tables load at once, each from its own
+    thread, so Spark runs their jobs side by side.  The audit rows, in the
+    order the tables were asked for, are kept as a table in the dataset; a
+    failed table is recorded as 'failed' and, with ``raise_on_failure``, fails
+    the run after the others have loaded.
     """
     registry = {s.name: s for s in specs}
-    wanted = list(tables) if tables else list(registry)
+    wanted = list(dict.fromkeys(tables)) if tables else list(registry)
     forced = set(registry) if full_refresh is True else set(full_refresh or ())
     load_id = uuid.uuid4().hex if stamp_load_id else None
-    results: list[loads.LoadResult] = []
+    chosen: list[TableSpec] = []
     for name in wanted:
         spec = registry.get(name)
         if spec is None:
             log.warning("table %s is not registered; skipped", name)
             continue
-        if name in forced:
-            spec = replace(spec, mode="replace")
+        chosen.append(replace(spec, mode="replace") if name in forced else spec)
+
+    def run(spec: TableSpec) -> loads.LoadResult:
         try:
-            results.append(load_table(source, dataset, spec, load_id=load_id))
+            return load_table(source, dataset, spec, load_id=load_id)
         except Exception as exc:
-            log.error("loading %s failed: %s", name, exc)
-            kept = dataset.table(name).current()
-            results.append(loads.LoadResult(
-                name, spec.mode, 0, 0, (kept.rows or 0) if kept else 0,
+            log.error("loading %s failed: %s", spec.name, exc)
+            kept = dataset.table(spec.name).current()
+            return loads.LoadResult(
+                spec.name, spec.mode, 0, 0, (kept.rows or 0) if kept else 0,
                 kept.mark if kept else None, status="failed", load_id=load_id,
-                error=str(exc)[:2000]))
+                error=str(exc)[:2000])
+
+    # Tables are independent: their Spark jobs run side by side, each table's
+    # own steps stay in order.
+    workers = max(1, min(parallel_tables, len(chosen)))
+    if workers == 1:
+        results = [run(spec) for spec in chosen]
+    else:
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="ingest") as pool:
+            results = list(pool.map(run, chosen))
     audit = audit_frame(spark, results)
     if audit_table:
         audit = _keep_audit(dataset, audit_table, audit)
