@@ -44,9 +44,14 @@ def scan_selected_tables(spark: SparkSession, source_dir: str,
     return _counts(spark, ParquetSource(spark, source_dir).read_many(tables))
 
 
-def scan_parquet(spark: SparkSession, source_dir: str, batch_rows: int = 131_072) -> DataFrame:
-    """The flow table read whole; the reader's batch size does not change the rows."""
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(batch_rows))
+def scan_parquet(spark: SparkSession, source_dir: str, batch_rows: int | None = None) -> DataFrame:
+    """The flow table read whole; the reader's batch size does not change the rows.
+
+    ``batch_rows`` sets the vectorized reader's batch size for the session
+    (it is a session setting, read when the scan runs).
+    """
+    if batch_rows is not None:
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(batch_rows))
     return _read(spark, source_dir, "network_flows")
 
 

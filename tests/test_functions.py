@@ -114,7 +114,11 @@ def test_ranged_reads_are_whole_whatever_the_bounds(spark):
 
 def test_reader_batch_size_does_not_change_rows(spark):
     folder = data_dir("odd")
-    small = scans.scan_parquet(spark, folder, batch_rows=7)
-    rows_small = small.collect()
-    large = scans.scan_parquet(spark, folder, batch_rows=131_072)
-    assert sorted(map(repr, rows_small)) == sorted(map(repr, large.collect()))
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    previous = spark.conf.get(key)
+    try:
+        rows_small = scans.scan_parquet(spark, folder, batch_rows=7).collect()
+        rows_large = scans.scan_parquet(spark, folder, batch_rows=131_072).collect()
+    finally:
+        spark.conf.set(key, previous)
+    assert sorted(map(repr, rows_small)) == sorted(map(repr, rows_large))
