@@ -155,8 +155,10 @@ def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None
     later merges rewrite only the buckets they touch.
     """
     if buckets == "auto":
-        # The next merge sizes the layout from what this load wrote.
-        buckets = None
+        # Keep an existing layout; otherwise the next merge sizes it from
+        # what this load wrote.
+        layout = target.layout(target.current())
+        buckets = layout.count if layout is not None and tuple(layout.keys) == tuple(keys) else None
     if buckets and not keys:
         raise ValueError(f"{target.name}: bucketing needs key columns")
     rows = _with_load_id(rows, load_id)

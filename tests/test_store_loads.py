@@ -261,3 +261,14 @@ def test_dataset_lists_loaded_tables_only(spark, workdir):
         loads.merge_load(ds.table("c"), _rows(spark, [(None, "x", 1.0, None, _day(1), 3)]),
                          ["id"], "ts", "seq")
     assert ds.table_names() == ["a", "b"]
+
+
+def test_forced_refresh_keeps_an_existing_bucket_layout(spark, workdir):
+    t = _table(spark, workdir)
+    loads.merge_load(t, _bucketed_rows(spark, 30, 1, "a"), ["id"], "ts", "seq", buckets=4)
+    loads.replace_load(t, _bucketed_rows(spark, 10, 2, "b"), cursor="ts", keys=["id"],
+                       buckets="auto")
+    layout = t.layout(t.current())
+    assert layout is not None and layout.count == 4
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(10))
+    assert t.mark() == _day(2)
