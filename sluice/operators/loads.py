@@ -405,6 +405,20 @@ def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadRes
                       version=commit.version)
 
 
+def rollback(target: StoredTable, version: int) -> LoadResult:
+    """Make an earlier version current again, with its rows and its mark.
+
+    The old version's data folders are published once more as a new version;
+    nothing is copied or deleted, and later versions stay readable.
+    """
+    old = target.commit_at(version)
+    extra = {k: v for k, v in old.extra.items() if k == "buckets"}
+    commit = target.publish(list(old.data), old.schema, mark=old.mark, mark_type=old.mark_type,
+                            rows=old.rows, mode="rollback", extra=extra or None)
+    rows = old.rows or 0
+    return LoadResult(target.name, "rollback", 0, 0, rows, commit.mark, version=commit.version)
+
+
 def range_batch(source: DataFrame, cursor: str, start, end) -> DataFrame:
     """Rows with ``start <= cursor < end``: a bounded backfill window."""
     return source.filter(in_window(source, cursor, start, end))

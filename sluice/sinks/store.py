@@ -143,6 +143,10 @@ class StoredTable:
                       mode=doc.get("mode"), run_id=doc.get("run_id"),
                       extra=doc.get("extra") or {})
 
+    def versions(self) -> list[Commit]:
+        """Every published version, oldest first."""
+        return [self.commit_at(v) for v in self._commit_names()]
+
     def current(self) -> Commit | None:
         """The newest published version, or None for a table never loaded."""
         versions = self._commit_names()

@@ -272,3 +272,36 @@ def test_forced_refresh_keeps_an_existing_bucket_layout(spark, workdir):
     assert layout is not None and layout.count == 4
     assert sorted(r["id"] for r in t.read().collect()) == list(range(10))
     assert t.mark() == _day(2)
+
+
+def test_rollback_restores_rows_and_mark_without_copying(spark, workdir):
+    t = _table(spark, workdir)
+    loads.merge_load(t, _bucketed_rows(spark, 20, 1, "a"), ["id"], "ts", "seq", buckets=4)
+    good = t.current()
+    rows = _all(t)
+    loads.merge_load(t, _rows(spark, [(3, "bad", 0.0, None, _day(5), 99)]), ["id"], "ts", "seq",
+                     buckets=4)
+    assert t.mark() == _day(5)
+    result = loads.rollback(t, good.version)
+    assert _all(t) == rows and t.mark() == good.mark
+    assert t.current().data == good.data and result.version == good.version + 2
+    assert [v.mode for v in t.versions()] == ["merge", "merge", "rollback"]
+
+
+def test_a_racing_writer_cannot_overwrite_a_version(spark, workdir, monkeypatch):
+    t = _table(spark, workdir)
+    loads.replace_load(t, _rows(spark, [(1, "a", 1.0, None, _day(1), 1)]))
+    stale = t.current()
+    loads.replace_load(t, _rows(spark, [(2, "b", 1.0, None, _day(1), 2)]))
+    monkeypatch.setattr(t, "current", lambda: stale)
+    with pytest.raises(RuntimeError):
+        t.publish(["elsewhere"], stale.schema)
+    monkeypatch.undo()
+    assert [r["id"] for r in t.read().collect()] == [2]
+
+
+def test_catalog_view_of_a_bucketed_table(spark, workdir):
+    ds = Dataset(spark, workdir, "catalog_buckets")
+    loads.merge_load(ds.table("contents"), _bucketed_rows(spark, 25, 1, "a"), ["id"], "ts", "seq",
+                     buckets=5)
+    assert spark.table(ds.register("contents")).count() == 25
