@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from sluice.functions.days import in_window, typed_lit
 from sluice.operators.latest import latest_per_key
 from sluice.operators.merge import append_new_keys, check_evolution, upsert
-from sluice.sinks.store import BucketLayout, StoredTable, bucket_of, folder_bytes
-from sluice.sources.tables import hadoop_fs
+from sluice.sinks.store import (BUCKET_COLUMN, BucketLayout, StoredTable, bucket_of,
+                                 folder_bytes)
+from sluice.sources.tables import hadoop_fs, list_children
 
 
 @dataclass
@@ -207,23 +208,31 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
                                rows if load_id is None else _with_load_id(rows, load_id),
                                mark_type, move_mark, run_id, load_id)
 
-    staged, metrics, staging = _stage(target, rows, keys, cursor, cursor, run_id, scratch)
+    staged = _stage(target, rows, keys, cursor, cursor, run_id, scratch,
+                    buckets=layout.count if layout is not None else None, previous=previous)
+    metrics, staging = staged.metrics, staged.path
     if metrics["rows"] == 0:
         _discard(target, staging)
         return _unchanged(target, previous, "append", load_id)
+    if previous is None and load_id is None:
+        added = staged.rows.count()
+        data, _ = _adopt(target, staged, keys)
+        result = _publish_append(target, None, data[0], None, metrics, added, staged.rows,
+                                 mark_type, move_mark, run_id, load_id)
+        _discard(target, staging)
+        return result
     if previous is not None:
         if layout is not None:
-            touched = _touched_buckets(staged, layout.keys, layout.count)
-            stored = target.read_entries([e for b in touched for e in layout.entries.get(b, ())],
-                                         previous.schema)
+            stored = target.read_entries([e for b in sorted(staged.touched)
+                                          for e in layout.entries.get(b, ())], previous.schema)
         else:
             stored = target.read(previous)
         if insert_only and cursor and previous.mark is not None and cursor in stored.columns:
             stored = stored.filter(F.col(cursor) >= typed_lit(previous.mark,
                                                               stored.schema[cursor].dataType))
-        new_rows = append_new_keys(stored, staged, keys)
+        new_rows = append_new_keys(stored, staged.rows, keys)
     else:
-        new_rows = staged
+        new_rows = staged.rows
     new_rows = _with_load_id(new_rows, load_id)
     folder, entries = _write_rows(target, new_rows, layout)
     added = _written_rows(target, folder, new_rows.schema)
@@ -262,13 +271,27 @@ def _publish_append(target, previous, folder, entries, metrics, written, rows, m
                       commit.mark, version=commit.version, load_id=load_id)
 
 
-def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch):
+@dataclass
+class _Staged:
+    """A batch staged for a keyed load."""
+
+    rows: DataFrame            # newest row per key, without the bucket column
+    metrics: dict              # rows read, greatest cursor, null checks
+    path: str                  # staging folder (raw batch and newest rows)
+    buckets: int | None        # bucket count the newest rows are laid out in
+    touched: set[int] | None   # buckets holding staged rows (bucketed only)
+
+
+def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch,
+           buckets=None, previous=None) -> _Staged:
     """Write the batch once, then its newest row per key, both as written tables.
 
     Metrics observed while writing are only those a re-run task cannot skew
     (the greatest cursor, whether any key or cursor is null); row counts come
     from the written files, so a stage recomputed after losing an executor
-    never counts a row twice.
+    never counts a row twice.  With ``buckets`` the newest rows are written in
+    hash buckets, so the buckets a merge touches are known from the folders,
+    and a first load can adopt them as they are.
     """
     staging = f"{scratch or target.path + '/_staging'}/{run_id or 'run'}-{uuid.uuid4().hex[:12]}"
     observed, obs = _observe(rows, target.name, cursor, keys)
@@ -278,9 +301,42 @@ def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id,
     raw = target.spark.read.schema(rows.schema).parquet(f"{staging}/batch")
     metrics["rows"] = raw.count()
     order = [c for c in (cursor, tiebreak) if c] or list(keys)
-    latest_per_key(raw, keys, order).write.parquet(f"{staging}/latest")
+    latest = latest_per_key(raw, keys, order)
+    count = None
+    if buckets:
+        count = bucket_count(target, previous, buckets,
+                             folder_bytes(target.spark, f"{staging}/batch"))
+    touched = None
+    if count:
+        latest.withColumn(BUCKET_COLUMN, bucket_of(keys, count)) \
+              .write.partitionBy(BUCKET_COLUMN).parquet(f"{staging}/latest")
+        prefix = f"{BUCKET_COLUMN}="
+        touched = {int(name[len(prefix):]) for name, is_dir
+                   in list_children(target.spark, f"{staging}/latest")
+                   if is_dir and name.startswith(prefix)}
+    else:
+        latest.write.parquet(f"{staging}/latest")
     staged = target.spark.read.schema(rows.schema).parquet(f"{staging}/latest")
-    return staged, metrics, staging
+    if count:
+        staged = staged.drop(BUCKET_COLUMN)
+    return _Staged(staged, metrics, staging, count, touched)
+
+
+def _adopt(target: StoredTable, staged: _Staged, keys) -> tuple[list[str], dict | None]:
+    """Make the staged newest rows the table's first version as they are.
+
+    The staged folder is renamed into the table's data (no rows are copied);
+    returns the data entries and the commit's extra fields.
+    """
+    folder = target.adopt(f"{staged.path}/latest")
+    if not staged.buckets:
+        return [folder], None
+    prefix = f"{BUCKET_COLUMN}="
+    entries = {int(name[len(prefix):]): (f"{folder}/{name}",) for name, is_dir
+               in list_children(target.spark, f"{target.path}/data/{folder}")
+               if is_dir and name.startswith(prefix)}
+    layout = BucketLayout(staged.buckets, tuple(keys), entries)
+    return layout.data(), {"buckets": layout.to_json()}
 
 
 def _discard(target: StoredTable, staging: str) -> None:
@@ -320,22 +376,27 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         return LoadResult(target.name, "merge", 0, 0, done.rows or 0, done.mark,
                           version=done.version, load_id=load_id)
     previous = target.current()
-    staged, metrics, staging = _stage(target, rows, keys, cursor, tiebreak, run_id, scratch)
+    staged = _stage(target, rows, keys, cursor, tiebreak, run_id, scratch,
+                    buckets=buckets, previous=previous)
+    metrics, staging = staged.metrics, staged.path
     if on_staged is not None:
-        on_staged(staged)
+        on_staged(staged.rows)
     if metrics["rows"] == 0:
         _discard(target, staging)
         return _unchanged(target, previous, "merge", load_id)
-    batch = _with_load_id(staged, load_id)
-    buckets = bucket_count(target, previous, buckets,
-                           folder_bytes(target.spark, f"{staging}/latest"))
-    rewritten = rewrite_merged(target, previous, batch, keys, buckets,
-                               lambda stored, new: upsert(stored, new, keys))
-    written = staged.count()
+    written = staged.rows.count()
     mark = previous.mark if previous else None
     if move_mark:
         mark = metrics["mark"]
-    data, extra, merged, in_target = rewritten
+    if previous is None and load_id is None:
+        merged = staged.rows
+        data, extra = _adopt(target, staged, keys)
+        in_target = written
+    else:
+        batch = _with_load_id(staged.rows, load_id)
+        data, extra, merged, in_target = rewrite_merged(
+            target, previous, batch, keys, staged.buckets,
+            lambda stored, new: upsert(stored, new, keys), touched=staged.touched)
     commit = target.publish(data, merged.schema, mark=mark, mark_type=_mark_type(rows, cursor),
                             rows=in_target, mode="merge", run_id=run_id, extra=extra)
     _discard(target, staging)
@@ -344,7 +405,8 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
 
 
 def rewrite_merged(target: StoredTable, previous, batch: DataFrame, keys: Sequence[str],
-                   buckets: int | None, combine) -> tuple[list[str], dict | None, DataFrame, int]:
+                   buckets: int | None, combine, touched: set[int] | None = None
+                   ) -> tuple[list[str], dict | None, DataFrame, int]:
     """Write the next version's data for a merge; nothing is published yet.
 
     ``combine(stored, batch)`` gives the merged rows of the stored rows it is
@@ -353,15 +415,16 @@ def rewrite_merged(target: StoredTable, previous, batch: DataFrame, keys: Sequen
     the other buckets are carried over.  Otherwise the whole table is
     combined and rewritten (in buckets when ``buckets`` is given).  Returns
     the data entries, the commit's extra fields, the merged frame (for its
-    schema) and the row count of the new version.
+    schema) and the row count of the new version.  ``touched`` may name the
+    batch's buckets when they are already known.
     """
     before = (previous.rows or 0) if previous is not None else 0
     layout = target.layout(previous)
     reuse = bool(buckets) and layout is not None and layout.count == buckets \
         and tuple(layout.keys) == tuple(keys)
-    touched: set[int] = set()
     if reuse:
-        touched = {0} if buckets == 1 else set(_touched_buckets(batch, keys, buckets))
+        if touched is None:
+            touched = {0} if buckets == 1 else set(_touched_buckets(batch, keys, buckets))
         affected = target.read_entries([e for b in sorted(touched)
                                         for e in layout.entries.get(b, ())], previous.schema)
         merged = combine(affected, batch)

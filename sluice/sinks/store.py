@@ -203,6 +203,17 @@ class StoredTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
         return folder
 
+    def adopt(self, path: str) -> str:
+        """Move a folder of rows written for this table into its data; the new folder name."""
+        folder = self.new_data_folder()
+        fs, source = hadoop_fs(self.spark, path)
+        _, data_root = hadoop_fs(self.spark, f"{self.path}/data")
+        fs.mkdirs(data_root)
+        _, target = hadoop_fs(self.spark, f"{self.path}/data/{folder}")
+        if not fs.rename(source, target):
+            raise RuntimeError(f"could not move {path} into {self.name}")
+        return folder
+
     def write_buckets(self, df: DataFrame, keys, count: int) -> tuple[str, dict[int, str]]:
         """Write rows partitioned into hash buckets; the folder and each bucket's entry."""
         folder = self.new_data_folder()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -305,3 +306,15 @@ def test_catalog_view_of_a_bucketed_table(spark, workdir):
     loads.merge_load(ds.table("contents"), _bucketed_rows(spark, 25, 1, "a"), ["id"], "ts", "seq",
                      buckets=5)
     assert spark.table(ds.register("contents")).count() == 25
+
+
+def test_first_load_adopts_staged_rows_and_leaves_no_staging(spark, workdir):
+    t = _table(spark, workdir)
+    rows = _bucketed_rows(spark, 30, 1, "a").unionByName(_bucketed_rows(spark, 30, 1, "a"))
+    result = loads.merge_load(t, rows, ["id"], "ts", "seq", buckets=4)
+    layout = t.layout(t.current())
+    assert layout.count == 4 and sum(len(v) for v in layout.entries.values()) == len(layout.entries)
+    assert (result.rows_read, result.rows_written, result.rows_in_target) == (60, 30, 30)
+    assert t.read().count() == 30
+    staging = os.path.join(workdir, "ds", "t", "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
