@@ -8,10 +8,14 @@ leaves the previous version and mark readable and untouched.
 * ``replace_load``  -- the target becomes exactly the given rows.
 * ``append_load``   -- rows are added; with keys, only keys not yet stored.
 * ``merge_load``    -- rows are upserted by key, the batch's newest per key.
-
-Keyed loads stage their batch once (a written table in the target's folder),
-so the mark, the checks and the merge all see the same rows even when the
-source is a live database.
+* ``compact`` / ``rollback`` -- maintenance of a stored table's versions.
+
+Keyed loads stage their batch as written tables in the target's folder (the
+raw rows, then the newest row per key), so the mark, the checks and the merge
+all see the same rows even when the source is a live database, and a lost
+executor can only make Spark recompute a stage, never change a count.  Keyed
+tables may be kept in hash buckets of their key; merges then rewrite only the
+buckets their batch touches.
 """
 
 from __future__ import annotations
