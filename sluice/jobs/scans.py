@@ -162,6 +162,20 @@ def approx_key_profile(spark: SparkSession, source_dir: str, keys=PROFILE_KEYS)
     return out
 
 
+SKEW_KEYS = (("content_changes", ("content_id",)), ("content_changes", ("account_id",)),
+             ("accounts_subscription", ("account_id",)), ("network_flows", ("srcip",)))
+
+
+def key_skew_report(spark: SparkSession, source_dir: str, keys=SKEW_KEYS, k: int = 5) -> DataFrame:
+    """The hottest keys of each merge or join input, with their share of rows."""
+    source = ParquetSource(spark, source_dir)
+    reports = [quality.hot_keys(source.read(t), t, list(c), k) for t, c in keys]
+    out = reports[0]
+    for df in reports[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def schema_evolution_merge(spark: SparkSession, source_dir: str, t1=RUN_1, t2=RUN_2) -> DataFrame:
     """A target without ``tags`` merged with a batch that has it: the column is added."""
     changes = _read(spark, source_dir, "content_changes")
@@ -224,6 +238,13 @@ SELECT '{t}' AS table_name, reason, bad_rows FROM (
      WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)}) AS repeated_key
 ) UNPIVOT (bad_rows FOR reason IN (null_key, null_cursor, repeated_key))""" for t, keys, c in MERGE_SPECS)
 
+KEY_SKEW_REPORT_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{t}' AS table_name, '{c}' AS key_columns, CAST({c} AS VARCHAR) AS key_value,
+         COUNT(*) AS rows, COUNT(*) / (SELECT COUNT(*) FROM {t}) AS share,
+         CAST(row_number() OVER (ORDER BY COUNT(*) DESC, {c} ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM {t} GROUP BY {c} ORDER BY rows DESC, {c} ASC NULLS FIRST LIMIT 5)""" for t, (c,) in SKEW_KEYS)
+
 SCHEMA_EVOLUTION_MERGE_SQL = f"""
 WITH s1 AS (SELECT * EXCLUDE (arrived_at, tags) FROM content_changes WHERE arrived_at < {_tstz(RUN_1)}
             QUALIFY row_number() OVER (PARTITION BY content_id

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,3 +83,22 @@ def late_arrival_profile(changes: DataFrame, table: str, cursor: str = "updated_
             .select(F.lit(table).alias("table_name"), "rows", "late_rows", "max_late_days",
                     F.ceil(F.greatest(F.col("max_late_days"), F.lit(0.0))).cast("int")
                     .alias("backfill_days")))
+
+
+def hot_keys(df: DataFrame, table: str, keys: Sequence[str], k: int = 5) -> DataFrame:
+    """The ``k`` keys with the most rows, with their share of the table's rows.
+
+    Counting per key is a partial aggregate (a hot key is reduced on every map
+    task first); the top ``k`` is taken per task before one small final merge.
+    Ties in the count are broken by the key, so the report is stable.  Null
+    key parts count as values of their own.
+    """
+    total = df.count()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    top = counts.orderBy(F.col("rows").desc(), *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
+    key_text = F.to_json(F.struct(*keys)) if len(keys) > 1 else F.col(keys[0]).cast("string")
+    rank = Window.orderBy(F.col("rows").desc(), *[F.col(c).asc_nulls_first() for c in keys])
+    return top.select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+                      key_text.alias("key_value"), "rows",
+                      (F.col("rows") / F.lit(float(max(total, 1)))).alias("share"),
+                      F.row_number().over(rank).cast("int").alias("rank"))
