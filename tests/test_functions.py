@@ -122,3 +122,13 @@ def test_reader_batch_size_does_not_change_rows(spark):
     finally:
         spark.conf.set(key, previous)
     assert sorted(map(repr, rows_small)) == sorted(map(repr, rows_large))
+
+
+def test_hot_keys_rank_counts_with_stable_ties(spark):
+    rows = [(7,)] * 6 + [(1,)] * 3 + [(2,)] * 3 + [(None,)] * 3 + [(9,)]
+    df = spark.createDataFrame(rows, "k bigint")
+    got = [(r["key_value"], r["rows"], r["rank"]) for r in
+           quality.hot_keys(df, "t", ["k"], k=3).orderBy("rank").collect()]
+    assert got == [("7", 6, 1), (None, 3, 2), ("1", 3, 3)]
+    share = quality.hot_keys(df, "t", ["k"], k=1).first()["share"]
+    assert share == 6 / 16
