@@ -116,6 +116,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
+        self._commits: dict[int, Commit] = {}
 
     # -- reading -----------------------------------------------------------
     def _commit_names(self) -> list[int]:
@@ -135,6 +136,12 @@ class StoredTable:
             stream.close()
 
     def commit_at(self, version: int) -> Commit:
+        """A published version (commit files never change once published)."""
+        if version not in self._commits:
+            self._commits[version] = self._load_commit(version)
+        return self._commits[version]
+
+    def _load_commit(self, version: int) -> Commit:
         doc = json.loads(self._read_text(f"{self.path}/_commits/{version:0{_COMMIT_DIGITS}d}.json"))
         return Commit(version=doc["version"], data=tuple(doc["data"]),
                       schema=T.StructType.fromJson(json.loads(doc["schema"])),
