@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.jobs.literals import local_ts, utc_ts
 from sluice.operators import loads, quality
 from sluice.operators.latest import arrived_before, snapshot_as_of
 from sluice.operators.reconcile import reconcile
@@ -237,17 +238,9 @@ def range_backfill(spark: SparkSession, source_dir: str, start=BACKFILL_START,
 # scenario is spelled out as one statement: run i's batch, mark and target
 # follow from run i-1's, exactly as the loads above compute them.
 
-def _ts(instant) -> str:
-    return f"TIMESTAMP '{instant.isoformat(sep=' ')}'"
-
-
-def _tstz(instant) -> str:
-    return f"TIMESTAMPTZ '{instant.isoformat(sep=' ')}+00'"
-
-
 def _snapshot_sql(table: str, instant, keys: str, tiebreak: str) -> str:
     return (f"SELECT {keys}, * EXCLUDE ({keys}, arrived_at) FROM {table} "
-            f"WHERE arrived_at < {_tstz(instant)} "
+            f"WHERE arrived_at < {utc_ts(instant)} "
             f"QUALIFY row_number() OVER (PARTITION BY {keys} "
             f"ORDER BY updated_at DESC, {tiebreak} DESC) = 1")
 
@@ -278,7 +271,7 @@ def _merge_runs_sql(snapshots: list[str], keys: str) -> str:
 def _append_runs_sql(instants) -> str:
     ctes = ["t0 AS (SELECT * FROM content_changes WHERE false)", f"m0 AS (SELECT {_NO_MARK} AS m)"]
     for i, instant in enumerate(instants, start=1):
-        ctes.append(f"b{i} AS (SELECT * FROM content_changes WHERE arrived_at < {_tstz(instant)} "
+        ctes.append(f"b{i} AS (SELECT * FROM content_changes WHERE arrived_at < {utc_ts(instant)} "
                     f"AND updated_at >= (SELECT m FROM m{i - 1}))")
         ctes.append(f"m{i} AS (SELECT COALESCE(MAX(updated_at), (SELECT m FROM m{i - 1})) AS m FROM b{i})")
         ctes.append(f"t{i} AS (SELECT * FROM t{i - 1} UNION ALL SELECT * FROM b{i} "
@@ -331,7 +324,7 @@ WHERE t.content_id IS NULL OR s.content_id IS NULL
 INCREMENTAL_APPEND_SQL = _append_runs_sql((RUN_1, RUN_2))
 INCREMENTAL_APPEND_RUNS_SQL = _append_runs_sql(RUN_SERIES)
 
-GENOME_INCREMENTAL_APPEND_SQL = f"SELECT * FROM genome WHERE created < {_ts(RUN_2)}"
+GENOME_INCREMENTAL_APPEND_SQL = f"SELECT * FROM genome WHERE created < {local_ts(RUN_2)}"
 
 LATE_ARRIVAL_PROFILE_SQL = " UNION ALL ".join(f"""
 SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late_days > 1.0) AS late_rows,
@@ -339,5 +332,5 @@ SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late_days >
 FROM (SELECT (epoch_us(arrived_at) - epoch_us(CAST(updated_at AS TIMESTAMPTZ))) / 86400000000.0
              AS late_days FROM {t})""" for t in ("content_changes", "content_attribute_changes"))
 
-RANGE_BACKFILL_SQL = (f"SELECT * FROM family WHERE updated >= {_ts(BACKFILL_START)} "
-                      f"AND updated < {_ts(BACKFILL_END)}")
+RANGE_BACKFILL_SQL = (f"SELECT * FROM family WHERE updated >= {local_ts(BACKFILL_START)} "
+                      f"AND updated < {local_ts(BACKFILL_END)}")

@@ -11,6 +11,7 @@ from sluice.functions.columns import allow_list_adapter, drop_adapter
 from sluice.functions.days import trailing_year_window
 from sluice.functions.types import arrays_as_json, schema_rows
 from sluice.jobs.incremental import RUN_1, RUN_2
+from sluice.jobs.literals import local_ts, utc_ts
 from sluice.operators import loads
 from sluice.operators.latest import snapshot_as_of
 from sluice.operators.limits import latest_in_range
@@ -31,6 +32,7 @@ SOURCE_TABLES = ("accounts", "accounts_subscription", "subscriptions", "content_
 #: Default split instant of the two-slice write jobs.
 SLICE_AT = dt.datetime(2024, 1, 1)
 
+
 def _dataset(spark: SparkSession, job: str, name: str = "store") -> Dataset:
     return Dataset(spark, scratch_dir(spark, job), name)
 
@@ -304,14 +306,6 @@ def type_adapter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference statements for DuckDB over the same tables.
 
-def _ts(instant) -> str:
-    return f"TIMESTAMP '{instant.isoformat(sep=' ')}'"
-
-
-def _tstz(instant) -> str:
-    return f"TIMESTAMPTZ '{instant.isoformat(sep=' ')}+00'"
-
-
 #: DuckDB type names -> the SQL type names Spark reports.
 _SPARK_TYPE_NAMES = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
     WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
@@ -336,21 +330,21 @@ WHERE table_name IN ({names}) {dropped}
 """
 
 
-WRITE_REPLACE_SQL = f"SELECT * FROM accounts WHERE updated_at >= {_ts(SLICE_AT)}"
+WRITE_REPLACE_SQL = f"SELECT * FROM accounts WHERE updated_at >= {local_ts(SLICE_AT)}"
 
 WRITE_APPEND_SQL = f"""
-SELECT * FROM accounts WHERE updated_at < {_ts(SLICE_AT)}
+SELECT * FROM accounts WHERE updated_at < {local_ts(SLICE_AT)}
 UNION ALL
-SELECT * FROM accounts WHERE updated_at >= {_ts(SLICE_AT - dt.timedelta(days=30))}
+SELECT * FROM accounts WHERE updated_at >= {local_ts(SLICE_AT - dt.timedelta(days=30))}
 """
 
 WRITE_MERGE_SQL = f"""
 WITH t AS (SELECT content_id, * EXCLUDE (content_id, arrived_at) FROM content_changes
-           WHERE arrived_at < {_tstz(RUN_1)}
+           WHERE arrived_at < {utc_ts(RUN_1)}
            QUALIFY row_number() OVER (PARTITION BY content_id
                                       ORDER BY updated_at DESC, change_seq DESC) = 1),
 b AS (SELECT content_id, * EXCLUDE (content_id, arrived_at) FROM content_changes
-      WHERE arrived_at >= {_tstz(RUN_1)} AND arrived_at < {_tstz(RUN_2)}
+      WHERE arrived_at >= {utc_ts(RUN_1)} AND arrived_at < {utc_ts(RUN_2)}
       QUALIFY row_number() OVER (PARTITION BY content_id
                                  ORDER BY updated_at DESC, change_seq DESC) = 1)
 SELECT * FROM t WHERE content_id NOT IN (SELECT content_id FROM b)
@@ -360,9 +354,9 @@ UNION ALL SELECT * FROM b
 WRITE_CATALOG_TABLE_SQL = "SELECT * FROM accounts"
 
 STAMP_LOAD_ID_SQL = f"""
-SELECT *, 'load-1' AS _load_id FROM genome WHERE created < {_ts(SLICE_AT)}
+SELECT *, 'load-1' AS _load_id FROM genome WHERE created < {local_ts(SLICE_AT)}
 UNION ALL
-SELECT *, 'load-2' AS _load_id FROM genome WHERE created >= {_ts(SLICE_AT)}
+SELECT *, 'load-2' AS _load_id FROM genome WHERE created >= {local_ts(SLICE_AT)}
 """
 
 LOAD_ISOLATED_DATASET_SQL = """
@@ -379,7 +373,7 @@ LOAD_AUDIT_SQL = " UNION ALL ".join(
 
 def _contents(instant) -> str:
     return (f"SELECT content_id, * EXCLUDE (content_id, arrived_at) FROM content_changes "
-            f"WHERE arrived_at < {_tstz(instant)} "
+            f"WHERE arrived_at < {utc_ts(instant)} "
             f"QUALIFY row_number() OVER (PARTITION BY content_id "
             f"ORDER BY updated_at DESC, change_seq DESC) = 1")
 
@@ -387,7 +381,7 @@ def _contents(instant) -> str:
 def _attributes(instant) -> str:
     return (f"SELECT content_id, attr_name, * EXCLUDE (content_id, attr_name, arrived_at) "
             f"FROM content_attribute_changes "
-            f"WHERE arrived_at < {_tstz(instant)} QUALIFY row_number() OVER "
+            f"WHERE arrived_at < {utc_ts(instant)} QUALIFY row_number() OVER "
             f"(PARTITION BY content_id, attr_name ORDER BY updated_at DESC, attr_change_id DESC) = 1")
 
 
@@ -452,7 +446,7 @@ _TRAILING_START, _TRAILING_END = trailing_year_window(TRAILING_AS_OF)
 
 TRAILING_YEAR_LATEST_ROWS_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY updated DESC, rfam_acc) AS INTEGER) AS rank
-FROM family WHERE updated >= {_ts(_TRAILING_START)} AND updated < {_ts(_TRAILING_END)}
+FROM family WHERE updated >= {local_ts(_TRAILING_START)} AND updated < {local_ts(_TRAILING_END)}
 ORDER BY updated DESC, rfam_acc LIMIT 10
 """
 

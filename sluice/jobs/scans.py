@@ -11,6 +11,7 @@ from sluice.functions import columns, types
 from sluice.functions.days import trailing_year_window
 from sluice.jobs.incremental import RUN_1, RUN_2
 from sluice.jobs.loading import schema_rows_sql
+from sluice.jobs.literals import local_ts, utc_ts
 from sluice.operators import limits, loads, quality
 from sluice.operators.latest import snapshot_as_of
 from sluice.session import scratch_dir
@@ -191,14 +192,6 @@ def schema_evolution_merge(spark: SparkSession, source_dir: str, t1=RUN_1, t2=RU
 
 # Reference statements for DuckDB over the same tables.
 
-def _ts(instant) -> str:
-    return f"TIMESTAMP '{instant.isoformat(sep=' ')}'"
-
-
-def _tstz(instant) -> str:
-    return f"TIMESTAMPTZ '{instant.isoformat(sep=' ')}+00'"
-
-
 def _count_sql(tables) -> str:
     return " UNION ALL ".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
                               for t in tables)
@@ -213,13 +206,13 @@ ROW_COUNT_SQL = _count_sql(("accounts", "accounts_subscription", "content_change
 
 LATEST_IN_RANGE_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY updated_at DESC, account_id) AS INTEGER) AS rank
-FROM accounts WHERE updated_at >= {_ts(RANGE_START)} AND updated_at < {_ts(RANGE_END)}
+FROM accounts WHERE updated_at >= {local_ts(RANGE_START)} AND updated_at < {local_ts(RANGE_END)}
 ORDER BY updated_at DESC, account_id LIMIT 10
 """
 
 _YEAR_START, _YEAR_END = trailing_year_window(TRAILING_AS_OF)
-TRAILING_YEAR_SQL = (f"SELECT * FROM accounts WHERE updated_at >= {_ts(_YEAR_START)} "
-                     f"AND updated_at < {_ts(_YEAR_END)}")
+TRAILING_YEAR_SQL = (f"SELECT * FROM accounts WHERE updated_at >= {local_ts(_YEAR_START)} "
+                     f"AND updated_at < {local_ts(_YEAR_END)}")
 
 DOUBLES_AS_DOUBLE_SQL = "SELECT * FROM premium_features"
 
@@ -246,10 +239,10 @@ SELECT * FROM (
   FROM {t} GROUP BY {c} ORDER BY rows DESC, {c} ASC NULLS FIRST LIMIT 5)""" for t, (c,) in SKEW_KEYS)
 
 SCHEMA_EVOLUTION_MERGE_SQL = f"""
-WITH s1 AS (SELECT * EXCLUDE (arrived_at, tags) FROM content_changes WHERE arrived_at < {_tstz(RUN_1)}
+WITH s1 AS (SELECT * EXCLUDE (arrived_at, tags) FROM content_changes WHERE arrived_at < {utc_ts(RUN_1)}
             QUALIFY row_number() OVER (PARTITION BY content_id
                                        ORDER BY updated_at DESC, change_seq DESC) = 1),
-s2 AS (SELECT * EXCLUDE (arrived_at) FROM content_changes WHERE arrived_at < {_tstz(RUN_2)}
+s2 AS (SELECT * EXCLUDE (arrived_at) FROM content_changes WHERE arrived_at < {utc_ts(RUN_2)}
        QUALIFY row_number() OVER (PARTITION BY content_id
                                   ORDER BY updated_at DESC, change_seq DESC) = 1),
 b AS (SELECT * FROM s2 WHERE updated_at >= (SELECT MAX(updated_at) FROM s1))
