@@ -2,7 +2,7 @@
 
     report  --source DIR --destination URI [--prefix P] [--plan NAME]
     ingest  --source DIR --root URI --at INSTANT [--env local|dev|prod]
-            [--tables a,b] [--full-refresh a,b | --full-refresh-all]
+            [--tables a,b] [--full-refresh a,b | --full-refresh-all] [--run-id NAME]
 
 Sources are folders of ``<table>.parquet``; destinations and dataset roots
 may be any Hadoop file-system URI.  ``ingest`` prints the run's audit rows.
@@ -40,6 +40,8 @@ def parser() -> argparse.ArgumentParser:
                      help="run instant: change logs are read as of this time")
     ing.add_argument("--env", default="local", choices=sorted(ENVIRONMENTS))
     ing.add_argument("--tables", default=None, help="comma-separated; all registered when empty")
+    ing.add_argument("--run-id", default=None,
+                     help="name of the run; a retry with the same name skips finished tables")
     forced = ing.add_mutually_exclusive_group()
     forced.add_argument("--full-refresh", default=None, help="comma-separated tables to reload")
     forced.add_argument("--full-refresh-all", action="store_true")
@@ -55,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     refresh = True if args.full_refresh_all else _names(args.full_refresh)
     audit = policy_ingest(spark, source, args.root, args.at, env=args.env,
-                          tables=_names(args.tables), full_refresh=refresh)
+                          tables=_names(args.tables), full_refresh=refresh, run_id=args.run_id)
     for row in audit.collect():
         print(row.asDict())
     return 0

@@ -21,6 +21,7 @@ buckets their batch touches.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -159,6 +160,10 @@ def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None
     With ``buckets`` (and ``keys``) the rows are laid out in hash buckets so
     later merges rewrite only the buckets they touch.
     """
+    done = _already_published(target, run_id)
+    if done is not None:
+        return LoadResult(target.name, mode_label, 0, 0, done.rows or 0, done.mark,
+                          version=done.version, load_id=load_id)
     if buckets == "auto":
         # Keep an existing layout; otherwise the next merge sizes it from
         # what this load wrote.
@@ -297,7 +302,8 @@ def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id,
     hash buckets, so the buckets a merge touches are known from the folders,
     and a first load can adopt them as they are.
     """
-    staging = f"{scratch or target.path + '/_staging'}/{run_id or 'run'}-{uuid.uuid4().hex[:12]}"
+    run = re.sub(r"[^A-Za-z0-9_.-]", "_", run_id or "run")
+    staging = f"{scratch or target.path + '/_staging'}/{run}-{uuid.uuid4().hex[:12]}"
     observed, obs = _observe(rows, target.name, cursor, keys)
     observed.write.mode("errorifexists").parquet(f"{staging}/batch")
     metrics = dict(obs.get)

@@ -136,7 +136,7 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
            specs: Sequence[TableSpec], tables: Iterable[str] | None = None,
            full_refresh: Iterable[str] | bool = (), stamp_load_id: bool = False,
            raise_on_failure: bool = True, audit_table: str | None = "_loads",
-           parallel_tables: int = 4) -> DataFrame:
+           parallel_tables: int = 4, run_id: str | None = None) -> DataFrame:
     """Load the chosen tables (all specs when ``tables`` is empty) and audit the run.
 
     Tables in ``full_refresh`` (or all, when it is True) reload in replace mode
@@ -147,6 +147,9 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
     order the tables were asked for, are kept as a table in the dataset; a
     failed table is recorded as 'failed' and, with ``raise_on_failure``, fails
     the run after the others have loaded.
+
+    With ``run_id``, a retry of the same run skips every table that run
+    already published (so even plain appends are never applied twice).
     """
     registry = {s.name: s for s in specs}
     wanted = list(dict.fromkeys(tables)) if tables else list(registry)
@@ -162,7 +165,8 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
 
     def run(spec: TableSpec) -> loads.LoadResult:
         try:
-            return load_table(source, dataset, spec, load_id=load_id)
+            table_run = f"{run_id}.{spec.name}" if run_id else None
+            return load_table(source, dataset, spec, load_id=load_id, run_id=table_run)
         except Exception as exc:
             log.error("loading %s failed: %s", spec.name, exc)
             kept = dataset.table(spec.name).current()

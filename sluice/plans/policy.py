@@ -95,7 +95,11 @@ def policy_ingest(spark: SparkSession, source: TableSource, root: str, instant,
                   env: str = "local", tables: Iterable[str] | None = None,
                   full_refresh: Iterable[str] | bool = (), base: str = "churn",
                   run_id: str | None = None) -> DataFrame:
-    """Load the registered tables for one environment and return the run's audit."""
+    """Load the registered tables for one environment and return the run's audit.
+
+    A retry with the same ``run_id`` reuses that run's dataset (for ``local``)
+    and skips the tables the first attempt already published.
+    """
     dataset = environment_dataset(spark, root, base, env, run_id)
     return ingest(spark, source, dataset, content_registry(instant), tables=tables,
-                  full_refresh=full_refresh)
+                  full_refresh=full_refresh, run_id=run_id)

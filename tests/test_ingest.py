@@ -102,3 +102,17 @@ def test_spec_rejects_inconsistent_settings():
         TableSpec("t", mode="upsert")
     with pytest.raises(ValueError):
         TableSpec("t", mode="append", cursor="ts", exclude=("ts",))
+
+
+def test_a_retried_run_never_applies_a_table_twice(spark, workdir):
+    source = ParquetSource(spark, data_dir("sf0.001"))
+    dataset = Dataset(spark, workdir, "retry")
+    specs = [TableSpec("subscriptions", mode="append"),
+             TableSpec("genome", mode="append", keys=("upid",), cursor="created"),
+             TableSpec("family", mode="replace")]
+    for _ in range(2):
+        ingest(spark, source, dataset, specs, run_id="nightly/2025-01-01")
+    assert dataset.table("subscriptions").read().count() == 12
+    assert [v.mode for v in dataset.table("family").versions()] == ["replace"]
+    ingest(spark, source, dataset, specs, run_id="nightly/2025-01-02")
+    assert dataset.table("subscriptions").read().count() == 24
