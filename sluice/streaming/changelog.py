@@ -71,14 +71,11 @@ def _done(target: StoredTable, tag: str) -> bool:
     return current is not None and current.run_id == tag
 
 
-def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
-                 order_by: Sequence[str], checkpoint: str,
-                 buckets: int | str | None = None) -> StoredTable:
-    """Apply a change stream to ``target``: per key, the greatest ``order_by`` wins.
+def merge_handler(target: StoredTable, keys: Sequence[str], order_by: Sequence[str],
+                  buckets: int | str | None = None):
+    """The per-micro-batch function of ``merge_stream``: ``(batch, batch_id) -> None``.
 
-    With ``buckets`` the target is kept in hash buckets of ``keys`` ("auto":
-    sized from the stored data when the layout is first written) and each
-    micro-batch rewrites only the buckets it touches.
+    A batch id already published (a replay after a restart) is skipped.
     """
 
     def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
@@ -101,18 +98,24 @@ def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
                        mark_type=newest.schema[order_by[0]].dataType.simpleString(),
                        rows=rows, mode="merge", run_id=tag, extra=extra)
 
-    _run(stream, checkpoint, apply, name=None)
-    return target
+    return apply
 
 
-def append_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
-                  checkpoint: str, cursor: str | None = None) -> StoredTable:
-    """Append each key of a stream once.
+def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
+                 order_by: Sequence[str], checkpoint: str,
+                 buckets: int | str | None = None) -> StoredTable:
+    """Apply a change stream to ``target``: per key, the greatest ``order_by`` wins.
 
-    With ``cursor`` (for rows whose cursor never changes), only stored rows at
-    or after the batch's smallest cursor can repeat a batch key, so only those
-    are compared.
+    With ``buckets`` the target is kept in hash buckets of ``keys`` ("auto":
+    sized from the stored data when the layout is first written) and each
+    micro-batch rewrites only the buckets it touches.
     """
+    _run(stream, checkpoint, merge_handler(target, keys, order_by, buckets))
+    return target
+
+
+def append_handler(target: StoredTable, keys: Sequence[str], cursor: str | None = None):
+    """The per-micro-batch function of ``append_stream``: ``(batch, batch_id) -> None``."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         tag = _epoch_tag(epoch_id)
@@ -134,10 +137,21 @@ def append_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
         added = target.spark.read.schema(new_rows.schema).parquet(
             f"{target.path}/data/{folder}").count()
         data = list(previous.data) if previous else []
-        target.publish(data + [folder], new_rows.schema, rows=(previous.rows if previous else 0) + added,
-                       mode="append", run_id=tag)
+        target.publish(data + [folder], new_rows.schema,
+                       rows=(previous.rows if previous else 0) + added, mode="append", run_id=tag)
+
+    return apply
+
 
-    _run(stream, checkpoint, apply)
+def append_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
+                  checkpoint: str, cursor: str | None = None) -> StoredTable:
+    """Append each key of a stream once.
+
+    With ``cursor`` (for rows whose cursor never changes), only stored rows at
+    or after the batch's smallest cursor can repeat a batch key, so only those
+    are compared.
+    """
+    _run(stream, checkpoint, append_handler(target, keys, cursor))
     return target
 
 

@@ -91,3 +91,21 @@ def test_copy_stream_keeps_repeats_and_never_doubles(spark, workdir):
     back = spark.read.parquet(out)
     assert back.count() == flows.count()
     assert back.exceptAll(flows).count() == 0 and flows.exceptAll(back).count() == 0
+
+
+def test_a_replayed_micro_batch_is_not_applied_twice(spark, workdir):
+    # A restart replays the last batch id when the crash came after publishing.
+    changes = ParquetSource(spark, data_dir("sf0.001")).read("content_changes")
+    history = Dataset(spark, workdir, "store").table("history")
+    handler = changelog.append_handler(history, ["change_seq"], cursor="updated_at")
+    handler(changes, 0)
+    first = history.current()
+    handler(changes, 0)
+    assert history.current().version == first.version
+    handler(changes, 1)
+    assert history.read().count() == changes.select("change_seq").distinct().count()
+    contents = Dataset(spark, workdir, "store").table("contents")
+    merge = changelog.merge_handler(contents, ["content_id"], ["updated_at", "change_seq"])
+    merge(changes.drop("arrived_at"), 0)
+    merge(changes.drop("arrived_at"), 0)
+    assert [v.version for v in contents.versions()] == [1]
