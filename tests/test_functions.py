@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluice.functions import columns, types
 from sluice.jobs import scans
 from sluice.operators import quality
+from sluice.operators.reconcile import reconcile
 from sluice.sources.tables import ParquetSource, check_name
 from tests.conftest import data_dir, duck
 
@@ -132,3 +133,21 @@ def test_hot_keys_rank_counts_with_stable_ties(spark):
     assert got == [("7", 6, 1), (None, 3, 2), ("1", 3, 3)]
     share = quality.hot_keys(df, "t", ["k"], k=1).first()["share"]
     assert share == 6 / 16
+
+
+def test_reconcile_compares_null_nan_and_lists_exactly(spark):
+    schema = "id bigint, title string, score double, tags array<string>"
+    target = spark.createDataFrame([
+        (1, None, float("nan"), ["a", None]),   # equal: null, NaN and list with a null
+        (2, "x", 1.0, ["a"]),                     # stale: list differs
+        (3, "y", 2.0, None),                      # extra
+        (5, "z", 0.0, []),                        # stale: text differs
+    ], schema)
+    source = spark.createDataFrame([
+        (1, None, float("nan"), ["a", None]),
+        (2, "x", 1.0, ["a", "b"]),
+        (4, "w", 3.0, None),                      # missing
+        (5, "Z", 0.0, []),
+    ], schema)
+    got = {r["id"]: r["issue"] for r in reconcile(target, source, ["id"]).collect()}
+    assert got == {2: "stale", 3: "extra", 4: "missing", 5: "stale"}
