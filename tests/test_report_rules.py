@@ -140,3 +140,15 @@ def test_day_counts_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [2.0, 1.5]
     assert by_sql["dias_desde_creacion_hasta_upgrade"] == 3
+
+
+def test_monthly_rollup_counts_accounts_once_and_keeps_null_month(spark):
+    accounts = spark.createDataFrame([
+        (1, "a", T0, T0), (1, "A", T0, T0), (2, "b", T0, T0), (3, "c", None, T0)], ACCOUNTS)
+    history = spark.createDataFrame([
+        (10, 1, 1, dt.datetime(2024, 3, 12), None), (11, 2, 1, dt.datetime(2024, 4, 1), None),
+        (12, 3, 1, None, None)], HISTORY)
+    rows = report.first_upgrade_report(accounts, history, _plans(spark))
+    got = {r["month"]: (r["accounts"], r["avg_days"])
+           for r in report.upgrades_per_month(rows).collect()}
+    assert got == {dt.date(2024, 3, 1): (1, 3.0), dt.date(2024, 4, 1): (1, 23.0), None: (1, None)}
