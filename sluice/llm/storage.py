@@ -1,0 +1,18 @@
+"""Intermediate tables that outlive the executors which computed them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sluice.session import scratch_dir
+
+
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written once as Parquet in the shared folder, and read back.
+
+    Later steps start from the files, so a lost executor costs no earlier step,
+    and what Python has worked out is never worked out twice.
+    """
+    folder = scratch_dir(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
