@@ -9,8 +9,10 @@ all new words; and only words with a failing pair are merged rank by rank.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,18 +22,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-#: How byte-level tokenizers of this kind cut a text into words before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space before a visible character always starts a word, so texts can be cut there first.
-CHUNKS = re.compile(r"(?= \S)")
-#: Encoded chunks that a worker remembers before it starts afresh (about 200 MB).
+#: What a character is: white space, a letter, a number or anything else.
+SPACE, LETTER, NUMBER, OTHER = range(4)
+#: Words that a worker remembers before it starts afresh (about 150 MB).
 MOST_KNOWN = 1_000_000
 #: Characters handled at a time, to bound what a worker holds beside its input.
 GROUP_CHARS = 2_000_000
 NEVER = np.int64(1) << 40
 
 
+@functools.lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(everything), OTHER, np.uint8)
+    for kind, characters in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
+        for run in regex.finditer(characters, everything):
+            kinds[slice(*run.span())] = kind
+    return kinds
+
+
+def word_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where words start in joined texts, given the code points and where each text starts.
+
+    A word is a run of one kind of character, with one blank before it if there is
+    one.  White space before a word gives up its last character, and the endings
+    's, 't, 're, 've, 'm, 'll and 'd are words of their own.
+    """
+    kind = character_kinds()[points]
+    first = np.zeros(len(points) + 3, bool)  # of a text; there is room to look two characters ahead
+    first[texts], first[len(points)] = True, True
+    start = first.copy()
+    start[1:len(points)] |= kind[1:] != kind[:-1]
+    last = np.flatnonzero((kind == SPACE) & start[1:len(points) + 1] & ~first[1:len(points) + 1])
+    start[last] = True
+    start[last[points[last] == ord(" ")] + 1] = False
+
+    ahead = np.r_[points, np.zeros(3, points.dtype)]
+    at = np.flatnonzero(start[:len(points)] & (points == ord("'")))
+    at = at[~first[at + 1]]
+    one, two = ahead[at + 1], np.where(first[at + 2], 0, ahead[at + 2])
+    size = np.where(np.isin(one, [ord(c) for c in "stmd"]), 1, 0)
+    for a, b in ("re", "ve", "ll"):
+        size[(one == ord(a)) & (two == ord(b))] = 2
+    at, size = at[size > 0], size[size > 0]
+    start[at + 1] = False
+    start[at + 1 + size] = True
+    return np.flatnonzero(start[:len(points)])
+
+
+def spread(values: np.ndarray) -> np.ndarray:
+    """64-bit hashes of integers."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary file.
 
@@ -84,7 +130,12 @@ class BytePairEncoder:
         self.added = {t: np.uint32(i).tobytes() for t, i in added.items()}
         self.added_pattern = re.compile("(%s)" % "|".join(
             re.escape(t) for t in sorted(added, key=len, reverse=True))) if added else None
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Empties the store of known words: their hashes, and all their ids in one row."""
+        self.known: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def compatible(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge of a rank below ``limit`` crosses from ``left`` to ``right``.
@@ -189,23 +240,17 @@ class BytePairEncoder:
         order = np.argsort(owner, kind="stable")
         return ids[order], owner[order]
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Token ids of each word, as little-endian unsigned 32-bit integers."""
-        if not words:
-            return {}
-        raw = [w.encode() for w in words]
-        ids, owner = self.propose(raw)
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words in one row, and how many each word has."""
+        ids, owner = self.propose(words)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         failed = np.zeros(len(words), bool)
         failed[owner[inside[~self.compatible(ids[inside], ids[inside + 1])]]] = True
-        merged, merged_owner = self.merge([w for w, f in zip(raw, failed.tolist()) if f])
+        merged, merged_owner = self.merge([words[i] for i in np.flatnonzero(failed).tolist()])
         keep = ~failed[owner]
         ids = np.concatenate([ids[keep], merged])
         owner = np.concatenate([owner[keep], np.flatnonzero(failed)[merged_owner]])
-        order = np.argsort(owner, kind="stable")
-        flat = ids[order].astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
-        return {w: flat[a:b] for w, a, b in zip(words, [0, *ends], ends)}
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
@@ -216,16 +261,40 @@ class BytePairEncoder:
         return self.encode_plain(texts)
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
-        """As ``encode``, for texts without added tokens; each chunk is encoded once."""
-        chunked = [CHUNKS.split(t) for t in texts]
+        """As ``encode``, for texts without added tokens.
+
+        Each different word is encoded once.  Words are told apart by a 64-bit hash.
+        """
+        text = "".join(texts)
+        if not text:
+            return [b""] * len(texts)
         if len(self.known) > MOST_KNOWN:
-            self.known = {}
-        cut = {c: WORDS.findall(c) for c in set().union(*chunked).difference(self.known)}
-        words = {w for c in cut.values() for w in c}
-        ids = self.encode_words(list(words))
-        self.known.update((c, b"".join([ids[w] for w in words])) for c, words in cut.items())
-        known = self.known.__getitem__
-        return [b"".join(map(known, c)) for c in chunked]
+            self.forget()
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, texts)])
+        starts = word_starts(points, bounds)
+        sizes = np.diff(starts, append=len(points))
+        place = np.arange(len(points)) - np.repeat(starts, sizes)
+        hashes = np.add.reduceat(spread(points + (place.astype(np.uint64) + np.uint64(1) << np.uint64(21))), starts)
+        which, different = pd.factorize(hashes)
+        number = np.fromiter(map(self.known.get, different.tolist(), itertools.repeat(-1)), np.int64, len(different))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            seen = np.zeros(len(different), np.int64)
+            seen[which] = np.arange(len(which))  # some place of each word
+            at = seen[new]
+            ids, counts = self.encode_words([text[a:b].encode() for a, b in zip(
+                starts[at].tolist(), (starts[at] + sizes[at]).tolist())])
+            number[new] = np.arange(len(new)) + len(self.known)
+            self.known.update(zip(different[new].tolist(), number[new].tolist()))
+            self.ids = np.concatenate([self.ids, ids.astype("<u4")])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        word = number[which]
+        counts = self.ends[word + 1] - self.ends[word]
+        ends = np.cumsum(counts)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[word] - ends + counts, counts)].tobytes()
+        cuts = (4 * np.r_[0, ends][np.searchsorted(starts, bounds)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: bytes) -> str:
         """The text that the tokens' bytes spell; broken UTF-8 becomes U+FFFD."""
