@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -27,7 +27,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Words that a worker remembers before it starts afresh (about 150 MB).
 MOST_KNOWN = 1_000_000
 #: Characters handled at a time, to bound what a worker holds beside its input.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 NEVER = np.int64(1) << 40
 
 
@@ -355,16 +355,21 @@ class Tokenizer:
 
         return F.pandas_udf(decoded, StringType())(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``token_ids`` and ``decoded``, the text that these ids give back.
 
-def token_count(ids: Column) -> Column:
-    """How many tokens a column of encoded ids holds."""
-    return F.shiftright(F.octet_length(ids), 2).cast("long")
+        Both come from one pass, as Spark would otherwise encode again to decode.
+        """
+        definition = self.definition
 
+        def both(texts: pd.Series) -> pd.DataFrame:
+            model = encoder(definition.value)
+            ids = [x for g in groups(texts) for x in model.encode(g)]
+            return pd.DataFrame({"token_ids": ids, "decoded": [model.decode(x) for x in ids]}, dtype=object)
 
-def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``decoded``, the text that these ids give back.
+        return F.pandas_udf(both, "token_ids binary, decoded string")(text)
 
-    Columns of these two names are replaced.  A null text counts as empty.
-    """
-    return (docs.withColumn("token_ids", tokenizer.encode(F.col(text)))
-            .withColumn("decoded", tokenizer.decode(F.col("token_ids"))))
+
+def token_count(ids: Column) -> Column:
+    """How many tokens a column of encoded ids holds."""
+    return F.shiftright(F.octet_length(ids), 2).cast("long")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.bpe import Tokenizer, round_trip, token_count
+from sluice.llm.bpe import Tokenizer, token_count
 from sluice.llm.chat import perspectives
 from sluice.llm.chunks import remove_repeats
 from sluice.llm.language import language_of, learn_languages
@@ -68,7 +68,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    docs = round_trip(table(spark, folder, "documents").select("doc_id", "text"), tokenizer(spark))
+    both = tokenizer(spark).round_trip(F.col("text"))
+    docs = table(spark, folder, "documents").select("doc_id", both.alias("both")).select("doc_id", "both.*")
     return docs.select("doc_id", token_count(F.col("token_ids")).alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
