@@ -24,8 +24,8 @@ from pyspark.sql.types import BinaryType, StringType
 
 #: What a character is: white space, a letter, a number or anything else.
 SPACE, LETTER, NUMBER, OTHER = range(4)
-#: Words that a worker remembers before it starts afresh (about 150 MB).
-MOST_KNOWN = 1_000_000
+#: Words that a worker remembers before it starts afresh (about 80 MB).
+MOST_KNOWN = 500_000
 #: Characters handled at a time, to bound what a worker holds beside its input.
 GROUP_CHARS = 1_000_000
 NEVER = np.int64(1) << 40
