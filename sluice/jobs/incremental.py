@@ -18,6 +18,7 @@ from sluice.jobs.literals import local_ts, utc_ts
 from sluice.operators import loads, quality
 from sluice.operators.latest import arrived_before, snapshot_as_of
 from sluice.operators.reconcile import reconcile
+from sluice.plans.policy import CONTENT_BUCKETS
 from sluice.session import scratch_dir
 from sluice.sinks.store import Dataset, StoredTable
 from sluice.sources.tables import ParquetSource
@@ -31,10 +32,6 @@ RUN_SERIES = (dt.datetime(2023, 1, 1), dt.datetime(2023, 7, 1), dt.datetime(2024
 #: Default backfill window below the mark: late changes arrive up to about 45 days late.
 LATE_WINDOW = dt.timedelta(days=60)
 
-#: Hash buckets of the stored content tables: a merge rewrites only the
-#: buckets its batch touches; "auto" sizes the count from the data.
-CONTENT_BUCKETS = "auto"
-
 CONTENTS = {"keys": ["content_id"], "cursor": "updated_at", "tiebreak": "change_seq"}
 ATTRIBUTES = {"keys": ["content_id", "attr_name"], "cursor": "updated_at",
               "tiebreak": "attr_change_id"}

@@ -17,7 +17,8 @@ from sluice.operators.latest import snapshot_as_of
 from sluice.operators.limits import latest_in_range
 from sluice.plans import report
 from sluice.plans.ingest import TableSpec, ingest
-from sluice.plans.policy import change_log_reader, environment_dataset, policy_ingest as run_policy
+from sluice.plans.policy import (CONTENT_BUCKETS, change_log_reader, environment_dataset,
+                                 policy_ingest as run_policy)
 from sluice.session import scratch_dir
 from sluice.sinks.csv_files import read_load_files, write_load_files
 from sluice.sinks.store import Dataset
@@ -131,7 +132,7 @@ def _mixed_specs(instant) -> list[TableSpec]:
         TableSpec("subscriptions", mode="replace"),
         TableSpec("accounts", mode="merge", keys=("account_id",), cursor="updated_at"),
         TableSpec("contents", mode="merge", keys=("content_id",), cursor="updated_at",
-                  tiebreak="change_seq", buckets="auto",
+                  tiebreak="change_seq", buckets=CONTENT_BUCKETS,
                   reader=change_log_reader("content_changes", instant, ["content_id"],
                                            "updated_at", "change_seq")),
         TableSpec("premium_features", mode="merge", keys=("feature_id",), cursor="updated_at"),

@@ -54,7 +54,7 @@ def join_plan_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def group_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     accounts, history = _tables(spark, source_dir, "accounts", "accounts_subscription")
-    return report.group_by_account(report.join_account_history(accounts, history))
+    return report.group_by_account(accounts, history)
 
 
 def conditional_min(spark: SparkSession, source_dir: str,

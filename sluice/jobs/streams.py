@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.plans.policy import CONTENT_BUCKETS
 from sluice.session import scratch_dir
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
@@ -24,7 +25,7 @@ def contents_merge_stream(spark: SparkSession, source_dir: str,
                                          max_files_per_trigger).drop("arrived_at")
     target = changelog.merge_stream(stream, store.table("contents"), ["content_id"],
                                     ["updated_at", "change_seq"], f"{work}/checkpoint",
-                                    buckets="auto")
+                                    buckets=CONTENT_BUCKETS)
     rows = target.read()
     return rows.select("content_id", *[c for c in rows.columns if c != "content_id"])
 
@@ -39,7 +40,7 @@ def attributes_merge_stream(spark: SparkSession, source_dir: str,
     keys = ["content_id", "attr_name"]
     target = changelog.merge_stream(stream, store.table("content_attributes"), keys,
                                     ["updated_at", "attr_change_id"], f"{work}/checkpoint",
-                                    buckets="auto")
+                                    buckets=CONTENT_BUCKETS)
     rows = target.read()
     return rows.select(*keys, *[c for c in rows.columns if c not in keys])
 

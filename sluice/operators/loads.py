@@ -8,7 +8,6 @@ leaves the previous version and mark readable and untouched.
 * ``replace_load``  -- the target becomes exactly the given rows.
 * ``append_load``   -- rows are added; with keys, only keys not yet stored.
 * ``merge_load``    -- rows are upserted by key, the batch's newest per key.
-* ``compact`` / ``rollback`` -- maintenance of a stored table's versions.
 
 Keyed loads stage their batch as written tables in the target's folder (the
 raw rows, then the newest row per key), so the mark, the checks and the merge
@@ -20,21 +19,20 @@ buckets their batch touches.
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.days import in_window, typed_lit
 from sluice.operators.latest import latest_per_key
 from sluice.operators.merge import append_new_keys, check_evolution, upsert
-from sluice.sinks.store import (BUCKET_COLUMN, BucketLayout, StoredTable, bucket_of,
-                                 folder_bytes)
+from sluice.sinks.store import BUCKET_COLUMN, BucketLayout, StoredTable, bucket_of, by_bucket
 from sluice.sources.tables import hadoop_fs, list_children
 
 
@@ -74,36 +72,37 @@ def _observe(df: DataFrame, name: str, cursor: str | None = None,
     obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
     metrics = [F.lit(True).alias("observed")]
     if cursor:
-        metrics += [F.max(cursor).alias("mark"),
+        value = cursor_value(df, cursor)
+        metrics += [F.max(value).alias("mark"), F.min(value).alias("least"),
                     F.sum(F.col(cursor).isNull().cast("long")).alias("null_cursor")]
     if keys:
         metrics.append(F.sum(_key_nulls(keys).cast("long")).alias("null_key"))
     return df.observe(obs, *metrics), obs
 
 
-def _written_rows(target: StoredTable, folder: str, schema: T.StructType) -> int:
-    """Rows in a data folder just written, counted from the Parquet footers."""
-    return target.spark.read.schema(schema).parquet(f"{target.path}/data/{folder}").count()
+def cursor_value(df: DataFrame, cursor: str) -> Column:
+    """The cursor as it is brought to the driver: a zoned instant in microseconds since 1970 in UTC,
+    so that the machine's own zone can't shift it."""
+    zoned = isinstance(df.schema[cursor].dataType, T.TimestampType)
+    return F.unix_micros(cursor) if zoned else F.col(cursor)
 
 
-#: Target size of one bucket when the count is chosen from the data ("auto").
-BUCKET_BYTES = 256 * 1024 * 1024
+def cursor_instant(df: DataFrame, cursor: str, value):
+    """The mark that a collected ``cursor_value`` stands for."""
+    if value is None or not isinstance(df.schema[cursor].dataType, T.TimestampType):
+        return value
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=value)
 
 
-def bucket_count(target: StoredTable, previous, buckets, incoming_bytes: int = 0) -> int | None:
-    """The bucket count a merge writes with.
+def _observed(obs: Observation, df: DataFrame, cursor: str | None) -> dict:
+    """What was observed, with the cursor's greatest and least value as marks."""
+    metrics = dict(obs.get)
+    return metrics | {name: cursor_instant(df, cursor, metrics.get(name)) for name in ("mark", "least") if cursor}
 
-    An int is used as given.  "auto" keeps an existing layout's count, or, for
-    a table not yet bucketed (whose merge rewrites it whole anyway), sizes the
-    count from the stored and incoming bytes at about BUCKET_BYTES per bucket.
-    """
-    if buckets != "auto":
-        return buckets
-    layout = target.layout(previous)
-    if layout is not None:
-        return layout.count
-    total = target.data_bytes(previous) + incoming_bytes
-    return max(1, math.ceil(total / BUCKET_BYTES))
+
+def _written_rows(target: StoredTable, folder: str, schema: T.StructType) -> int:
+    """Rows in a data folder just written, counted from the Parquet footers."""
+    return target.spark.read.schema(schema).parquet(f"{target.path}/data/{folder}").count()
 
 
 def _touched_buckets(batch: DataFrame, keys: Sequence[str], count: int) -> list[int]:
@@ -132,8 +131,7 @@ def _check(metrics: dict, table: str) -> None:
 def _already_published(target: StoredTable, run_id: str | None):
     if run_id is None:
         return None
-    commit = target.current()
-    return commit if commit is not None and commit.run_id == run_id else None
+    return next((c for c in reversed(target.versions()) if c.run_id == run_id), None)
 
 
 def _mark_type(df: DataFrame, cursor: str | None) -> str | None:
@@ -154,7 +152,7 @@ def cursor_batch(source: DataFrame, cursor: str, mark) -> DataFrame:
 def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None,
                  load_id: str | None = None, run_id: str | None = None,
                  mode_label: str = "replace", keys: Sequence[str] = (),
-                 buckets: int | str | None = None) -> LoadResult:
+                 buckets: int | None = None) -> LoadResult:
     """Make the target equal to ``rows``; with a cursor, reset the mark to its max.
 
     With ``buckets`` (and ``keys``) the rows are laid out in hash buckets so
@@ -164,17 +162,12 @@ def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None
     if done is not None:
         return LoadResult(target.name, mode_label, 0, 0, done.rows or 0, done.mark,
                           version=done.version, load_id=load_id)
-    if buckets == "auto":
-        # Keep an existing layout; otherwise the next merge sizes it from
-        # what this load wrote.
-        layout = target.layout(target.current())
-        buckets = layout.count if layout is not None and tuple(layout.keys) == tuple(keys) else None
     if buckets and not keys:
         raise ValueError(f"{target.name}: bucketing needs key columns")
     rows = _with_load_id(rows, load_id)
     observed, obs = _observe(rows, target.name, cursor)
     folder, entries = _write_rows(target, observed, None, keys, buckets)
-    metrics = obs.get
+    metrics = _observed(obs, rows, cursor)
     _check(metrics, target.name)
     count = _written_rows(target, folder, rows.schema)
     layout = BucketLayout(buckets, tuple(keys), {b: (e,) for b, e in entries.items()}) \
@@ -196,8 +189,8 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     Without keys nothing is matched: every row is added, repeats included.
     With keys, a row is added only if its key is not stored yet, and repeats
     within the batch are added once.  For insert-only tables (a key's cursor
-    never changes) only stored rows at or after the mark can collide with a
-    batch read from the mark, so only those are compared.  A retry with the
+    never changes) only stored rows at or after the mark, or the batch's least
+    cursor if that is lower, can collide with it, so only those are compared.  A retry with the
     same ``run_id`` after a successful publish adds nothing.
     """
     done = _already_published(target, run_id)
@@ -210,7 +203,7 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     if not keys:
         observed, obs = _observe(_with_load_id(rows, load_id), target.name, cursor)
         folder, entries = _write_rows(target, observed, layout)
-        metrics = dict(obs.get)
+        metrics = _observed(obs, rows, cursor)
         _check(metrics, target.name)
         metrics["rows"] = _written_rows(target, folder, observed.schema)
         return _publish_append(target, previous, folder, entries, metrics, metrics["rows"],
@@ -218,7 +211,7 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
                                mark_type, move_mark, run_id, load_id)
 
     staged = _stage(target, rows, keys, cursor, cursor, run_id, scratch,
-                    buckets=layout.count if layout is not None else None, previous=previous)
+                    buckets=layout.count if layout is not None else None)
     metrics, staging = staged.metrics, staged.path
     if metrics["rows"] == 0:
         _discard(target, staging)
@@ -237,7 +230,7 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
         else:
             stored = target.read(previous)
         if insert_only and cursor and previous.mark is not None and cursor in stored.columns:
-            stored = stored.filter(F.col(cursor) >= typed_lit(previous.mark,
+            stored = stored.filter(F.col(cursor) >= typed_lit(min(metrics["least"], previous.mark),
                                                               stored.schema[cursor].dataType))
         new_rows = append_new_keys(stored, staged.rows, keys)
     else:
@@ -292,7 +285,7 @@ class _Staged:
 
 
 def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch,
-           buckets=None, previous=None) -> _Staged:
+           buckets=None) -> _Staged:
     """Write the batch once, then its newest row per key, both as written tables.
 
     Metrics observed while writing are only those a re-run task cannot skew
@@ -306,19 +299,15 @@ def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id,
     staging = f"{scratch or target.path + '/_staging'}/{run}-{uuid.uuid4().hex[:12]}"
     observed, obs = _observe(rows, target.name, cursor, keys)
     observed.write.mode("errorifexists").parquet(f"{staging}/batch")
-    metrics = dict(obs.get)
+    metrics = _observed(obs, rows, cursor)
     _check(metrics, target.name)
     raw = target.spark.read.schema(rows.schema).parquet(f"{staging}/batch")
     metrics["rows"] = raw.count()
     order = [c for c in (cursor, tiebreak) if c] or list(keys)
     latest = latest_per_key(raw, keys, order)
-    count = None
-    if buckets:
-        count = bucket_count(target, previous, buckets,
-                             folder_bytes(target.spark, f"{staging}/batch"))
     touched = None
-    if count:
-        latest.withColumn(BUCKET_COLUMN, bucket_of(keys, count)) \
+    if buckets:
+        by_bucket(latest, keys, buckets) \
               .write.partitionBy(BUCKET_COLUMN).parquet(f"{staging}/latest")
         prefix = f"{BUCKET_COLUMN}="
         touched = {int(name[len(prefix):]) for name, is_dir
@@ -327,9 +316,9 @@ def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id,
     else:
         latest.write.parquet(f"{staging}/latest")
     staged = target.spark.read.schema(rows.schema).parquet(f"{staging}/latest")
-    if count:
+    if buckets:
         staged = staged.drop(BUCKET_COLUMN)
-    return _Staged(staged, metrics, staging, count, touched)
+    return _Staged(staged, metrics, staging, buckets, touched)
 
 
 def _adopt(target: StoredTable, staged: _Staged, keys) -> tuple[list[str], dict | None]:
@@ -365,7 +354,7 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
                tiebreak: str | None = None, load_id: str | None = None,
                run_id: str | None = None, move_mark: bool = True,
                on_staged: Callable[[DataFrame], None] | None = None,
-               scratch: str | None = None, buckets: int | str | None = None) -> LoadResult:
+               scratch: str | None = None, buckets: int | None = None) -> LoadResult:
     """Upsert ``rows`` into the target by key; the batch's newest row per key wins.
 
     A batch row replaces the stored row whole (nulls included) or is inserted;
@@ -373,8 +362,8 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
     (``move_mark=False`` keeps the stored one, as backfills need).  An empty
     batch changes nothing; a null key or cursor fails before anything changes.
 
-    With ``buckets`` the target is kept in that many hash buckets of the key
-    ("auto" sizes the count from the data): only the buckets the batch
+    With ``buckets`` the target is kept in that many hash buckets of the key:
+    only the buckets the batch
     touches are read and rewritten, the others are carried over to the new
     version as they are.  Without it (or when the layout changes) the whole
     target is rewritten.
@@ -387,7 +376,7 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
                           version=done.version, load_id=load_id)
     previous = target.current()
     staged = _stage(target, rows, keys, cursor, tiebreak, run_id, scratch,
-                    buckets=buckets, previous=previous)
+                    buckets=buckets)
     metrics, staging = staged.metrics, staged.path
     if on_staged is not None:
         on_staged(staged.rows)
@@ -451,47 +440,6 @@ def rewrite_merged(target: StoredTable, previous, batch: DataFrame, keys: Sequen
     return layout.data(), {"buckets": layout.to_json()}, merged, in_target
 
 
-def compact(target: StoredTable, files_per_folder: int | None = None) -> LoadResult:
-    """Rewrite the current version's data folders as one folder, rows and mark unchanged.
-
-    Appends add one folder per load; compaction keeps reads of long-lived
-    tables to few files.  ``files_per_folder`` sets the number of output
-    files (default: as many as Spark's read splits give).
-    """
-    previous = target.current()
-    if previous is None:
-        raise KeyError(f"table {target.name} has never been loaded")
-    rows = target.read(previous)
-    if files_per_folder:
-        rows = rows.repartition(files_per_folder)
-    layout = target.layout(previous)
-    folder, entries = _write_rows(target, rows, layout)
-    count = _written_rows(target, folder, rows.schema)
-    extra, data = None, [folder]
-    if entries is not None:
-        layout = BucketLayout(layout.count, layout.keys, {b: (e,) for b, e in entries.items()})
-        data, extra = layout.data(), {"buckets": layout.to_json()}
-    commit = target.publish(data, previous.schema, mark=previous.mark,
-                            mark_type=previous.mark_type, rows=count, mode="compact",
-                            run_id=None, extra=extra)
-    return LoadResult(target.name, "compact", count, count, count, commit.mark,
-                      version=commit.version)
-
-
-def rollback(target: StoredTable, version: int) -> LoadResult:
-    """Make an earlier version current again, with its rows and its mark.
-
-    The old version's data folders are published once more as a new version;
-    nothing is copied or deleted, and later versions stay readable.
-    """
-    old = target.commit_at(version)
-    extra = {k: v for k, v in old.extra.items() if k == "buckets"}
-    commit = target.publish(list(old.data), old.schema, mark=old.mark, mark_type=old.mark_type,
-                            rows=old.rows, mode="rollback", extra=extra or None)
-    rows = old.rows or 0
-    return LoadResult(target.name, "rollback", 0, 0, rows, commit.mark, version=commit.version)
-
-
 def range_batch(source: DataFrame, cursor: str, start, end) -> DataFrame:
     """Rows with ``start <= cursor < end``: a bounded backfill window."""
     return source.filter(in_window(source, cursor, start, end))

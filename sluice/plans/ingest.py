@@ -43,8 +43,7 @@ class TableSpec:
     nor moves the stored mark); ``chunks`` and ``chunk_size`` limit the load
     to that many chunks of rows, also without moving the mark.  ``buckets``
     keeps a keyed table in that many hash buckets of its key, so merges
-    rewrite only the buckets their batch touches ("auto" sizes the count
-    from the data when the first merge writes the layout).
+    rewrite only the buckets their batch touches.
     """
 
     name: str
@@ -63,7 +62,7 @@ class TableSpec:
     adapters: tuple[TableAdapter, ...] = ()
     type_rule: TypeRule | None = None
     insert_only: bool = True
-    buckets: int | str | None = None
+    buckets: int | None = None
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -72,9 +71,8 @@ class TableSpec:
             raise ValueError(f"{self.name}: a merge needs key columns")
         if self.mode == "merge" and not self.cursor:
             raise ValueError(f"{self.name}: a merge needs a cursor column")
-        if self.buckets is not None and (not self.keys or not (
-                self.buckets == "auto" or (isinstance(self.buckets, int) and self.buckets >= 1))):
-            raise ValueError(f"{self.name}: buckets need key columns and a positive count or 'auto'")
+        if self.buckets is not None and (not self.keys or self.buckets < 1):
+            raise ValueError(f"{self.name}: buckets need key columns and a positive count")
         if self.cursor and self.cursor in self.exclude and self.mode != "replace":
             raise ValueError(f"{self.name}: the cursor column cannot be excluded")
 
@@ -173,7 +171,7 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
             return loads.LoadResult(
                 spec.name, spec.mode, 0, 0, (kept.rows or 0) if kept else 0,
                 kept.mark if kept else None, status="failed", load_id=load_id,
-                error=str(exc)[:2000])
+                error=str(exc))
 
     # Tables are independent: their Spark jobs run side by side, each table's
     # own steps stay in order.

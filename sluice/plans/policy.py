@@ -69,11 +69,13 @@ def change_log_reader(log_table: str, instant, keys, cursor, tiebreak) -> Callab
     return read
 
 
-#: Hash buckets of the merged content tables (merges rewrite touched buckets only).
-CONTENT_BUCKETS = "auto"
+#: Hash buckets of the merged content tables: a merge rewrites those that its batch
+#: touches.  Fixed, so that a table that starts small keeps its layout as it grows;
+#: a table of terabytes wants about one bucket for each 256 MB it will hold.
+CONTENT_BUCKETS = 16
 
 
-def content_registry(instant, buckets: int | str | None = CONTENT_BUCKETS) -> list[TableSpec]:
+def content_registry(instant, buckets: int | None = CONTENT_BUCKETS) -> list[TableSpec]:
     """The five registered tables; contents come from their change logs as of ``instant``."""
     return [
         TableSpec("accounts", mode="replace"),

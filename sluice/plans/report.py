@@ -75,10 +75,17 @@ def join_plan_lookup(history: DataFrame, plans: DataFrame) -> DataFrame:
                 "subscription_name")
 
 
-def group_by_account(joined: DataFrame) -> DataFrame:
-    """Joined rows per (account_id, account_name, created_at), with their count."""
-    return joined.groupBy("account_id", "account_name", "created_at") \
-                 .agg(F.count(F.lit(1)).alias("history_rows"))
+def group_by_account(accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per (account_id, account_name, created_at), how many rows its join with the history has.
+
+    Both sides are counted before they are joined, so an account with much of
+    the history is one row there.
+    """
+    periods = history.groupBy("account_id").agg(F.count(F.lit(1)).alias("periods"))
+    return (accounts.groupBy("account_id", "account_name", "created_at").agg(F.count(F.lit(1)).alias("copies"))
+            .join(periods, "account_id")
+            .select("account_id", "account_name", "created_at",
+                    (F.col("copies") * F.col("periods")).alias("history_rows")))
 
 
 def plan_start(plan: str = DEFAULT_PLAN):
@@ -169,19 +176,17 @@ def upgrades_per_month(report_rows: DataFrame) -> DataFrame:
 #: The report as one Spark SQL statement over tables registered under their
 #: own names (accounts, accounts_subscription, subscriptions).
 REPORT_SPARK_SQL = f"""
-SELECT a.account_id AS id_cuenta,
-       a.account_name AS nombre_cuenta,
-       a.created_at AS fecha_creacion_cuenta,
-       MIN(CASE WHEN s.subscription_name = :plan THEN h.start_date END)
-           AS fecha_primer_upgrade_a_empresarial,
-       'Sí' AS hizo_upgrade,
-       CAST(ROUND(({_micros("MIN(h.start_date)")} - {_micros("a.created_at")}) / 86400000000.0)
-            AS BIGINT) + 1 AS dias_desde_creacion_hasta_upgrade
-FROM accounts a
-JOIN accounts_subscription h ON a.account_id = h.account_id
-JOIN subscriptions s ON h.subscription_id = s.subscription_id
-WHERE s.subscription_name = :plan
-GROUP BY a.account_id, a.account_name, a.created_at
+WITH firsts AS (
+    SELECT account_id, min(start_date) AS first_start
+    FROM accounts_subscription
+    WHERE subscription_id IN (SELECT subscription_id FROM subscriptions WHERE subscription_name = :plan)
+    GROUP BY account_id
+)
+SELECT DISTINCT account_id AS id_cuenta, account_name AS nombre_cuenta, created_at AS fecha_creacion_cuenta,
+       first_start AS fecha_primer_upgrade_a_empresarial, 'Sí' AS hizo_upgrade,
+       CAST(round(({_micros("first_start")} - {_micros("created_at")}) / 86400000000.0) AS BIGINT) + 1
+           AS dias_desde_creacion_hasta_upgrade
+FROM accounts JOIN firsts USING (account_id)
 """
 
 

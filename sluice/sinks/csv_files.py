@@ -47,10 +47,9 @@ def report_file_name(prefix: str, run_start: dt.datetime) -> str:
 
 
 def _instant_text(column: Column) -> Column:
-    whole = F.date_format(column, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    has_fraction = F.date_format(column, "SSSSSS") != F.lit("000000")
-    return F.when(has_fraction, fraction).otherwise(whole)
+    """The wall-clock time as written, with six digits of a fraction or none."""
+    text = column.cast("string")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def _as_text(df: DataFrame, headings: Mapping[str, str]) -> DataFrame:
@@ -138,13 +137,24 @@ _LOAD_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def write_load_files(df: DataFrame, folder: str) -> str:
-    """Write CSV load files in parallel (one per task) into a new folder."""
-    df.write.mode("errorifexists").options(**_LOAD_OPTIONS).csv(folder)
+    """Write CSV load files in parallel (one per task) into a new folder.
+
+    Text that starts with a backslash gets one more, so that none reads as the null marker.
+    """
+    marked = _each_text(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
+    marked.write.mode("errorifexists").options(**_LOAD_OPTIONS).csv(folder)
     return folder
 
 
 def read_load_files(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read CSV load files with the schema declared by their source."""
-    return (spark.read.schema(schema).options(**_reading(_LOAD_OPTIONS)).option("multiLine", "true")
+    rows = (spark.read.schema(schema).options(**_reading(_LOAD_OPTIONS)).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(folder))
+    return _each_text(rows, lambda text: F.when(text.startswith("\\"), F.substring(text, F.lit(2), F.length(text))).otherwise(text))

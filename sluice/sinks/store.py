@@ -40,12 +40,6 @@ def bucket_of(keys, count: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under a folder (0 when it does not exist)."""
-    fs, jpath = hadoop_fs(spark, path)
-    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
-
-
 @dataclass(frozen=True)
 class BucketLayout:
     """Which data folders hold each bucket of a bucketed table.
@@ -109,6 +103,15 @@ def _mark_from_text(text: str | None, type_name: str | None):
     return text
 
 
+def by_bucket(df: DataFrame, keys, count: int) -> DataFrame:
+    """Rows with their bucket number, brought together by it before they are written.
+
+    Each bucket then has one file, or several where it is large, however many
+    tasks the rows come from.
+    """
+    return df.withColumn(BUCKET_COLUMN, bucket_of(keys, count)).hint("rebalance", BUCKET_COLUMN)
+
+
 class StoredTable:
     """A table inside a dataset: versions, current rows and cursor mark."""
 
@@ -169,13 +172,6 @@ class StoredTable:
             return None
         return BucketLayout.from_json(commit.extra["buckets"])
 
-    def data_bytes(self, commit: Commit | None = None) -> int:
-        """Bytes on storage of a version's data folders."""
-        commit = commit or self.current()
-        if commit is None:
-            return 0
-        return sum(folder_bytes(self.spark, f"{self.path}/data/{e}") for e in commit.data)
-
     def read_entries(self, entries, schema: T.StructType) -> DataFrame:
         """Rows of the given data folders, read with ``schema``."""
         paths = [f"{self.path}/data/{e}" for e in entries]
@@ -225,7 +221,7 @@ class StoredTable:
         """Write rows partitioned into hash buckets; the folder and each bucket's entry."""
         folder = self.new_data_folder()
         path = f"{self.path}/data/{folder}"
-        df.withColumn(BUCKET_COLUMN, bucket_of(keys, count)) \
+        by_bucket(df, keys, count) \
           .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
         prefix = f"{BUCKET_COLUMN}="
         return folder, {int(name[len(prefix):]): f"{folder}/{name}"
@@ -273,6 +269,20 @@ class Dataset:
         return [n for n, is_dir in list_children(self.spark, self.path)
                 if is_dir and self.table(n).exists()]
 
+    def _branches(self, stored: StoredTable, commit: Commit) -> list[str]:
+        """One SELECT for each set of columns that the version's folders hold, columns by name."""
+        alike: dict[tuple[str, ...], list[str]] = {}
+        columns: dict[str, tuple[str, ...]] = {}
+        for entry in commit.data:
+            load = entry.split("/")[0]
+            if load not in columns:
+                columns[load] = tuple(sorted(self.spark.read.parquet(f"{stored.path}/data/{load}").columns))
+            alike.setdefault(columns[load], []).append(entry)
+        return ["SELECT {} FROM parquet.`{}/data/{{{}}}`".format(
+            ", ".join(f"CAST({f'`{f.name}`' if f.name in held else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                      for f in commit.schema.fields), stored.path, ",".join(entries))
+                for held, entries in alike.items()]
+
     def register(self, table: str, catalog_database: str | None = None) -> str:
         """Expose the table's current version in the Spark catalog as ``db.table``.
 
@@ -286,8 +296,7 @@ class Dataset:
             raise KeyError(f"table {table} has never been loaded")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.path}/_catalog'")
         if commit.data:
-            body = " UNION ALL ".join(
-                f"SELECT * FROM parquet.`{stored.path}/data/{d}`" for d in commit.data)
+            body = " UNION ALL ".join(self._branches(stored, commit))
         else:
             cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                              for f in commit.schema.fields)

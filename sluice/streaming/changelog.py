@@ -1,10 +1,11 @@
 """Change logs read as streams and applied to stored tables.
 
 Each micro-batch is applied with ``foreachBatch`` to a table of the store, and
-published as one commit tagged with the batch id.  Spark's checkpoint records
-which source files each batch covered, so a restarted query resumes where the
-last finished batch ended; a batch that was published but not yet recorded
-in the checkpoint is recognised by its tag and not applied twice.
+published as one commit.  Spark's checkpoint records which source files each
+batch covered, so a restarted query resumes where the last finished batch
+ended; a batch that was published but not yet recorded in the checkpoint is
+applied again, which changes no row as both ways work by key.  Several streams,
+each with its own checkpoint, may feed one table one after another.
 
 * ``merge_stream``  -- newest change per key wins; late and repeated rows
   never move a key backwards, so the result does not depend on batch
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.latest import latest_per_key
-from sluice.operators.loads import bucket_count, rewrite_merged
+from sluice.operators.loads import cursor_instant, cursor_value, rewrite_merged
 from sluice.operators.merge import append_new_keys, newest_wins
 from sluice.sinks.store import StoredTable
 from sluice.sources.tables import hadoop_fs
@@ -61,53 +62,38 @@ def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None
         raise RuntimeError(str(query.exception()))
 
 
-def _epoch_tag(epoch_id: int) -> str:
-    return f"epoch-{epoch_id}"
-
-
-def _done(target: StoredTable, tag: str) -> bool:
-    """Whether this batch was already published (a replay after a restart)."""
-    current = target.current()
-    return current is not None and current.run_id == tag
-
-
 def merge_handler(target: StoredTable, keys: Sequence[str], order_by: Sequence[str],
-                  buckets: int | str | None = None):
+                  buckets: int | None = None):
     """The per-micro-batch function of ``merge_stream``: ``(batch, batch_id) -> None``.
 
-    A batch id already published (a replay after a restart) is skipped.
+    A batch that is applied again after a restart leaves the rows as they are.
     """
 
     def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
         return newest_wins(stored, newest, keys, order_by)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        tag = _epoch_tag(epoch_id)
-        if _done(target, tag):
-            return
         newest = latest_per_key(batch, keys, order_by)
-        mark = newest.agg(F.max(order_by[0])).first()[0]
+        mark = cursor_instant(newest, order_by[0], newest.agg(F.max(cursor_value(newest, order_by[0]))).first()[0])
         if mark is None:
             return
         previous = target.current()
-        count = bucket_count(target, previous, buckets)
-        data, extra, merged, rows = rewrite_merged(target, previous, newest, keys, count, combine)
+        data, extra, merged, rows = rewrite_merged(target, previous, newest, keys, buckets, combine)
         if previous is not None and previous.mark is not None:
             mark = max(mark, previous.mark)
         target.publish(data, merged.schema, mark=mark,
                        mark_type=newest.schema[order_by[0]].dataType.simpleString(),
-                       rows=rows, mode="merge", run_id=tag, extra=extra)
+                       rows=rows, mode="merge", extra=extra)
 
     return apply
 
 
 def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
                  order_by: Sequence[str], checkpoint: str,
-                 buckets: int | str | None = None) -> StoredTable:
+                 buckets: int | None = None) -> StoredTable:
     """Apply a change stream to ``target``: per key, the greatest ``order_by`` wins.
 
-    With ``buckets`` the target is kept in hash buckets of ``keys`` ("auto":
-    sized from the stored data when the layout is first written) and each
+    With ``buckets`` the target is kept in hash buckets of ``keys`` and each
     micro-batch rewrites only the buckets it touches.
     """
     _run(stream, checkpoint, merge_handler(target, keys, order_by, buckets))
@@ -118,9 +104,6 @@ def append_handler(target: StoredTable, keys: Sequence[str], cursor: str | None
     """The per-micro-batch function of ``append_stream``: ``(batch, batch_id) -> None``."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        tag = _epoch_tag(epoch_id)
-        if _done(target, tag):
-            return
         previous = target.current()
         if previous is None:
             new_rows = batch.dropDuplicates(list(keys))
@@ -138,7 +121,7 @@ def append_handler(target: StoredTable, keys: Sequence[str], cursor: str | None
             f"{target.path}/data/{folder}").count()
         data = list(previous.data) if previous else []
         target.publish(data + [folder], new_rows.schema,
-                       rows=(previous.rows if previous else 0) + added, mode="append", run_id=tag)
+                       rows=(previous.rows if previous else 0) + added, mode="append")
 
     return apply
 

@@ -8,9 +8,9 @@ import re
 
 from sluice.jobs import reporting
 from sluice.plans import publish, report
-from sluice.sinks.csv_files import read_load_files, write_load_files
+from sluice.sinks.csv_files import read_load_files, write_load_files, write_single_csv
 from sluice.sources.tables import ParquetSource
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 RUN = dt.datetime(2025, 3, 4, 5, 6, 7)
 HEADER = ("ID CUENTA,Nombre Cuenta,Fecha creación cuenta,Fecha primer upgrade a Empresarial,"
@@ -124,3 +124,18 @@ def test_publish_job_reports_uri_and_row_count(spark):
     expected = reporting.first_upgrade_report(spark, data_dir("sf0.001")).count()
     assert row["row_count"] == expected
     assert re.search(r"/reportes/reporte_upgrades_\d{8}_\d{6}\.csv$", row["uri"])
+
+
+def test_texts_like_the_null_marker_and_instants_of_any_zone_stay_exact(spark, workdir):
+    rows = spark.sql(r"""SELECT * FROM VALUES (1, r'\N', TIMESTAMP_NTZ'2024-09-08 00:30:00'),
+        (2, r'\\N', TIMESTAMP_NTZ'2024-09-08 00:30:00.5'), (3, NULL, NULL), (4, '', NULL), (5, r'\', NULL) t(id, text, at)""")
+    back = read_load_files(spark, write_load_files(rows, f"{workdir}/load"), rows.schema)
+    assert rows_of(back) == rows_of(rows)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago")  # has no 00:30 on that day
+        path = write_single_csv(rows.select("id", "at"), workdir, "report.csv")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = spark.read.text(path).collect()
+    assert {"1,2024-09-08 00:30:00", "2,2024-09-08 00:30:00.500000"} <= {r["value"] for r in lines}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -186,18 +187,6 @@ def test_catalog_registration_reads_by_name(spark, workdir):
     assert sorted(r["id"] for r in spark.table(name).collect()) == [2, 3]
 
 
-def test_compaction_keeps_rows_and_mark(spark, workdir):
-    t = _table(spark, workdir)
-    for day in range(4):
-        loads.append_load(t, _rows(spark, [(day, f"n{day}", 1.0, None, _day(day), day)]),
-                          keys=["id"], cursor="ts")
-    before, mark = _all(t), t.mark()
-    assert len(t.current().data) == 4
-    result = loads.compact(t, files_per_folder=1)
-    assert len(t.current().data) == 1 and result.rows_in_target == 4
-    assert _all(t) == before and t.mark() == mark
-
-
 def _bucketed_rows(spark, n, day, tag):
     return _rows(spark, [(i, f"{tag}{i}", float(i), [tag], _day(day), day * 1000 + i)
                          for i in range(n)])
@@ -222,7 +211,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, workdir):
     assert bucketed.mark() == plain.mark()
 
 
-def test_bucketed_table_keeps_evolution_appends_and_compaction(spark, workdir):
+def test_bucketed_table_keeps_evolution_and_appends(spark, workdir):
     t = _table(spark, workdir)
     loads.replace_load(t, _bucketed_rows(spark, 50, 1, "a").drop("tags"), keys=["id"], buckets=8)
     loads.merge_load(t, _rows(spark, [(1, "b", 2.0, ["t"], _day(3), 7)]), ["id"], "ts", "seq",
@@ -232,26 +221,45 @@ def test_bucketed_table_keeps_evolution_appends_and_compaction(spark, workdir):
     loads.append_load(t, _rows(spark, [(77, "c", 1.0, None, _day(4), 8),
                                        (1, "dup", 1.0, None, _day(4), 9)]), keys=["id"], cursor="ts")
     assert sorted(r["id"] for r in t.read().collect()) == sorted(list(range(50)) + [77])
-    before = _all(t)
-    loads.compact(t)
-    assert _all(t) == before
-    assert all(len(v) == 1 for v in t.layout(t.current()).entries.values())
 
 
-def test_auto_buckets_are_sized_from_the_data(spark, workdir, monkeypatch):
-    small = _table(spark, workdir, "small")
-    loads.merge_load(small, _bucketed_rows(spark, 40, 1, "a"), ["id"], "ts", "seq", buckets="auto")
-    assert small.layout(small.current()).count == 1
-    monkeypatch.setattr(loads, "BUCKET_BYTES", 2_000)
-    sized = _table(spark, workdir, "sized")
-    loads.replace_load(sized, _bucketed_rows(spark, 400, 1, "a"), keys=["id"], buckets="auto")
-    assert sized.layout(sized.current()) is None
-    loads.merge_load(sized, _bucketed_rows(spark, 3, 2, "b"), ["id"], "ts", "seq", buckets="auto")
-    count = sized.layout(sized.current()).count
-    assert count > 1
-    loads.merge_load(sized, _bucketed_rows(spark, 2, 3, "c"), ["id"], "ts", "seq", buckets="auto")
-    assert sized.layout(sized.current()).count == count
-    assert len(sized.read().collect()) == 400
+def test_a_table_that_starts_small_keeps_its_buckets(spark, workdir):
+    t = _table(spark, workdir)
+    loads.merge_load(t, _bucketed_rows(spark, 2, 1, "a").repartition(8), ["id"], "ts", "seq", buckets=8)
+    assert t.layout(t.current()).count == 8
+    loads.merge_load(t, _bucketed_rows(spark, 400, 2, "b").repartition(8), ["id"], "ts", "seq", buckets=8)
+    before = t.layout(t.current())
+    assert before.count == 8 and len(before.entries) == 8
+    files = [f for _, _, names in os.walk(t.path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * 8  # one for each bucket and load, not for each task
+    loads.merge_load(t, _bucketed_rows(spark, 1, 3, "c"), ["id"], "ts", "seq", buckets=8)
+    after = t.layout(t.current())
+    assert sum(after.entries[b] != before.entries[b] for b in range(8)) == 1
+    assert len(t.read().collect()) == 400
+
+
+def test_appends_never_repeat_a_row(spark, workdir):
+    t = _table(spark, workdir)
+    rows = _rows(spark, [(i, "a", 1.0, None, _day(i), i) for i in range(1, 9)])
+    loads.append_load(t, rows, keys=["id"], cursor="ts")
+    below = rows.where("id between 2 and 4")
+    loads.append_load(t, below, keys=["id"], cursor="ts", move_mark=False)
+    loads.append_load(t, rows.limit(3), keys=["id"], cursor="ts", move_mark=False)
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(1, 9))
+    plain = _table(spark, workdir, "plain")
+    for run in ("r1", "r2", "r1"):
+        loads.append_load(plain, below, run_id=run)
+    assert plain.read().count() == 6
+
+
+def test_a_registered_table_names_its_columns(spark, workdir):
+    ds = Dataset(spark, workdir, "naming")
+    t = ds.table("people")
+    loads.append_load(t, spark.createDataFrame([(1, "a")], "id int, name string"))
+    loads.append_load(t, spark.createDataFrame([("b", 2, 0.5)], "name string, id int, score double"))
+    name = ds.register("people")
+    assert sorted(map(tuple, spark.table(name).select("id", "name", "score").collect())) == [
+        (1, "a", None), (2, "b", 0.5)]
 
 
 def test_dataset_lists_loaded_tables_only(spark, workdir):
@@ -264,31 +272,16 @@ def test_dataset_lists_loaded_tables_only(spark, workdir):
     assert ds.table_names() == ["a", "b"]
 
 
-def test_forced_refresh_keeps_an_existing_bucket_layout(spark, workdir):
+def test_forced_refresh_keeps_the_bucket_layout(spark, workdir):
     t = _table(spark, workdir)
     loads.merge_load(t, _bucketed_rows(spark, 30, 1, "a"), ["id"], "ts", "seq", buckets=4)
-    loads.replace_load(t, _bucketed_rows(spark, 10, 2, "b"), cursor="ts", keys=["id"],
-                       buckets="auto")
+    loads.replace_load(t, _bucketed_rows(spark, 10, 2, "b"), cursor="ts", keys=["id"], buckets=4)
     layout = t.layout(t.current())
     assert layout is not None and layout.count == 4
     assert sorted(r["id"] for r in t.read().collect()) == list(range(10))
     assert t.mark() == _day(2)
 
 
-def test_rollback_restores_rows_and_mark_without_copying(spark, workdir):
-    t = _table(spark, workdir)
-    loads.merge_load(t, _bucketed_rows(spark, 20, 1, "a"), ["id"], "ts", "seq", buckets=4)
-    good = t.current()
-    rows = _all(t)
-    loads.merge_load(t, _rows(spark, [(3, "bad", 0.0, None, _day(5), 99)]), ["id"], "ts", "seq",
-                     buckets=4)
-    assert t.mark() == _day(5)
-    result = loads.rollback(t, good.version)
-    assert _all(t) == rows and t.mark() == good.mark
-    assert t.current().data == good.data and result.version == good.version + 2
-    assert [v.mode for v in t.versions()] == ["merge", "merge", "rollback"]
-
-
 def test_a_racing_writer_cannot_overwrite_a_version(spark, workdir, monkeypatch):
     t = _table(spark, workdir)
     loads.replace_load(t, _rows(spark, [(1, "a", 1.0, None, _day(1), 1)]))
@@ -318,3 +311,18 @@ def test_first_load_adopts_staged_rows_and_leaves_no_staging(spark, workdir):
     assert t.read().count() == 30
     staging = os.path.join(workdir, "ds", "t", "_staging")
     assert not os.path.exists(staging) or os.listdir(staging) == []
+
+
+def test_marks_of_zoned_cursors_do_not_depend_on_the_machine(spark, workdir, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        rows = spark.sql("SELECT id, TIMESTAMP'2024-01-01 00:00:00Z' + make_interval(0, 0, 0, 0, cast(id AS int)) AS at "
+                         "FROM range(10)")
+        t = _table(spark, workdir)
+        loads.append_load(t, rows.where("id < 5"), keys=["id"], cursor="at")
+        assert t.mark() == dt.datetime(2024, 1, 1, 4, tzinfo=dt.timezone.utc)
+        assert sorted(r["id"] for r in loads.cursor_batch(rows, "at", t.mark()).collect()) == list(range(4, 10))
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -11,7 +11,7 @@ from sluice.operators.latest import latest_per_key
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
 from sluice.streaming import changelog
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 
 def _split(spark, df, folder, column, parts):
@@ -93,19 +93,28 @@ def test_copy_stream_keeps_repeats_and_never_doubles(spark, workdir):
     assert back.exceptAll(flows).count() == 0 and flows.exceptAll(back).count() == 0
 
 
-def test_a_replayed_micro_batch_is_not_applied_twice(spark, workdir):
+def test_a_replayed_micro_batch_changes_no_row(spark, workdir):
     # A restart replays the last batch id when the crash came after publishing.
     changes = ParquetSource(spark, data_dir("sf0.001")).read("content_changes")
-    history = Dataset(spark, workdir, "store").table("history")
-    handler = changelog.append_handler(history, ["change_seq"], cursor="updated_at")
+    store = Dataset(spark, workdir, "store")
+    handler = changelog.append_handler(store.table("history"), ["change_seq"], cursor="updated_at")
+    merge = changelog.merge_handler(store.table("contents"), ["content_id"], ["updated_at", "change_seq"])
     handler(changes, 0)
-    first = history.current()
-    handler(changes, 0)
-    assert history.current().version == first.version
-    handler(changes, 1)
-    assert history.read().count() == changes.select("change_seq").distinct().count()
-    contents = Dataset(spark, workdir, "store").table("contents")
-    merge = changelog.merge_handler(contents, ["content_id"], ["updated_at", "change_seq"])
     merge(changes.drop("arrived_at"), 0)
+    before = rows_of(store.table("history").read()), rows_of(store.table("contents").read())
+    handler(changes, 0)
     merge(changes.drop("arrived_at"), 0)
-    assert [v.version for v in contents.versions()] == [1]
+    assert (rows_of(store.table("history").read()), rows_of(store.table("contents").read())) == before
+    assert len(before[0]) == changes.select("change_seq").distinct().count()
+
+
+def test_two_streams_fill_one_table(spark, workdir):
+    # Each stream has its own checkpoint, so both count their batches from 0.
+    changes = ParquetSource(spark, data_dir("sf0.001")).read("content_changes")
+    store = Dataset(spark, workdir, "store")
+    for part in (0, 1):
+        rows = changes.where(f"content_id % 2 = {part}")
+        changelog.append_handler(store.table("history"), ["change_seq"], cursor="updated_at")(rows, 0)
+        changelog.merge_handler(store.table("contents"), ["content_id"], ["updated_at", "change_seq"])(rows, 0)
+    assert store.table("history").read().count() == changes.select("change_seq").distinct().count()
+    assert store.table("contents").read().count() == changes.select("content_id").distinct().count()
