@@ -49,6 +49,11 @@ def ngrams(text: str) -> np.ndarray:
     return grams[points[1:-1] != 32]  # none across two words
 
 
+def tally(slices: np.ndarray) -> np.ndarray:
+    """How often each value of a byte occurs in each slice."""
+    return np.array([np.bincount(x, minlength=256) for x in slices], np.int64).reshape(-1, 256)
+
+
 class LanguageFilter:
     """The bit-sliced filter: ``slots[b, i]`` has the bits of languages 8b to 8b + 7."""
 
@@ -59,7 +64,7 @@ class LanguageFilter:
         for i, language in enumerate(self.languages):
             for at in self.places(np.array(typical[language], np.uint64)):
                 self.slots[i // 8, at] |= np.uint8(1 << i % 8)
-        each = self.per_language(np.apply_along_axis(np.bincount, 1, self.slots, minlength=256))
+        each = self.per_language(tally(self.slots))
         #: Share of all n-grams that each language seems to contain by chance.
         self.by_chance = (each / (1 << bits)) ** len(MULTIPLIERS)
 
@@ -82,7 +87,7 @@ class LanguageFilter:
             found = self.slots[:, first]
             for place in others:
                 found &= self.slots[:, place]
-            masks += np.stack([np.bincount(x, minlength=256) for x in found]) if len(found) else 0
+            masks += tally(found)
         if not total or not self.languages:
             return UNDETERMINED, 0.0
         share = (self.per_language(masks) / total - self.by_chance) / np.maximum(1 - self.by_chance, 1e-9)

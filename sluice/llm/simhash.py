@@ -81,7 +81,7 @@ def bucket_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndar
             at = found.pop()
             near = np.bitwise_count(apart ^ at) <= distance
             new, apart = apart[near], apart[~near]
-            left.append(np.full(len(new), at))
+            left.append(np.full(len(new), at, prints.dtype))
             right.append(new)
             found.extend(new.tolist())
     return (np.concatenate(left), np.concatenate(right)) if left else (prints[:0],) * 2
