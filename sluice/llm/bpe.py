@@ -27,7 +27,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Words that a worker remembers before it starts afresh (about 80 MB).
 MOST_KNOWN = 500_000
 #: Characters handled at a time, to bound what a worker holds beside its input.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 NEVER = np.int64(1) << 40
 
 
@@ -345,6 +345,16 @@ class Tokenizer:
 
         return F.pandas_udf(encoded, BinaryType())(text)
 
+    def count(self, text: Column) -> Column:
+        """How many tokens the text has; the tokens themselves stay in the worker."""
+        definition = self.definition
+
+        def counted(texts: pd.Series) -> pd.Series:
+            model = encoder(definition.value)
+            return pd.Series([len(x) // 4 for g in groups(texts) for x in model.encode(g)], dtype="int64")
+
+        return F.pandas_udf(counted, "bigint")(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of token ids as ``encode`` returns them (null: empty)."""
         definition = self.definition

@@ -24,9 +24,11 @@ FIT_ON, TRIALS = 20_000, 200
 #: Branches of a node, and fitted vectors that a leaf holds at most.
 BRANCHES, LEAF = 8, 256
 #: Share of the true neighbours that the trial must find.
-RECALL = 0.97
+RECALL = 0.95
 #: Vectors and queries that meet in one task, at most about.
 BLOCK = 20_000
+#: Pairs of a query and a vector whose scores are held at a time.
+PAIRS = 2_000_000
 
 
 def kmeans(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 10) -> np.ndarray:
@@ -124,22 +126,31 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def best(rows: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Which entries are among the ``k`` best of their row; of equals those with the smaller id."""
+    order = np.lexsort((ids, -score, rows))
+    first = np.r_[True, np.diff(rows[order]) != 0] if len(order) else np.zeros(0, bool)
+    place = np.arange(len(order))
+    return order[place - place[first][np.cumsum(first) - 1] < k]
+
+
 def closest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best rows of ``vectors``; of equals those with the smaller id."""
+    """Each query's ``k`` best rows of ``vectors`` among those that reach its ``floor``."""
     ids, points = vectors["vec_id"].to_numpy(), matrix(vectors["vector"])
-    order = np.argsort(ids, kind="stable")
-    ids, points = ids[order], points[order]
+    query_ids, asked, floor = queries["query_id"].to_numpy(), matrix(queries["vector"]), queries["floor"].to_numpy()
+    floor = floor - 1e-9 * np.abs(np.where(np.isfinite(floor), floor, 0))  # the rough product may fall short
     found = []
-    for query_id, query in zip(queries["query_id"].tolist(), queries["vector"]):
-        query = query.astype(np.float64)
-        rough = np.where(ids == query_id, -np.inf, points @ query)
-        bound = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-        near = np.flatnonzero((rough >= bound - 1e-9 * abs(bound)) & (rough > -np.inf) if np.isfinite(bound)
-                              else rough > -np.inf)
-        score = (points[near] * query).sum(axis=1)  # the same for equal vectors, unlike the product above
-        best = np.argsort(-score, kind="stable")[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
-    return pd.concat(found)
+    step = max(1, PAIRS // len(ids))
+    for at in range(0, len(asked), step):
+        rough = asked[at:at + step] @ points.T
+        rows, columns = np.nonzero((rough >= floor[at:at + step, None]) & (query_ids[at:at + step, None] != ids))
+        rows += at
+        # Summed pair by pair, equal vectors have equal scores, unlike in the product above.
+        score = np.concatenate([np.zeros(0), *[
+            (asked[rows[i:i + 50_000]] * points[columns[i:i + 50_000]]).sum(axis=1) for i in range(0, len(rows), 50_000)]])
+        kept = best(rows, ids[columns], score, k)
+        found.append((query_ids[rows[kept]], ids[columns[kept]], score[kept]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
@@ -182,11 +193,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     index = written(rows.withColumn("leaf", F.pandas_udf(leaf, "int")("vector")), "vector-index")
     sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
 
-    def opened(batch: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.visits(np.r_[v.astype(np.float64), 0], leaves, sizes, k + 1) for v in batch],
-                         dtype=object)
-
-    visits = written(asked.withColumn("leaf", F.explode(F.pandas_udf(opened, "array<int>")("vector"))), "visits")
+    fitted = spark.sparkContext.broadcast((sample.sort_values("vec_id")["vec_id"].to_numpy(), points[:, :-1]))
+
+    def opened(ids: pd.Series, batch: pd.Series) -> pd.DataFrame:
+        """The leaves to search, and a score that ``k`` of the vectors there reach for certain."""
+        tree, (known_ids, known), rows = shared.value, fitted.value, []
+        home = tree.leaf_of(lengthened(known, longest)) if len(batch) else None
+        for query_id, vector in zip(ids.tolist(), batch):
+            query = vector.astype(np.float64)
+            leaves_seen = tree.visits(np.r_[query, 0], leaves, sizes, k + 1)
+            there = np.zeros(len(tree.centre), bool)
+            there[leaves_seen] = True
+            score = (known @ query)[there[home] & (known_ids != query_id)]
+            rows.append((leaves_seen, np.partition(score, -k)[-k] if len(score) >= k else -np.inf))
+        return pd.DataFrame(rows, columns=["leaves", "floor"])
+
+    visits = written(
+        asked.withColumn("open", F.pandas_udf(opened, "leaves array<int>, floor double")("query_id", "vector"))
+        .select("query_id", "vector", "open.floor", F.explode("open.leaves").alias("leaf")), "visits")
     asking = {r["leaf"]: r["count"] for r in visits.groupBy("leaf").count().collect()}
     blocks = F.broadcast(spark.createDataFrame(  # one row per leaf of the tree
         [(i, -(-sizes.get(i, 0) // BLOCK) or 1, -(-asking.get(i, 0) // BLOCK) or 1) for i in tree.leaves.tolist()],

@@ -14,6 +14,7 @@ from sluice.llm.language import language_of, learn_languages
 from sluice.llm.neighbours import nearest
 from sluice.llm.packing import pack_documents
 from sluice.llm.simhash import near_duplicates
+from sluice.llm.storage import written
 from sluice.llm.token_counts import length_histogram, limit_report
 from sluice.llm.url_rules import judge_urls
 
@@ -87,9 +88,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """What each context limit keeps of the documents' tokens."""
-    ids = tokenizer(spark).encode(F.col("text"))
-    return limit_report(length_histogram(
-        table(spark, folder, "documents").select(token_count(ids).alias("n_tokens"))))
+    lengths = table(spark, folder, "documents").select(tokenizer(spark).count(F.col("text")).alias("n_tokens"))
+    return limit_report(written(length_histogram(lengths), "length-histogram"))
 
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
