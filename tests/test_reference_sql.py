@@ -14,7 +14,7 @@ import pytest
 
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
-MODULES = ["reporting", "incremental", "loading", "scans", "streams"]
+MODULES = ["reporting", "churn", "incremental", "upkeep", "loading", "scans", "streams"]
 
 # Loads that reject null cursors fail a table on the odd copy by design; they
 # are checked on the odd copy in their own tests.
