@@ -36,8 +36,8 @@ def parser() -> argparse.ArgumentParser:
     ing = commands.add_parser("ingest", help="load the registered tables for one environment")
     ing.add_argument("--source", required=True)
     ing.add_argument("--root", required=True)
-    ing.add_argument("--at", required=True, type=dt.datetime.fromisoformat,
-                     help="run instant: change logs are read as of this time")
+    ing.add_argument("--at", default=None, type=dt.datetime.fromisoformat,
+                     help="read contents from their change logs as of this time, not by table name")
     ing.add_argument("--env", default="local", choices=sorted(ENVIRONMENTS))
     ing.add_argument("--tables", default=None, help="comma-separated; all registered when empty")
     ing.add_argument("--run-id", default=None,

@@ -236,10 +236,13 @@ TRAILING_AS_OF = dt.datetime(2025, 6, 30)
 
 def trailing_year_latest_rows(spark: SparkSession, source_dir: str, as_of=TRAILING_AS_OF,
                               k: int = 10) -> DataFrame:
-    """The ten most recently updated families of the year ending at ``as_of``."""
+    """The ten most recently updated families of the year ending at ``as_of``, loaded without moving the mark."""
     family = ParquetSource(spark, source_dir).read("family")
     start, end = trailing_year_window(as_of)
-    return latest_in_range(family, "updated", start, end, k, tiebreak=["rfam_acc"])
+    latest = latest_in_range(family, "updated", start, end, k, tiebreak=["rfam_acc"])
+    target = _dataset(spark, "trailing_year_latest_rows").table("family")
+    loads.append_load(target, latest, move_mark=False)
+    return target.read()
 
 
 def arrow_bulk_load(spark: SparkSession, source_dir: str, stamp: bool = False) -> DataFrame:
@@ -259,8 +262,8 @@ def report_after_ingest(spark: SparkSession, source_dir: str, plan: str = report
     root = scratch_dir(spark, "report_after_ingest")
     names = ["accounts", "accounts_subscription", "subscriptions"]
     for _ in range(runs):
-        dataset = environment_dataset(spark, root, "churn", "dev")
-        ingest(spark, source, dataset, [TableSpec(n, mode="replace") for n in names])
+        run_policy(spark, source, root, RUN_2, env="dev", tables=names)
+    dataset = environment_dataset(spark, root, "churn", "dev")
     loaded = [dataset.table(n).read() for n in names]
     return report.first_upgrade_report(*loaded, plan=plan)
 

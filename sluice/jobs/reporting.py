@@ -69,8 +69,12 @@ def min_start_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alias_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts written under the report's display headings, and read back from that file."""
     (accounts,) = _tables(spark, source_dir, "accounts")
-    return report.alias_columns(accounts)
+    renamed = report.alias_columns(accounts)
+    path = scratch_dir(spark, "alias_columns") + "/accounts"
+    renamed.withColumnsRenamed(report.REPORT_HEADINGS).write.parquet(path)
+    return spark.read.parquet(path).withColumnsRenamed({shown: name for name, shown in report.REPORT_HEADINGS.items()})
 
 
 def constant_column(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,15 +93,27 @@ def content_registry(instant, buckets: int | None = CONTENT_BUCKETS) -> list[Tab
     ]
 
 
-def policy_ingest(spark: SparkSession, source: TableSource, root: str, instant,
+def database_registry(source: TableSource) -> list[TableSpec]:
+    """The registered tables read by their own names, merged on the keys that the database declares.
+
+    A merged table without a declared primary key is an error.
+    """
+    return [replace(spec, reader=None, tiebreak=None, keys=source.primary_keys(spec.name))
+            if spec.mode == "merge" else spec for spec in content_registry(None)]
+
+
+def policy_ingest(spark: SparkSession, source: TableSource, root: str, instant=None,
                   env: str = "local", tables: Iterable[str] | None = None,
                   full_refresh: Iterable[str] | bool = (), base: str = "churn",
                   run_id: str | None = None) -> DataFrame:
     """Load the registered tables for one environment and return the run's audit.
 
+    With an ``instant``, contents are rebuilt from their change logs as of then; without one, all
+    tables are read by name and merged on the keys that the source declares.
     A retry with the same ``run_id`` reuses that run's dataset (for ``local``)
     and skips the tables the first attempt already published.
     """
     dataset = environment_dataset(spark, root, base, env, run_id)
-    return ingest(spark, source, dataset, content_registry(instant), tables=tables,
+    specs = database_registry(source) if instant is None else content_registry(instant)
+    return ingest(spark, source, dataset, specs, tables=tables,
                   full_refresh=full_refresh, run_id=run_id)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from sluice.sources.tables import _quote, check_name
+from sluice.sources.tables import _quote, check_name, quote_mark
 
 WRITE_MODES = {"replace": "overwrite", "append": "append"}
 
@@ -25,7 +25,10 @@ class JdbcTarget:
     url: str
     options: dict = field(default_factory=dict)
     schema: str | None = None
-    quote: str = '"'
+
+    @property
+    def quote(self) -> str:
+        return quote_mark(self.url)
 
     def table(self, name: str) -> str:
         qualified = _quote(check_name(name), self.quote)

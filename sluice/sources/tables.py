@@ -11,6 +11,7 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_$]*$")
 
@@ -46,6 +47,10 @@ class TableSource:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         raise NotImplementedError
 
+    def primary_keys(self, name: str) -> tuple[str, ...]:
+        """The columns of the table's declared primary key in their order; none if it declares none."""
+        raise NotImplementedError
+
     def read_ranges(self, name: str, column: str, lower: int | None, upper: int | None,
                     num_ranges: int) -> DataFrame:
         """Read a table split into ``num_ranges`` parallel ranges of a numeric column.
@@ -102,6 +107,12 @@ class ParquetSource(TableSource):
             raise KeyError(f"table not in source: {name}")
         return self.spark.read.parquet(path)
 
+    def primary_keys(self, name: str) -> tuple[str, ...]:
+        """Read from the table ``table_constraints``, one row per column of a constraint."""
+        declared = self.read("table_constraints").where(
+            (F.col("table_name") == name) & (F.col("constraint_type") == "PRIMARY KEY"))
+        return tuple(r[0] for r in declared.orderBy("position").select("column_name").collect())
+
     def read_ranges(self, name: str, column: str, lower: int | None, upper: int | None,
                     num_ranges: int) -> DataFrame:
         # Parquet is splittable: Spark already reads each file in parallel
@@ -115,6 +126,11 @@ class ParquetSource(TableSource):
         return df
 
 
+def quote_mark(url: str) -> str:
+    """What a database quotes names with: a backtick in MySQL and MariaDB, else a double quote."""
+    return "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
+
 def _quote(identifier: str, quote: str) -> str:
     return quote + identifier.replace(quote, quote * 2) + quote
 
@@ -132,7 +148,10 @@ class JdbcSource(TableSource):
     url: str
     options: dict = field(default_factory=dict)
     schema: str | None = None
-    quote: str = '"'
+
+    @property
+    def quote(self) -> str:
+        return quote_mark(self.url)
 
     def _table(self, name: str, schema: str | None = None) -> str:
         schema = schema or self.schema
@@ -148,8 +167,8 @@ class JdbcSource(TableSource):
             reader = reader.option(key, value)
         return reader
 
-    def names(self) -> list[str]:
-        """Table names from the database's own catalogue (JDBC metadata)."""
+    def _metadata(self, list_rows, column: str, order: str) -> list[str]:
+        """One column of what ``list_rows`` asks of the database's own catalogue, sorted by ``order``."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key in ("user", "password"):
@@ -159,14 +178,27 @@ class JdbcSource(TableSource):
             jvm.java.lang.Class.forName(self.options["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            rs = conn.getMetaData().getTables(None, self.schema, "%", ["TABLE"])
+            rs = list_rows(conn)
             found = []
             while rs.next():
-                found.append(rs.getString("TABLE_NAME"))
-            return sorted(found)
+                found.append((rs.getObject(order), rs.getString(column)))
+            return [name for _, name in sorted(found)]
         finally:
             conn.close()
 
+    def names(self) -> list[str]:
+        """Table names from the database's own catalogue (JDBC metadata)."""
+        types = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.java.lang.String, 1)
+        types[0] = "TABLE"
+        return self._metadata(lambda conn: conn.getMetaData().getTables(conn.getCatalog(), self.schema, "%", types),
+                              "TABLE_NAME", "TABLE_NAME")
+
+    def primary_keys(self, name: str) -> tuple[str, ...]:
+        """Key columns from the database's own catalogue (JDBC metadata)."""
+        return tuple(self._metadata(
+            lambda conn: conn.getMetaData().getPrimaryKeys(conn.getCatalog(), self.schema, check_name(name)),
+            "COLUMN_NAME", "KEY_SEQ"))
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         return self._reader().option("dbtable", self._table(name, schema)).load()
 

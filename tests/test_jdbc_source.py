@@ -107,3 +107,53 @@ def test_jdbc_target_replaces_by_truncating_and_declares_types():
     assert opts["createTableColumnTypes"] == '"srcip" VARCHAR(64)'
     with pytest.raises(ValueError):
         target.write(_Frame(log), "unsw_flow", "merge")
+
+
+def test_names_are_quoted_the_way_the_database_reads_them():
+    # Made-up addresses for the test; nothing connects to them.
+    mysql = JdbcSource(spark=None, url="jdbc:mysql://db:3306/rfam")
+    assert mysql._table("family") == "`family`"
+    assert JdbcTarget("jdbc:mariadb://db/rfam", schema="rfam").table("family") == "`rfam`.`family`"
+    assert JdbcTarget("jdbc:postgresql://db/crm").table("accounts") == '"accounts"'
+
+
+class _Rows:
+    """A JDBC result set over a list of dicts."""
+
+    def __init__(self, rows):
+        self.rows = iter(rows)
+
+    def next(self):
+        self.row = next(self.rows, None)
+        return self.row is not None
+
+    def getObject(self, column):
+        return self.row[column]
+
+    getString = getObject
+
+
+def test_primary_keys_come_from_metadata_in_their_declared_order():
+    class Connection:
+        asked = []
+
+        def getMetaData(self):
+            return self
+
+        def getCatalog(self):
+            return "crm"
+
+        def getPrimaryKeys(self, *names):
+            self.asked.append(names)
+            return _Rows([{"COLUMN_NAME": "attr_name", "KEY_SEQ": 2}, {"COLUMN_NAME": "content_id", "KEY_SEQ": 1}])
+
+        def close(self):
+            self.asked.append("closed")
+
+    from types import SimpleNamespace as Ns
+    connection = Connection()
+    java = Ns(util=Ns(Properties=lambda: None), sql=Ns(DriverManager=Ns(getConnection=lambda url, props: connection)))
+    spark = Ns(sparkContext=Ns(_jvm=Ns(java=java)))
+    source = JdbcSource(spark=spark, url="jdbc:postgresql://db/crm", schema="public")
+    assert source.primary_keys("content_attributes") == ("content_id", "attr_name")
+    assert connection.asked == [("crm", "public", "content_attributes"), "closed"]
