@@ -6,6 +6,7 @@ import datetime as dt
 
 from sluice.jobs import loading, reporting, scans
 from sluice.operators import loads
+from sluice.operators.limits import latest_in_range
 from sluice.sources.tables import ParquetSource
 from tests.conftest import data_dir
 
@@ -37,7 +38,8 @@ def test_projection_reads_only_the_listed_columns(spark):
 
 
 def test_top_k_is_taken_per_task(spark):
-    plan = _plan(loading.trailing_year_latest_rows(spark, data_dir("sf0.001")))
+    family = ParquetSource(spark, data_dir("sf0.001")).read("family")
+    plan = _plan(latest_in_range(family, "updated", dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1), 10, ["rfam_acc"]))
     assert "TakeOrderedAndProject" in plan
 
 
