@@ -12,6 +12,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sluice.llm.storage import written
 
@@ -55,10 +56,10 @@ def chunk_digests(text: Column) -> Column:
     return F.pandas_udf(digests, "array<bigint>")(text)
 
 
-def cut_out(text: str, repeats: dict[int, int], least_words: int) -> tuple[str, list[str]]:
+def cut_out(text: str, repeats: set[tuple[int, int]], least_words: int) -> tuple[str, list[str]]:
     """The text without its longer runs of repeated chunks, and the passages cut out.
 
-    ``repeats`` maps the numbers of repeated chunks to their digests.
+    ``repeats`` holds the number and the digest of each repeated chunk.
     """
     kept, passages, run = [], [], []
 
@@ -69,7 +70,7 @@ def cut_out(text: str, repeats: dict[int, int], least_words: int) -> tuple[str,
         run.clear()
 
     for number, chunk in enumerate(chunks(text.encode("utf-8"))):
-        if number in repeats and repeats[number] == digest(chunk):
+        if (number, digest(chunk)) in repeats:
             run.append(chunk)
         else:
             if run:
@@ -80,6 +81,13 @@ def cut_out(text: str, repeats: dict[int, int], least_words: int) -> tuple[str,
     return b"".join(kept).decode("utf-8"), [p.decode("utf-8") for p in passages]
 
 
+def document_key(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """The document's id; for a row without one, a number beyond all usual ids made from its text."""
+    made = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    is_text = isinstance(docs.schema[doc_id].dataType, StringType)
+    return F.coalesce(F.col(doc_id), made.cast("string") if is_text else made)
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats`` (number, digest) of all chunks but each one's first occurrence.
 
@@ -104,18 +112,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``least_words`` words together.  Up to one chunk at either end of a repeated
     passage stays, as it also holds other words.  Every row comes back, with an
     empty text where all of it repeats; null, empty and blank texts stay as they
-    are.  Rows of one ``doc_id`` count as one document; rows without an id keep their
-    text.  A column named ``removed`` is replaced.
+    are.  Rows of one ``doc_id`` count as one document, and so do copies of one text
+    without an id.  A column named ``removed`` is replaced.
     """
-    repeats = repeated_chunks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    key = document_key(docs, doc_id, text)
+    repeats = repeated_chunks(docs.select(key.alias("doc_id"), F.col(text).alias("text")))
 
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         rows = [(t, []) if t is None or r is None else
-                cut_out(t, {x["number"]: x["digest"] for x in r}, least_words) for t, r in zip(texts, repeats)]
+                cut_out(t, {(x["number"], x["digest"]) for x in r}, least_words) for t, r in zip(texts, repeats)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     columns = [c for c in docs.columns if c != "removed"]
     found = repeats.toDF("__doc_id", "__repeats")
-    done = docs.select(*columns).join(found, F.col(doc_id) == F.col("__doc_id"), "left").withColumn(
+    done = docs.select(*columns).join(found, key == F.col("__doc_id"), "left").withColumn(
         "__cut", F.pandas_udf(cut, "text string, removed array<string>")(text, "__repeats"))
     return done.select(*[F.col("__cut.text").alias(c) if c == text else F.col(c) for c in columns], "__cut.removed")

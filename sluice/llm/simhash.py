@@ -136,6 +136,12 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(linked, "a bigint, b bigint").distinct()
 
 
+def grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` with ``group``: the same number for all fingerprints that a chain of links joins."""
+    groups = components(links(prints, distance)).toDF("fingerprint", "group")
+    return prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` of each document.
@@ -149,9 +155,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     hashed = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle)
                                  .alias("fingerprint")), "fingerprints")
-    prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = components(links(prints, distance)).toDF("fingerprint", "group")
-    grouped = prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
-    least = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return (hashed.join(grouped.join(least, "group").select("fingerprint", "component_id"), "fingerprint")
+    groups = grouped(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
+    least = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return (hashed.join(groups.join(least, "group").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                            shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One whole row of ``docs`` for each group of near-duplicates, as ``near_duplicates`` links them.
+
+    The row of the smallest ``doc_id`` stays, and one without an id only where no
+    other is in the group.  Ids need not be unique: texts that are no near-duplicates
+    all stay, whatever their ids.  Rows are found again by a hash of id and text, so
+    that no text needs to be written on the way.
+    """
+    key = F.xxhash64(doc_id, text)
+    order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), key.alias("key"))
+    hashed = written(docs.select(order.alias("first"), fingerprint(F.col(text), shingle).alias("fingerprint")),
+                     "fingerprints")
+    groups = grouped(hashed.groupBy("fingerprint").agg(F.min("first").alias("first")), distance)
+    kept = groups.groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.key").alias("__key"))
+    rows = docs.withColumn("__key", key).join(kept, "__key", "left_semi")
+    return rows.dropDuplicates(["__key", doc_id, text]).select(*docs.columns)

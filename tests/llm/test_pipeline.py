@@ -7,6 +7,7 @@ import os
 import sys
 
 from tests.conftest import data_dir
+from tests.llm.test_operators import prose
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 pipeline = importlib.import_module("corpus_pipeline")
@@ -30,3 +31,25 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, workdir):
     assert pipeline.run(spark, data_dir("odd")).count() > 0
     spark.read.parquet(f"{data_dir('odd')}/documents.parquet").limit(0).write.parquet(f"{workdir}/documents.parquet")
     assert pipeline.run(spark, workdir).count() == 0
+
+
+def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
+    texts = [prose(100 + i, 80) for i in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]),
+            (None, texts[4]), (7, texts[4]), (6, texts[4]), (8, texts[5]), (None, texts[6])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(
+        zip(texts, [None, None, 5, 5, 6, 8, None]))
+
+
+def test_passages_are_cut_from_documents_without_an_id_or_with_a_shared_one(spark):
+    passage = prose(200, 70)
+    rows = [(i, f"{prose(210 + n, 40 + 9 * n)} {passage} {prose(220 + n, 40)}") for n, i in enumerate([1, 2, 2, None, None])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    middle = " ".join(passage.split()[25:45])
+    kept = pipeline.without_repeats(spark, docs, "").collect()
+    assert len(kept) == 5 and [r["doc_id"] for r in kept if middle in r["text"]] == [1]
