@@ -2,7 +2,8 @@
 
 A gear rolling hash over the last 16 bytes decides where a text is cut, so the
 same passage is cut at the same places wherever it stands, whatever was inserted
-before it.  Chunks are compared by digest; of each, the first occurrence stays.
+before it.  Cuts fall between words, and between characters where a text has no
+blanks for long, as in Chinese, Japanese or Thai.  Chunks are compared by digest; of each, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -22,17 +23,34 @@ GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
 CUT_BITS = np.uint16(0xF800)
 #: Words in a row that must repeat before their chunks are removed.
 LEAST_WORDS = 12
+#: Bytes without a blank beyond which a text is also cut between characters.
+LONG_STRETCH = 64
+#: Bytes of a long stretch that count as a word: two Chinese characters, or six Latin letters.
+WORD_BYTES = 6
 BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8))
 
 
 def chunk_starts(data: bytes) -> np.ndarray:
-    """Where chunks start: at 0 and at each word that follows a word with a picked byte."""
+    """Where chunks start: at 0 and at each word that follows a word with a picked byte.
+
+    In a long stretch without blanks, each character counts as a word.
+    """
     part = np.frombuffer(data, np.uint8)
     gear = GEAR[part]
     for shift in (1, 2, 4, 8):  # now sums over 2, 4, 8 and 16 bytes
         gear[shift:] += gear[:-shift] << np.uint16(shift)
     picked = np.cumsum(gear & CUT_BITS == 0)
-    words = np.flatnonzero(BLANK[part[:-1]] & ~BLANK[part[1:]]) + 1
+    blank = BLANK[part]
+    words = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    blanks = np.r_[-1, np.flatnonzero(blank), len(part)]
+    long = np.flatnonzero(np.diff(blanks) > LONG_STRETCH)
+    if len(long):
+        edges = np.zeros(len(part) + 1, np.int8)
+        edges[blanks[long] + 1] += 1
+        edges[blanks[long + 1]] -= 1
+        characters = np.cumsum(edges[:-1], dtype=np.int8).astype(bool) & (part & 0xC0 != 0x80)
+        characters[0] = False
+        words = np.union1d(words, np.flatnonzero(characters))
     return np.r_[0, words[np.diff(picked[words - 1], prepend=0) > 0]]
 
 
@@ -42,6 +60,11 @@ def chunks(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
 
+def word_count(passage: bytes) -> int:
+    """The words between blanks; a long stretch without blanks counts by its length."""
+    return sum(len(w) // WORD_BYTES if len(w) > LONG_STRETCH else 1 for w in passage.split())
+
+
 def digest(chunk: bytes) -> int:
     """A signed 64-bit digest; blanks at the chunk's end do not count."""
     return xxhash.xxh3_64_intdigest(chunk.rstrip()) - (1 << 63)
@@ -65,7 +88,7 @@ def cut_out(text: str, repeats: set[tuple[int, int]], least_words: int) -> tuple
 
     def close() -> None:
         passage = b"".join(run)
-        enough = len(passage.split()) >= least_words
+        enough = word_count(passage) >= least_words
         (passages if enough else kept).append(passage)
         run.clear()
 
@@ -109,7 +132,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """``docs`` with repeated passages cut out of ``text``, and the passages in ``removed``.
 
     A passage is a run of chunks that all occur earlier in the corpus, of at least
-    ``least_words`` words together.  Up to one chunk at either end of a repeated
+    ``least_words`` words together; in long stretches without blanks, six bytes count
+    as a word, which are two Chinese characters.  Up to one chunk at either end of a repeated
     passage stays, as it also holds other words.  Every row comes back, with an
     empty text where all of it repeats; null, empty and blank texts stay as they
     are.  Rows of one ``doc_id`` count as one document, and so do copies of one text

@@ -170,6 +170,22 @@ def test_repeated_passages_are_cut_once(spark, odd_docs):
     assert docs.columns == [c for c in chunks.remove_repeats(docs).columns if c != "removed"] + ["removed"]
 
 
+def test_repeated_passages_are_cut_from_texts_without_blanks(spark):
+    def signs(seed: int, n: int, first: int = 0x4E00) -> str:
+        """Made-up text of ``n`` characters without a blank."""
+        rng = random.Random(seed)
+        return "".join(chr(first + rng.randrange(50)) for _ in range(n))
+
+    for first in (0x4E00, 0x3041, 0x0E01):  # Chinese, Japanese, Thai
+        passage, copy = signs(1, 300, first), signs(2, 60, first)
+        texts = [signs(10 + i, 100 + i, first) + passage + signs(20 + i, 100, first) for i in range(3)] + [copy, copy]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        out = {r["doc_id"]: r for r in chunks.remove_repeats(docs).collect()}
+        assert [passage[100:200] in out[i]["text"] for i in range(3)] == [True, False, False]
+        assert all(out[i]["text"].startswith(texts[i][:100]) and out[i]["text"].endswith(texts[i][-60:]) for i in range(3))
+        assert (out[3]["text"], out[4]["text"], out[4]["removed"]) == (copy, "", [copy])
+
+
 def test_fingerprints_estimate_what_texts_share(spark, odd_docs):
     words = prose(9, 1200).split()
     for kept in (0.0, 0.5, 0.9, 1.0):
