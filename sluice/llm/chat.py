@@ -33,7 +33,9 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     (``start``, ``end``) in characters of ``rendered`` that this speaker said, each with
     its end mark.  Everything else is masked.
 
-    A conversation's turns are cut into parts by turn number, ``MOST_TURNS`` each.
+    A conversation of more than ``MOST_TURNS`` rows is cut into parts by turn number,
+    ``MOST_TURNS`` each.  Every part begins with the system turns of those before it,
+    so that no example lacks its instructions; they are taken to be few.
     Turns of one number are ordered by speaker and text, and repeated rows count
     once.  A null text is empty, a null speaker is called ``unknown``, and a turn
     without number comes first.  A conversation with nobody but the system has one
@@ -46,10 +48,17 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         F.struct(F.col(turn).alias("turn"), F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
                  plain(F.coalesce(F.col(text), F.lit(""))).alias("text")).alias("said"))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
-    speakers = said.groupBy(F.col("conv_id").alias("of")).agg(
-        F.sort_array(F.collect_set(F.when(F.col("said.speaker") != SYSTEM, F.col("said.speaker")))).alias("speakers"))
-    views = parts.join(speakers, F.col("conv_id") == F.col("of")).select(
-        "conv_id", "part", F.explode_outer("speakers").alias("speaker"), "turns")
+    whole = said.groupBy(F.col("conv_id").alias("of")).agg(
+        F.sort_array(F.collect_set(F.when(F.col("said.speaker") != SYSTEM, F.col("said.speaker")))).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(F.col("said.speaker") == SYSTEM, F.struct("part", "said")))).alias("system"),
+        (F.count("*") <= MOST_TURNS).alias("short"))
+    part = F.when(F.col("short"), F.lit(0)).otherwise(F.col("part"))
+    joined = parts.join(whole, F.col("conv_id") == F.col("of")).groupBy("conv_id", "short", part.alias("part")).agg(
+        F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"),
+        F.first("speakers").alias("speakers"), F.first("system").alias("system"))
+    earlier = F.filter("system", lambda x: ~F.col("short") & (x["part"] < F.col("part")))
+    views = joined.select("conv_id", "part", F.explode_outer("speakers").alias("speaker"),
+                          F.concat(F.transform(earlier, lambda x: x["said"]), "turns").alias("turns"))
 
     def own(said: Column) -> Column:
         return said["speaker"].eqNullSafe(F.col("speaker"))

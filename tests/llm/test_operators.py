@@ -277,6 +277,25 @@ def test_every_speaker_has_a_view_of_the_dialogue(spark):
     assert views[2, None]["learned"] == []
 
 
+def test_every_part_of_a_dialogue_has_its_instructions(spark):
+    # Made-up chat turns: one long dialogue, and a short one whose numbers start late.
+    turns = [(1, i, ("ann", "bo")[i % 2], f"turn {i}.") for i in range(1, 1100) if i != 700]
+    turns += [(1, 0, "system", "Be kind."), (1, 700, "system", "Be brief.")]
+    turns += [(2, 510, "system", "Be exact."), *[(2, i, ("ann", "bo")[i % 2], f"turn {i}.") for i in range(511, 515)]]
+    rows = perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    views = {(r["conv_id"], r["part"], r["speaker"]): r for r in rows}
+    assert len(rows) == len(views) == 8 and set(views) == {
+        (c, p, s) for c, p in [(1, 0), (1, 1), (1, 2), (2, 0)] for s in ("ann", "bo")}
+    kind, brief, exact = (f"<|im_start|>system\nBe {x}.<|im_end|>\n" for x in ("kind", "brief", "exact"))
+    for (conversation, part, speaker), r in views.items():
+        text = r["rendered"]
+        assert text.startswith(exact if conversation == 2 else kind + brief if part == 2 else kind)
+        assert text.count("<|im_start|>system") == (1 if conversation == 2 or part == 0 else 2)
+        own = [text[s["start"]:s["end"]] for s in r["learned"]]
+        numbers = range(511, 515) if conversation == 2 else range(max(1, 512 * part), min(1100, 512 * part + 512))
+        assert own == [f"turn {i}.<|im_end|>" for i in numbers if i != 700 and ("ann", "bo")[i % 2] == speaker]
+
+
 def test_document_tokens_carry_the_digests(spark):
     library = Library.from_file(VOCABULARY)
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").collect()}
