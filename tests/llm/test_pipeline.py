@@ -53,3 +53,11 @@ def test_passages_are_cut_from_documents_without_an_id_or_with_a_shared_one(spar
     middle = " ".join(passage.split()[25:45])
     kept = pipeline.without_repeats(spark, docs, "").collect()
     assert len(kept) == 5 and [r["doc_id"] for r in kept if middle in r["text"]] == [1]
+
+
+def test_documents_with_letters_stay_where_no_language_is_labelled(spark):
+    texts = ["A plain text.", "中文", "12345 !!", "", None]
+    for labels in ([None] * 5, [None, None, "en", "en", "en"]):  # none at all, or only where there is nothing to learn
+        docs = spark.createDataFrame(list(zip(range(5), texts, labels)), "doc_id bigint, text string, lang string")
+        kept = pipeline.known_language(spark, docs, "")
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1}
