@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice.llm.bpe import Tokenizer, token_count
 from sluice.llm.chat import perspectives
 from sluice.llm.chunks import remove_repeats
+from sluice.llm.filter_audit import filter_audit
 from sluice.llm.language import language_of, learn_languages
 from sluice.llm.neighbours import nearest
 from sluice.llm.packing import pack_documents
@@ -95,3 +96,8 @@ def context_limits(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation, rendered from each participant's point of view."""
     return perspectives(table(spark, folder, "conversations"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source of the documents, in every order."""
+    return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
