@@ -14,6 +14,7 @@ from sluice.llm.filter_audit import filter_audit
 from sluice.llm.language import language_of, learn_languages
 from sluice.llm.neighbours import nearest
 from sluice.llm.packing import pack_documents
+from sluice.llm.phrase_index import contamination
 from sluice.llm.simhash import near_duplicates
 from sluice.llm.storage import written
 from sluice.llm.token_counts import length_histogram, limit_report
@@ -101,3 +102,12 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source of the documents, in every order."""
     return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in phrases of benchmark items, and of which items."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))

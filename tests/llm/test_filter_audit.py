@@ -71,5 +71,5 @@ def test_repeated_rows_rows_without_id_and_empty_tables(spark):
 
 def test_measures_of_odd_texts():
     assert measured(b"") == (0, 0, 0, 0, 0)
-    assert measured("\x1f É B B #".encode()) == (5, 4, 2, 9, 1)
+    assert measured("\x1f É B\xa0B B #".encode()) == (5, 5, 3, 11, 1)
     assert measured(b"a A a\n") == (3, 2, 1, 6, 0)
