@@ -308,13 +308,13 @@ def encoder(definition: bytes) -> BytePairEncoder:
     return BytePairEncoder(definition)
 
 
-def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Consecutive texts, about ``GROUP_CHARS`` characters at a time; null counts as empty."""
+def groups(texts: Iterable[str | None], most: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """Consecutive texts, about ``most`` characters at a time; null counts as empty."""
     group, chars = [], 0
     for text in texts:
         group.append(text or "")
         chars += len(group[-1])
-        if chars >= GROUP_CHARS:
+        if chars >= most:
             yield group
             group, chars = [], 0
     if group:

@@ -17,10 +17,11 @@ from sluice.llm.packing import pack_documents
 from sluice.llm.phrase_index import contamination
 from sluice.llm.simhash import near_duplicates
 from sluice.llm.storage import written
+from sluice.llm.token_alignment import align_tokens
 from sluice.llm.token_counts import length_histogram, limit_report
 from sluice.llm.url_rules import judge_urls
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: The token put after each document, and the tokens of a packed sequence.
 END_ID, CAPACITY = 2, 1024
 #: Example rules: host, path, verdict.
@@ -111,3 +112,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"),
                         F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of a byte-level and of a piece vocabulary overlap."""
+    files = os.environ["TOKENIZER_DIR"]
+    return align_tokens(table(spark, folder, "documents"), os.path.join(files, VOCABULARY), os.path.join(files, PIECES))
