@@ -24,10 +24,10 @@ from sentencepiece import SentencePieceProcessor
 from sluice.llm.bpe import encoder, groups
 from sluice.llm.storage import written
 
-#: Links of the windows that a worker remembers before it starts afresh (about 150 MB).
-MOST_KNOWN = 2_000_000
+#: Links of the windows that a worker remembers before it starts afresh (about 80 MB).
+MOST_KNOWN = 1_000_000
 #: Characters of the documents whose links are looked up together.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 #: Stands between blanks in a piece vocabulary.
 MARK = "▁"
 
@@ -53,15 +53,18 @@ class Aligner:
         self.a_bytes = self.a.bytes_of
         self.b_bytes = [piece_bytes(self.b, i) for i in range(self.b.get_piece_size())]
         self.a_size, self.b_size = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
+        # Each id as it is listed within a group, and at its side's end there.
+        self.a_listed, self.b_listed = (np.array([[f"{i}{mark}" for i in range(n)] for mark in marks], object)
+                                        for n, marks in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")))
         self.forget()
 
     def forget(self) -> None:
         #: Number of each window known, by its ids of A and B.
         self.known: dict[tuple[bytes, bytes], int] = {}
+        #: By that number: the groups' ids, how many there are, and where its links end in ``links``.
         self.listed: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[list[int]] = []
-        self.held = 0
+        self.groups, self.link_ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.links = np.zeros(0, np.int64)
 
     def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], bytes]:
         """Each text's ids of A and B, and the joined bytes of all texts that have any."""
@@ -78,32 +81,29 @@ class Aligner:
                 a[i], b[i] = a[i][:0], b[i][:0]
         return a, b, b"".join(data)
 
-    def window(self, a: bytes, b: bytes) -> int:
-        """The number of the window with these ids; a new one is aligned byte by byte."""
-        found = self.known.get((a, b))
-        if found is not None:
-            return found
-        a_ids, b_ids = np.frombuffer(a, "<u4").tolist(), np.frombuffer(b, "<u4").tolist()
-        links, cut = [], [(0, 0)]
-        i = j = 0
-        a_end, b_end = len(self.a_bytes[a_ids[0]]), len(self.b_bytes[b_ids[0]])
-        while True:
-            links.append(a_ids[i] * len(self.b_bytes) + b_ids[j])
-            next_a, next_b = a_end <= b_end, b_end <= a_end
-            i, j = i + next_a, j + next_b
-            if next_a and next_b:
-                cut.append((i, j))
-            if i == len(a_ids):
-                break
-            a_end += len(self.a_bytes[a_ids[i]]) if next_a else 0
-            b_end += len(self.b_bytes[b_ids[j]]) if next_b else 0
-        self.listed.append(";".join(
-            f"{','.join(map(str, a_ids[i:k]))}|{','.join(map(str, b_ids[j:m]))}" for (i, j), (k, m) in zip(cut, cut[1:])))
-        self.groups.append(len(cut) - 1)
-        self.links.append(links)
-        self.held += len(links)
-        self.known[a, b] = len(self.links) - 1
-        return len(self.links) - 1
+    def add(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Aligns new windows side by side.
+
+        Every end of a token, on either side, closes the overlap of exactly two tokens,
+        so the sorted ends of both sides give the links.
+        """
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*windows))
+        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(windows)) // 4 for side in zip(*windows))
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        last = a_end[np.cumsum(n_a) - 1]
+        ends, shared = np.union1d(a_end, b_end), np.intersect1d(a_end, b_end, assume_unique=True)
+        links = a[np.searchsorted(a_end, ends)] * len(self.b_bytes) + b[np.searchsorted(b_end, ends)]
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        listed = np.concatenate([self.a_listed[(shared[a_group] == a_end).astype(int), a],
+                                 self.b_listed[(shared[b_group] == b_end).astype(int), b]])
+        listed = listed[np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")].tolist()
+        bounds = np.r_[0, np.cumsum(n_a + n_b)].tolist()
+
+        self.known.update(zip(windows, range(len(self.known), len(self.known) + len(windows))))
+        self.listed.extend("".join(listed[i:j]) for i, j in zip(bounds, bounds[1:]))
+        self.groups = np.r_[self.groups, np.diff(np.searchsorted(shared, last, "right"), prepend=0)]
+        self.link_ends = np.r_[self.link_ends, len(self.links) + np.searchsorted(ends, last, "right")]
+        self.links = np.r_[self.links, links]
 
     def align(self, texts: list[str]) -> pd.DataFrame:
         """One row per text; the first also has what all of them share.
@@ -112,7 +112,7 @@ class Aligner:
         pairs of ids that are linked in each of those windows (``link_counts`` each), and
         ``pairs`` are the pairs, linked ``pair_counts`` times in these texts.
         """
-        if self.held > MOST_KNOWN:
+        if len(self.links) > MOST_KNOWN:
             self.forget()
         a, b, data = self.tokens(texts)
         n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
@@ -124,25 +124,28 @@ class Aligner:
         cut = np.flatnonzero((ended[a_end] > 0) & (after == ord(" ")))
         a_cut, b_cut = (4 * np.r_[0, cut + 1]).tolist(), (4 * np.r_[0, ended[a_end[cut]]]).tolist()
         a, b = a.tobytes(), b.tobytes()
-        numbers = np.fromiter((self.window(a[i:j], b[k:m]) for i, j, k, m in zip(
-            a_cut, a_cut[1:], b_cut, b_cut[1:])), np.int64, len(cut))
+        keys = [(a[i:j], b[k:m]) for i, j, k, m in zip(a_cut, a_cut[1:], b_cut, b_cut[1:])]
+        new = [key for key in dict.fromkeys(keys) if key not in self.known]
+        if new:
+            self.add(new)
+        numbers = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
         n_windows = np.diff(np.searchsorted(cut, np.r_[0, np.cumsum(n_a)]))
         different, windows = np.unique(numbers, return_inverse=True)
-        sizes = np.array([len(self.links[i]) for i in different.tolist()], np.int64)
-        linked = np.array([x for i in different.tolist() for x in self.links[i]], np.int64)
+        first, last = self.link_ends[different], self.link_ends[different + 1]
+        sizes = last - first
+        linked = self.links[np.arange(sizes.sum()) + np.repeat(last - np.cumsum(sizes), sizes)]
         pairs, links = np.unique(linked, return_inverse=True)
         times = np.repeat(np.bincount(windows, minlength=len(different)), sizes)
-        n_groups = np.array([self.groups[i] for i in different.tolist()], np.int64)
 
         listed, at = [], 0
         for n in n_windows.tolist():
-            text = ";".join(map(self.listed.__getitem__, numbers[at:at + n].tolist()))
-            listed.append(hashlib.sha256(text.encode()).hexdigest() if n else "")
+            text = "".join(map(self.listed.__getitem__, numbers[at:at + n].tolist()))
+            listed.append(hashlib.sha256(text[:-1].encode()).hexdigest() if n else "")
             at += n
         bounds = (4 * np.r_[0, np.cumsum(n_windows)]).tolist()
         data = windows.astype("<u4").tobytes()
         rows = pd.DataFrame({
-            "n_a": n_a, "n_b": n_b, "n_groups": summed(n_groups[windows], n_windows),
+            "n_a": n_a, "n_b": n_b, "n_groups": summed(self.groups[numbers], n_windows),
             "n_links": summed(sizes[windows], n_windows), "groups_sha256": listed,
             "windows": [data[i:j] for i, j in zip(bounds, bounds[1:])]})
         shared = {"links": links.astype("<u4").tobytes(), "link_counts": sizes.astype("<u4").tobytes(), "pairs": pairs,
