@@ -45,6 +45,16 @@ def summed(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs, after a byte that says how many."""
+    kind = np.min_scalar_type(numbers.max(initial=0))
+    return bytes([kind.itemsize]) + numbers.astype(kind.newbyteorder("<")).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+
+
 class Aligner:
     """Tokens of a byte-level BPE vocabulary (A) and of a piece vocabulary (B), side by side."""
 
@@ -142,13 +152,12 @@ class Aligner:
             text = "".join(map(self.listed.__getitem__, numbers[at:at + n].tolist()))
             listed.append(hashlib.sha256(text[:-1].encode()).hexdigest() if n else "")
             at += n
-        bounds = (4 * np.r_[0, np.cumsum(n_windows)]).tolist()
-        data = windows.astype("<u4").tobytes()
+        bounds = np.r_[0, np.cumsum(n_windows)].tolist()
         rows = pd.DataFrame({
             "n_a": n_a, "n_b": n_b, "n_groups": summed(self.groups[numbers], n_windows),
             "n_links": summed(sizes[windows], n_windows), "groups_sha256": listed,
-            "windows": [data[i:j] for i, j in zip(bounds, bounds[1:])]})
-        shared = {"links": links.astype("<u4").tobytes(), "link_counts": sizes.astype("<u4").tobytes(), "pairs": pairs,
+            "windows": [packed(windows[i:j]) for i, j in zip(bounds, bounds[1:])]})
+        shared = {"links": packed(links), "link_counts": packed(sizes), "pairs": pairs,
                   "pair_counts": np.bincount(links, times, len(pairs)).astype(np.int64)}
         for name, value in shared.items():
             rows[name] = pd.Series([value] + [None] * (len(rows) - 1), dtype=object)
@@ -215,8 +224,8 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str,
     def looked_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
         """Sums over links: first those of each window, then those of each text."""
         shared = texts.filter(texts["links"].is_valid())
-        links, sizes = (np.frombuffer(shared[c][0].as_py(), "<u4") for c in ("links", "link_counts"))
-        windows = [np.frombuffer(x, "<u4") for x in texts["windows"].to_pylist()]
+        links, sizes = (unpacked(shared[c][0].as_py()) for c in ("links", "link_counts"))
+        windows = [unpacked(x) for x in texts["windows"].to_pylist()]
         for name, column in (("n_best", "best"), ("count_sum", "total")):
             value = np.zeros(len(pairs), np.int64)
             value[pairs["at"].to_numpy()] = pairs[column].to_numpy()
