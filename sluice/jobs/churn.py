@@ -14,6 +14,8 @@ from sluice.sources.tables import ParquetSource
 HISTORY_UNTIL = dt.datetime(2026, 1, 1)
 #: The instant at which accounts are described.
 FEATURES_AT = dt.datetime(2025, 7, 1)
+#: The last month for which upgrades are reported.
+LAST_MONTH = dt.date(2025, 12, 1)
 
 
 def monthly_churn_report(spark: SparkSession, source_dir: str, until=HISTORY_UNTIL) -> DataFrame:
@@ -31,9 +33,24 @@ def churn_feature_table(spark: SparkSession, source_dir: str, at=FEATURES_AT) ->
                                 source.read("content_attribute_changes"), at)
 
 
+def subscription_survival(spark: SparkSession, source_dir: str, until=HISTORY_UNTIL) -> DataFrame:
+    """Share of accounts still subscribed after each length of subscription."""
+    source = ParquetSource(spark, source_dir)
+    return churn.subscription_survival(source.read("accounts"), source.read("accounts_subscription"),
+                                       source.read("subscriptions"), until)
+
+
+def upgrade_cohorts(spark: SparkSession, source_dir: str, last_month=LAST_MONTH) -> DataFrame:
+    """Per month of account creation, the share of accounts on the enterprise plan by each later month."""
+    source = ParquetSource(spark, source_dir)
+    return churn.upgrade_cohorts(source.read("accounts"), source.read("accounts_subscription"),
+                                 source.read("subscriptions"), last_month)
+
+
 # Reference statements for DuckDB over the same tables.
 
-MONTHLY_CHURN_REPORT_SQL = f"""
+#: Known periods, each with the stretch of subscription that it is part of.
+_STRETCHES = """
 WITH p AS (SELECT account_id, start_date AS s, COALESCE(end_date, TIMESTAMP '9999-01-01') AS e
            FROM accounts_subscription
            WHERE account_id IN (SELECT account_id FROM accounts)
@@ -43,7 +60,34 @@ marked AS (SELECT *, MAX(e) OVER (PARTITION BY account_id ORDER BY s, e
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM p),
 islands AS (SELECT *, SUM(CASE WHEN reach >= s THEN 0 ELSE 1 END)
                       OVER (PARTITION BY account_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS n FROM marked),
-stretches AS (SELECT account_id, n, MIN(s) AS s, MAX(e) AS e FROM islands GROUP BY account_id, n),
+stretches AS (SELECT account_id, n, MIN(s) AS s, MAX(e) AS e FROM islands GROUP BY account_id, n)
+"""
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""{_STRETCHES},
+tenures AS (SELECT CAST(FLOOR((epoch_us(LEAST(e, {local_ts(HISTORY_UNTIL)})) - epoch_us(s)) / 86400000000) AS INT) AS t,
+                   e < {local_ts(HISTORY_UNTIL)} AS is_lost
+            FROM stretches WHERE n = 1 AND s < {local_ts(HISTORY_UNTIL)}),
+days AS (SELECT t, COUNT(*) FILTER (is_lost) AS lost, (SELECT COUNT(*) FROM tenures b WHERE b.t >= a.t) AS at_risk
+         FROM tenures a GROUP BY t HAVING lost > 0)
+SELECT t AS tenure_days, at_risk, lost,
+       list_reduce(list(1 - lost / at_risk) OVER (ORDER BY t ROWS UNBOUNDED PRECEDING), lambda x, y: x * y) AS survival
+FROM days
+"""
+
+UPGRADE_COHORTS_SQL = f"""
+WITH u AS (SELECT account_id, MIN(start_date) AS upgrade FROM accounts_subscription
+           WHERE subscription_id IN (SELECT subscription_id FROM subscriptions WHERE subscription_name = 'Empresarial')
+           GROUP BY account_id),
+a AS (SELECT date_trunc('month', created_at) AS cohort, date_trunc('month', upgrade) AS reached
+      FROM accounts LEFT JOIN u USING (account_id) WHERE created_at IS NOT NULL),
+months AS (SELECT cohort, UNNEST(range(date_diff('month', cohort, DATE '{LAST_MONTH}') + 1)) AS m
+           FROM (SELECT DISTINCT cohort FROM a))
+SELECT CAST(cohort AS DATE) AS cohort, CAST(m AS INT) AS months_since, COUNT(*) AS accounts,
+       COUNT(*) FILTER (reached <= cohort + to_months(CAST(m AS INT))) AS upgraded, upgraded / accounts AS share
+FROM months JOIN a USING (cohort) GROUP BY 1, 2
+"""
+
+MONTHLY_CHURN_REPORT_SQL = f"""{_STRETCHES},
 turns AS (SELECT s AS t, CAST(n = 1 AS INT) AS f, CAST(n > 1 AS INT) AS r, 0 AS l FROM stretches
           UNION ALL SELECT e, 0, 0, 1 FROM stretches),
 months AS (SELECT CAST(date_trunc('month', t) AS DATE) AS month, CAST(SUM(f) AS BIGINT) AS new_accounts,

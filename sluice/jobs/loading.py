@@ -42,8 +42,8 @@ def _slice(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return loads.range_batch(df, column, start, end)
 
 
-def _audit_view(audit: DataFrame) -> DataFrame:
-    return audit.select("table_name", "write_mode", "rows_read", "rows_in_target",
+def _audit_view(audit: DataFrame, *status: str) -> DataFrame:
+    return audit.select("table_name", "write_mode", *status, "rows_read", "rows_in_target",
                         F.col("cursor_mark").cast("timestamp_ntz").alias("cursor_mark"))
 
 
@@ -140,13 +140,16 @@ def _mixed_specs(instant) -> list[TableSpec]:
 
 
 def mixed_mode_ingest(spark: SparkSession, source_dir: str, instants=(RUN_1, RUN_2)) -> DataFrame:
-    """Four tables, each in its own mode, loaded at each instant; the last run's audit."""
+    """Four tables, each in its own mode, loaded at each instant; the last run's audit.
+
+    A table whose batch has a null key or cursor fails alone and keeps what it had.
+    """
     source = ParquetSource(spark, source_dir)
     dataset = _dataset(spark, "mixed_mode_ingest")
     audit = None
     for instant in instants:
         audit = ingest(spark, source, dataset, _mixed_specs(instant), raise_on_failure=False)
-    return _audit_view(audit)
+    return _audit_view(audit, "status")
 
 
 def policy_ingest(spark: SparkSession, source_dir: str, env: str = "local", tables=None,
@@ -389,27 +392,31 @@ def _attributes(instant) -> str:
             f"(PARTITION BY content_id, attr_name ORDER BY updated_at DESC, attr_change_id DESC) = 1")
 
 
+def _merged_again(table: str, key: str) -> str:
+    """The audit row of a table merged twice from the same rows; any null key or cursor fails it."""
+    return f"""
+SELECT '{table}' AS table_name, 'merge' AS write_mode, CASE WHEN nulls > 0 THEN 'failed' ELSE 'ok' END AS status,
+       CASE WHEN nulls = 0 THEN newest END AS rows_read, CASE WHEN nulls = 0 THEN keys ELSE 0 END AS rows_in_target,
+       CASE WHEN nulls = 0 THEN mark END AS cursor_mark
+FROM (SELECT COUNT(*) FILTER ({key} IS NULL OR updated_at IS NULL) AS nulls, COUNT(DISTINCT {key}) AS keys,
+             MAX(updated_at) AS mark, COUNT(*) FILTER (updated_at >= (SELECT MAX(updated_at) FROM {table})) AS newest
+      FROM {table})"""
+
+
 MIXED_MODE_INGEST_SQL = f"""
 WITH s1 AS ({_contents(RUN_1)}), s2 AS ({_contents(RUN_2)}),
 m1 AS (SELECT MAX(updated_at) AS m FROM s1),
 b2 AS (SELECT * FROM s2 WHERE updated_at >= (SELECT m FROM m1)),
 merged AS (SELECT content_id FROM s1 WHERE content_id NOT IN (SELECT content_id FROM b2)
            UNION ALL SELECT content_id FROM b2)
-SELECT 'subscriptions' AS table_name, 'replace' AS write_mode, (SELECT COUNT(*) FROM subscriptions) AS rows_read,
-       (SELECT COUNT(*) FROM subscriptions) AS rows_in_target, CAST(NULL AS TIMESTAMP) AS cursor_mark
+{_merged_again("accounts", "account_id")}
 UNION ALL
-SELECT 'accounts', 'merge',
-       (SELECT COUNT(*) FROM accounts WHERE updated_at >= (SELECT MAX(updated_at) FROM accounts)),
-       (SELECT COUNT(DISTINCT account_id) FROM accounts), (SELECT MAX(updated_at) FROM accounts)
+{_merged_again("premium_features", "feature_id")}
 UNION ALL
-SELECT 'contents', 'merge', (SELECT COUNT(*) FROM b2), (SELECT COUNT(*) FROM merged),
-       COALESCE((SELECT MAX(updated_at) FROM b2), (SELECT m FROM m1))
+SELECT 'subscriptions', 'replace', 'ok', (SELECT COUNT(*) FROM subscriptions), (SELECT COUNT(*) FROM subscriptions), NULL
 UNION ALL
-SELECT 'premium_features', 'merge',
-       (SELECT COUNT(*) FROM premium_features
-        WHERE updated_at >= (SELECT MAX(updated_at) FROM premium_features)),
-       (SELECT COUNT(DISTINCT feature_id) FROM premium_features),
-       (SELECT MAX(updated_at) FROM premium_features)
+SELECT 'contents', 'merge', 'ok', (SELECT COUNT(*) FROM b2), (SELECT COUNT(*) FROM merged),
+       COALESCE((SELECT MAX(updated_at) FROM b2), (SELECT m FROM m1))
 """
 
 POLICY_INGEST_SQL = f"""

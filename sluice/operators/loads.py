@@ -42,7 +42,7 @@ class LoadResult:
 
     table_name: str
     write_mode: str
-    rows_read: int
+    rows_read: int | None      # None for a table that failed
     rows_written: int
     rows_in_target: int
     cursor_mark: object = None

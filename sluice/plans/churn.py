@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sluice.functions.days import fractional_day_diff, typed_lit
+from sluice.functions.days import MICROS_PER_DAY, fractional_day_diff, local_micros, typed_lit
 from sluice.operators.history import over_days, with_days, within_day
 from sluice.operators.latest import arrived_before, latest_per_key
 from sluice.plans.report import DEFAULT_PLAN, plan_ids
@@ -101,3 +101,49 @@ def churn_features(accounts: DataFrame, history: DataFrame, plans: DataFrame, ch
                     F.coalesce("on_enterprise", F.lit(False)).alias("on_enterprise"),
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("contents", "attributes", "changes_90d")],
                     "last_change", (~F.coalesce("kept", F.lit(False))).alias("churned")))
+
+
+def subscription_survival(accounts: DataFrame, history: DataFrame, plans: DataFrame, until: dt.datetime) -> DataFrame:
+    """Share of accounts still subscribed after each tenure at which any was lost (Kaplan-Meier).
+
+    Only an account's first stretch of subscription counts, in whole days.  One that
+    still runs at ``until`` is at risk for as long as it has run, and never lost.
+    """
+    known = (history.join(accounts.select("account_id"), "account_id", "left_semi")
+             .join(plans.select("subscription_id"), "subscription_id", "left_semi"))
+    stretches = (subscription_turns(known, until).groupBy("account_id")
+                 .agg(F.min(F.when(F.col("first"), F.col("at"))).alias("begun"),
+                      F.min(F.when(F.col("lost"), F.col("at"))).alias("ended")))
+    ended = F.coalesce("ended", typed_lit(until, "timestamp_ntz"))
+    days = F.floor((local_micros(ended) - local_micros("begun")) / MICROS_PER_DAY).cast("int")
+    tenures = stretches.groupBy(days.alias("tenure_days")).agg(
+        F.count("*").alias("accounts"), F.count("ended").alias("lost"))
+    # One row per day of tenure is left, so windows over all of them are small.
+    longer = Window.orderBy(F.desc("tenure_days")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.orderBy("tenure_days").rowsBetween(Window.unboundedPreceding, 0)
+    return (tenures.withColumn("at_risk", F.sum("accounts").over(longer)).where("lost > 0")
+            .withColumn("survival", F.product(1 - F.col("lost") / F.col("at_risk")).over(shorter))
+            .select("tenure_days", "at_risk", "lost", "survival"))
+
+
+def upgrade_cohorts(accounts: DataFrame, history: DataFrame, plans: DataFrame, last_month: dt.date,
+                    plan: str = DEFAULT_PLAN) -> DataFrame:
+    """Per month of creation and number of months since, the accounts that had reached ``plan`` by then."""
+    upgraded = (history.join(plan_ids(plans, plan), "subscription_id", "left_semi")
+                .groupBy("account_id").agg(F.min("start_date").alias("upgrade")))
+
+    def month(instant: str) -> Column:
+        return 12 * F.year(instant) + F.month(instant)
+
+    since = F.when(F.col("upgrade").isNotNull(), F.greatest(month("upgrade") - month("created_at"), F.lit(0)))
+    reached = (accounts.where("created_at is not null").join(upgraded, "account_id", "left")
+               .groupBy(F.trunc(F.col("created_at").cast("date"), "month").alias("cohort"), since.alias("since"))
+               .agg(F.count("*").alias("n")))
+    # From here on there are no more rows than pairs of months.
+    cohorts = reached.groupBy("cohort").agg(F.sum("n").alias("accounts")).where(F.col("cohort") <= F.lit(last_month))
+    months = F.sequence(F.lit(0), 12 * F.year(F.lit(last_month)) + F.month(F.lit(last_month)) - month("cohort"))
+    so_far = Window.partitionBy("cohort").orderBy("months_since")
+    return (cohorts.withColumn("months_since", F.explode(months))
+            .join(reached.withColumnRenamed("since", "months_since"), ["cohort", "months_since"], "left")
+            .withColumn("upgraded", F.coalesce(F.sum("n").over(so_far), F.lit(0)))
+            .select("cohort", "months_since", "accounts", "upgraded", (F.col("upgraded") / F.col("accounts")).alias("share")))

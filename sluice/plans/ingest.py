@@ -143,7 +143,7 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
     once.  Up to ``parallel_tables`` tables load at once, each from its own
     thread, so Spark runs their jobs side by side.  The audit rows, in the
     order the tables were asked for, are kept as a table in the dataset; a
-    failed table is recorded as 'failed' and, with ``raise_on_failure``, fails
+    failed table is recorded as 'failed', with no count of rows read, and, with ``raise_on_failure``, fails
     the run after the others have loaded.
 
     With ``run_id``, a retry of the same run skips every table that run
@@ -169,7 +169,7 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
             log.error("loading %s failed: %s", spec.name, exc)
             kept = dataset.table(spec.name).current()
             return loads.LoadResult(
-                spec.name, spec.mode, 0, 0, (kept.rows or 0) if kept else 0,
+                spec.name, spec.mode, None, 0, (kept.rows or 0) if kept else 0,
                 kept.mark if kept else None, status="failed", load_id=load_id,
                 error=str(exc))
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.days import typed_lit
 from sluice.operators.latest import latest_per_key
 from sluice.operators.loads import cursor_instant, cursor_value, rewrite_merged
 from sluice.operators.merge import append_new_keys, newest_wins
@@ -62,21 +63,39 @@ def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None
         raise RuntimeError(str(query.exception()))
 
 
+def _batch_facts(batch: DataFrame, keys: Sequence[str], cursor: str | None):
+    """The number of rows of a micro-batch, and its least and greatest cursor.
+
+    A null key or cursor is an error, as in batch loads: such a row could be neither
+    matched nor put in order, and the stream would never read it again.
+    """
+    needed = [*keys, *([cursor] if cursor else [])]
+    value = cursor_value(batch, cursor) if cursor else F.lit(None)
+    facts = batch.agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"),
+                      *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(needed)]).first()
+    missing = {c: facts[f"null_{i}"] for i, c in enumerate(needed) if facts[f"null_{i}"]}
+    if missing:
+        raise ValueError(f"a batch of {facts['rows']} rows has nulls in keys or cursor: {missing}")
+    return facts
+
+
 def merge_handler(target: StoredTable, keys: Sequence[str], order_by: Sequence[str],
                   buckets: int | None = None):
     """The per-micro-batch function of ``merge_stream``: ``(batch, batch_id) -> None``.
 
-    A batch that is applied again after a restart leaves the rows as they are.
+    A batch that is applied again after a restart leaves the rows as they are.  One with
+    a null key or cursor fails before anything is written, so its rows are read again.
     """
 
     def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
         return newest_wins(stored, newest, keys, order_by)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        newest = latest_per_key(batch, keys, order_by)
-        mark = cursor_instant(newest, order_by[0], newest.agg(F.max(cursor_value(newest, order_by[0]))).first()[0])
-        if mark is None:
+        facts = _batch_facts(batch, keys, order_by[0])
+        if not facts["rows"]:
             return
+        newest = latest_per_key(batch, keys, order_by)
+        mark = cursor_instant(newest, order_by[0], facts["greatest"])
         previous = target.current()
         data, extra, merged, rows = rewrite_merged(target, previous, newest, keys, buckets, combine)
         if previous is not None and previous.mark is not None:
@@ -101,20 +120,23 @@ def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
 
 
 def append_handler(target: StoredTable, keys: Sequence[str], cursor: str | None = None):
-    """The per-micro-batch function of ``append_stream``: ``(batch, batch_id) -> None``."""
+    """The per-micro-batch function of ``append_stream``: ``(batch, batch_id) -> None``.
+
+    A batch with a null key or cursor fails before anything is written.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        facts = _batch_facts(batch, keys, cursor)
+        if not facts["rows"]:
+            return
         previous = target.current()
         if previous is None:
             new_rows = batch.dropDuplicates(list(keys))
         else:
             stored = target.read(previous)
             if cursor is not None:
-                low = batch.agg(F.min(cursor)).first()[0]
-                if low is None:
-                    return
-                stored = stored.filter(F.col(cursor) >= F.lit(low).cast(
-                    stored.schema[cursor].dataType))
+                low = cursor_instant(batch, cursor, facts["least"])
+                stored = stored.filter(F.col(cursor) >= typed_lit(low, stored.schema[cursor].dataType))
             new_rows = append_new_keys(stored, batch, keys)
         folder = target.write_data(new_rows)
         added = target.spark.read.schema(new_rows.schema).parquet(

@@ -14,11 +14,7 @@ import pytest
 
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
-MODULES = ["reporting", "churn", "incremental", "upkeep", "loading", "scans", "streams"]
-
-# Loads that reject null cursors fail a table on the odd copy by design; they
-# are checked on the odd copy in their own tests.
-CLEAN_ONLY = {"mixed_mode_ingest"}
+MODULES = ["reporting", "churn", "activity", "incremental", "upkeep", "loading", "scans", "streams"]
 
 
 def _cases():
@@ -43,8 +39,6 @@ def test_every_job_module_has_statements():
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module_name,name", CASES)
 def test_job_matches_reference_sql(spark, module_name, name, folder):
-    if folder == "odd" and name in CLEAN_ONLY:
-        pytest.skip("fails a table on null cursors by design; see test_ingest")
     module = importlib.import_module(f"sluice.jobs.{module_name}")
     source = data_dir(folder)
     df = getattr(module, name)(spark, source)

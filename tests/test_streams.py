@@ -118,3 +118,19 @@ def test_two_streams_fill_one_table(spark, workdir):
         changelog.merge_handler(store.table("contents"), ["content_id"], ["updated_at", "change_seq"])(rows, 0)
     assert store.table("history").read().count() == changes.select("change_seq").distinct().count()
     assert store.table("contents").read().count() == changes.select("content_id").distinct().count()
+
+
+def test_a_batch_with_a_null_key_or_cursor_fails_before_anything_is_written(spark, workdir):
+    rows = ParquetSource(spark, data_dir("sf0.001")).read("content_changes").drop("arrived_at")
+    store = Dataset(spark, workdir, "store")
+    handlers = [changelog.append_handler(store.table("history"), ["change_seq"], cursor="updated_at"),
+                changelog.merge_handler(store.table("contents"), ["content_id"], ["updated_at", "change_seq"])]
+    for handler, table, key in zip(handlers, ("history", "contents"), ("change_seq", "content_id")):
+        handler(rows, 0)
+        before = store.table(table).current().version
+        no_cursor = rows.limit(1).withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+        for broken in (no_cursor, rows.limit(5).union(no_cursor), rows.withColumn(key, F.lit(None).cast("bigint"))):
+            with pytest.raises(ValueError, match="null"):
+                handler(broken, 1)
+        handler(rows.limit(0), 1)
+        assert store.table(table).current().version == before
