@@ -63,7 +63,7 @@ def _key_nulls(keys: Sequence[str]):
     return cond
 
 
-def _with_load_id(df: DataFrame, load_id: str | None) -> DataFrame:
+def with_load_id(df: DataFrame, load_id: str | None) -> DataFrame:
     return df if load_id is None else df.withColumn("_load_id", F.lit(load_id))
 
 
@@ -164,7 +164,7 @@ def replace_load(target: StoredTable, rows: DataFrame, cursor: str | None = None
                           version=done.version, load_id=load_id)
     if buckets and not keys:
         raise ValueError(f"{target.name}: bucketing needs key columns")
-    rows = _with_load_id(rows, load_id)
+    rows = with_load_id(rows, load_id)
     observed, obs = _observe(rows, target.name, cursor)
     folder, entries = _write_rows(target, observed, None, keys, buckets)
     metrics = _observed(obs, rows, cursor)
@@ -201,27 +201,27 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
     mark_type = _mark_type(rows, cursor)
     layout = target.layout(previous)
     if not keys:
-        observed, obs = _observe(_with_load_id(rows, load_id), target.name, cursor)
+        observed, obs = _observe(with_load_id(rows, load_id), target.name, cursor)
         folder, entries = _write_rows(target, observed, layout)
         metrics = _observed(obs, rows, cursor)
         _check(metrics, target.name)
         metrics["rows"] = _written_rows(target, folder, observed.schema)
         return _publish_append(target, previous, folder, entries, metrics, metrics["rows"],
-                               rows if load_id is None else _with_load_id(rows, load_id),
+                               rows if load_id is None else with_load_id(rows, load_id),
                                mark_type, move_mark, run_id, load_id)
 
-    staged = _stage(target, rows, keys, cursor, cursor, run_id, scratch,
+    staged = stage(target, rows, keys, cursor, cursor, run_id, scratch,
                     buckets=layout.count if layout is not None else None)
     metrics, staging = staged.metrics, staged.path
     if metrics["rows"] == 0:
-        _discard(target, staging)
+        discard(target, staging)
         return _unchanged(target, previous, "append", load_id)
     if previous is None and load_id is None:
         added = staged.rows.count()
         data, _ = _adopt(target, staged, keys)
         result = _publish_append(target, None, data[0], None, metrics, added, staged.rows,
                                  mark_type, move_mark, run_id, load_id)
-        _discard(target, staging)
+        discard(target, staging)
         return result
     if previous is not None:
         if layout is not None:
@@ -235,12 +235,12 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
         new_rows = append_new_keys(stored, staged.rows, keys)
     else:
         new_rows = staged.rows
-    new_rows = _with_load_id(new_rows, load_id)
+    new_rows = with_load_id(new_rows, load_id)
     folder, entries = _write_rows(target, new_rows, layout)
     added = _written_rows(target, folder, new_rows.schema)
     result = _publish_append(target, previous, folder, entries, metrics, added, new_rows,
                              mark_type, move_mark, run_id, load_id)
-    _discard(target, staging)
+    discard(target, staging)
     return result
 
 
@@ -284,7 +284,7 @@ class _Staged:
     touched: set[int] | None   # buckets holding staged rows (bucketed only)
 
 
-def _stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch,
+def stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch,
            buckets=None) -> _Staged:
     """Write the batch once, then its newest row per key, both as written tables.
 
@@ -338,7 +338,7 @@ def _adopt(target: StoredTable, staged: _Staged, keys) -> tuple[list[str], dict
     return layout.data(), {"buckets": layout.to_json()}
 
 
-def _discard(target: StoredTable, staging: str) -> None:
+def discard(target: StoredTable, staging: str) -> None:
     """Remove a staging folder this load created."""
     fs, jpath = hadoop_fs(target.spark, staging)
     fs.delete(jpath, True)
@@ -375,13 +375,13 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         return LoadResult(target.name, "merge", 0, 0, done.rows or 0, done.mark,
                           version=done.version, load_id=load_id)
     previous = target.current()
-    staged = _stage(target, rows, keys, cursor, tiebreak, run_id, scratch,
+    staged = stage(target, rows, keys, cursor, tiebreak, run_id, scratch,
                     buckets=buckets)
     metrics, staging = staged.metrics, staged.path
     if on_staged is not None:
         on_staged(staged.rows)
     if metrics["rows"] == 0:
-        _discard(target, staging)
+        discard(target, staging)
         return _unchanged(target, previous, "merge", load_id)
     written = staged.rows.count()
     mark = previous.mark if previous else None
@@ -392,13 +392,13 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         data, extra = _adopt(target, staged, keys)
         in_target = written
     else:
-        batch = _with_load_id(staged.rows, load_id)
+        batch = with_load_id(staged.rows, load_id)
         data, extra, merged, in_target = rewrite_merged(
             target, previous, batch, keys, staged.buckets,
             lambda stored, new: upsert(stored, new, keys), touched=staged.touched)
     commit = target.publish(data, merged.schema, mark=mark, mark_type=_mark_type(rows, cursor),
                             rows=in_target, mode="merge", run_id=run_id, extra=extra)
-    _discard(target, staging)
+    discard(target, staging)
     return LoadResult(target.name, "merge", metrics["rows"], written, in_target, commit.mark,
                       version=commit.version, load_id=load_id)
 

@@ -22,6 +22,7 @@ from sluice.functions.columns import drop_columns, select_columns
 from sluice.functions.types import TypeRule, map_types
 from sluice.operators import loads
 from sluice.operators.limits import limited_rows
+from sluice.sinks.catalog import CatalogTable
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import TableSource
 
@@ -44,6 +45,11 @@ class TableSpec:
     to that many chunks of rows, also without moving the mark.  ``buckets``
     keeps a keyed table in that many hash buckets of its key, so merges
     rewrite only the buckets their batch touches.
+
+    With a ``table_format`` that merges row by row, such as ``iceberg`` or ``delta``,
+    the table is kept in that format and read by its catalogue name.  Its mark is its
+    greatest cursor, so a bounded range must end at or below that, and appends need
+    keys, so that a retry adds nothing twice.
     """
 
     name: str
@@ -63,6 +69,7 @@ class TableSpec:
     type_rule: TypeRule | None = None
     insert_only: bool = True
     buckets: int | None = None
+    table_format: str | None = None
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -73,6 +80,8 @@ class TableSpec:
             raise ValueError(f"{self.name}: a merge needs a cursor column")
         if self.buckets is not None and (not self.keys or self.buckets < 1):
             raise ValueError(f"{self.name}: buckets need key columns and a positive count")
+        if self.table_format and (self.chunks is not None or self.mode == "append" and not self.keys):
+            raise ValueError(f"{self.name}: a table format takes no chunks, and appends to it need key columns")
         if self.cursor and self.cursor in self.exclude and self.mode != "replace":
             raise ValueError(f"{self.name}: the cursor column cannot be excluded")
 
@@ -106,6 +115,8 @@ class IngestError(RuntimeError):
 def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
                load_id: str | None = None, run_id: str | None = None) -> loads.LoadResult:
     """Load one table according to its spec."""
+    if spec.table_format:
+        return load_catalog_table(source, CatalogTable(dataset, spec.name, spec.table_format), spec, load_id)
     target = dataset.table(spec.name)
     df = spec.frame(source)
     bounded = spec.start is not None or spec.end is not None
@@ -130,6 +141,30 @@ def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
                             buckets=spec.buckets)
 
 
+def load_catalog_table(source: TableSource, target: CatalogTable, spec: TableSpec,
+                       load_id: str | None = None) -> loads.LoadResult:
+    """Load one table through a format with row-level merges."""
+    df = spec.frame(source)
+    mark = target.mark(spec.cursor) if spec.cursor and spec.mode != "replace" else None
+    if spec.start is not None or spec.end is not None:
+        if mark is None or spec.end is None or spec.end > mark:
+            raise ValueError(f"{spec.name}: a range must end at or below the mark {mark}, which it would move")
+        df = loads.range_batch(df, spec.cursor, spec.start, spec.end)
+    elif spec.cursor:
+        df = loads.cursor_batch(df, spec.cursor, mark)
+    return target.load(df, spec.mode, spec.keys, spec.cursor, spec.tiebreak, load_id)
+
+
+def _kept(dataset: Dataset, spec: TableSpec) -> tuple[int, object]:
+    """The rows and the mark that a table has after a failed load."""
+    if spec.table_format:
+        table = CatalogTable(dataset, spec.name, spec.table_format)
+        exists = dataset.spark.catalog.tableExists(table.name)
+        return (table.read().count() if exists else 0), (table.mark(spec.cursor) if spec.cursor else None)
+    kept = dataset.table(spec.name).current()
+    return ((kept.rows or 0), kept.mark) if kept else (0, None)
+
+
 def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
            specs: Sequence[TableSpec], tables: Iterable[str] | None = None,
            full_refresh: Iterable[str] | bool = (), stamp_load_id: bool = False,
@@ -167,11 +202,9 @@ def ingest(spark: SparkSession, source: TableSource, dataset: Dataset,
             return load_table(source, dataset, spec, load_id=load_id, run_id=table_run)
         except Exception as exc:
             log.error("loading %s failed: %s", spec.name, exc)
-            kept = dataset.table(spec.name).current()
-            return loads.LoadResult(
-                spec.name, spec.mode, None, 0, (kept.rows or 0) if kept else 0,
-                kept.mark if kept else None, status="failed", load_id=load_id,
-                error=str(exc))
+            rows, mark = _kept(dataset, spec)
+            return loads.LoadResult(spec.name, spec.mode, None, 0, rows, mark,
+                                    status="failed", load_id=load_id, error=str(exc))
 
     # Tables are independent: their Spark jobs run side by side, each table's
     # own steps stay in order.

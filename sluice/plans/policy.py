@@ -105,15 +105,21 @@ def database_registry(source: TableSource) -> list[TableSpec]:
 def policy_ingest(spark: SparkSession, source: TableSource, root: str, instant=None,
                   env: str = "local", tables: Iterable[str] | None = None,
                   full_refresh: Iterable[str] | bool = (), base: str = "churn",
-                  run_id: str | None = None) -> DataFrame:
+                  run_id: str | None = None, table_format: str | None = None) -> DataFrame:
     """Load the registered tables for one environment and return the run's audit.
 
     With an ``instant``, contents are rebuilt from their change logs as of then; without one, all
     tables are read by name and merged on the keys that the source declares.
     A retry with the same ``run_id`` reuses that run's dataset (for ``local``)
     and skips the tables the first attempt already published.
+
+    With a ``table_format`` all tables are kept in it, under the dataset's name in the
+    catalogue; an environment that starts empty on every run then replaces them all.
     """
     dataset = environment_dataset(spark, root, base, env, run_id)
     specs = database_registry(source) if instant is None else content_registry(instant)
+    if table_format:
+        specs = [replace(spec, table_format=table_format, buckets=None) for spec in specs]
+        full_refresh = True if environment(env).fresh_each_run else full_refresh
     return ingest(spark, source, dataset, specs, tables=tables,
                   full_refresh=full_refresh, run_id=run_id)

@@ -47,12 +47,45 @@ class CatalogTable:
             if self.stored.exists():
                 self.dataset.register(self.stored.name)
         elif not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.dataset.name}`")
-            rows.writeTo(self.name).using(self.table_format).create()
+            self._create(rows)
         else:
-            same_key = " AND ".join(f"{self.name}.`{k}` = batch.`{k}`" for k in keys)
-            (rows.alias("batch").mergeInto(self.name, F.expr(same_key))
-             .whenMatched().updateAll().whenNotMatched().insertAll().merge())
+            self._matched(rows, keys).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+    def _create(self, rows: DataFrame) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.dataset.name}`")
+        writer = rows.writeTo(self.name).using(self.table_format)
+        writer.replace() if self.spark.catalog.tableExists(self.name) else writer.create()
+
+    def _matched(self, rows: DataFrame, keys: Sequence[str]):
+        same_key = " AND ".join(f"{self.name}.`{k}` = batch.`{k}`" for k in keys)
+        return rows.alias("batch").mergeInto(self.name, F.expr(same_key))
+
+    def load(self, rows: DataFrame, mode: str, keys: Sequence[str] = (), cursor: str | None = None,
+             tiebreak: str | None = None, load_id: str | None = None) -> loads.LoadResult:
+        """Load a batch through the table format: ``replace``, or by key ``append`` or ``merge``.
+
+        As in the plain store, a null key or cursor fails before anything changes, the
+        newest row per key counts, and an append leaves stored keys as they are.  A load
+        by key can be repeated without changing a row.
+        """
+        staged = None
+        if mode == "replace":
+            if cursor and not rows.where(F.col(cursor).isNull()).isEmpty():
+                raise ValueError(f"{self.name}: rows with a null cursor")
+            self._create(loads.with_load_id(rows, load_id))
+        else:
+            staged = loads.stage(self.stored, rows, keys, cursor, tiebreak, None, None)
+            batch = loads.with_load_id(staged.rows, load_id)
+            if mode == "merge" or not self.spark.catalog.tableExists(self.name):
+                self.merge(batch, keys, cursor)
+            else:
+                self._matched(batch, keys).whenNotMatched().insertAll().merge()
+        held = self.read().count()
+        read, written = (staged.metrics["rows"], staged.rows.count()) if staged else (held, held)
+        if staged:
+            loads.discard(self.stored, staged.path)
+        return loads.LoadResult(self.stored.name, mode, read, written, held,
+                                self.mark(cursor) if cursor else None, load_id=load_id)
 
     def read(self) -> DataFrame:
         """The table's rows, read by its catalogue name."""

@@ -23,7 +23,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="sluice-tests", shuffle_partitions=8,
-                            extra={"spark.ui.enabled": "false"})
+                            extra={"spark.ui.enabled": "false",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="sluice-test-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-test-ckpt-"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
-from sluice.__main__ import main, parser
+from sluice.__main__ import main, open_source, parser
 from tests.conftest import data_dir
 
 
@@ -31,3 +32,12 @@ def test_unknown_environment_is_refused():
     with pytest.raises(SystemExit):
         parser().parse_args(["ingest", "--source", "s", "--root", "r", "--at", "2025-01-01",
                              "--env", "staging"])
+
+
+def test_a_jdbc_url_names_a_database(spark, workdir):
+    options = os.path.join(workdir, "options.json")
+    with open(options, "w") as file:  # made-up credentials
+        json.dump({"user": "reader", "password": "made-up", "schema": "crm"}, file)
+    source = open_source(spark, "jdbc:postgresql://db/crm", options)
+    assert (source.url, source.schema) == ("jdbc:postgresql://db/crm", "crm")
+    assert source.options == {"user": "reader", "password": "made-up"}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from sluice.operators.deletions import live_rows, sync_table
 from sluice.operators.history import version_history
 from sluice.plans.churn import subscription_turns
+from sluice.plans.ingest import TableSpec, ingest
 from sluice.plans.policy import policy_ingest
 from sluice.sinks.catalog import CatalogTable
 from sluice.sinks.store import Dataset
@@ -83,3 +86,37 @@ def test_a_merged_table_without_a_declared_key_fails_before_anything_is_written(
     with pytest.raises(ValueError, match="contents: a merge needs key columns"):
         policy_ingest(spark, ParquetSource(spark, f"{workdir}/source"), f"{workdir}/lake", env="dev")
     assert Dataset(spark, f"{workdir}/lake", "churn_dev").table_names() == []
+
+
+def test_loads_hand_their_merges_to_the_table_format(spark, workdir, monkeypatch):
+    # No format with row-level merges is installed here: Parquet stands in for one, and merges are recorded.
+    merges = []
+
+    class Recorder:
+        def __init__(self, batch, table):
+            self.calls = [table, sorted(map(tuple, batch.select("id", "at").collect()))]
+
+        def __getattr__(self, name):
+            return lambda *args: self.calls.append(name) or (merges.append(self.calls) if name == "merge" else self)
+
+    monkeypatch.setattr(type(spark.range(1)), "mergeInto", lambda batch, table, condition: Recorder(batch, table))
+    name = f"lake_{os.path.basename(workdir).replace('-', '_')}"
+    dataset, source = Dataset(spark, workdir, name), f"{workdir}/source/items.parquet"
+    merge = TableSpec("items", mode="merge", keys=("id",), cursor="at", table_format="parquet")
+
+    def load(rows, spec):
+        spark.createDataFrame(rows, "id int, at int").write.mode("overwrite").parquet(source)
+        return ingest(spark, ParquetSource(spark, f"{workdir}/source"), dataset, [spec], raise_on_failure=False).first()
+
+    first = load([(1, 5), (1, 7), (2, 6)], merge)
+    assert (first.status, first.rows_read, first.rows_written, first.rows_in_target, first.cursor_mark) == ("ok", 3, 2, 2, "7")
+    assert load([(1, 6), (3, 7), (3, 9)], merge).rows_read == 2
+    load([(4, 8)], replace(merge, mode="append"))
+    assert merges == [
+        [f"{name}.items", [(3, 9)], "whenMatched", "updateAll", "whenNotMatched", "insertAll", "merge"],
+        [f"{name}.items", [(4, 8)], "whenNotMatched", "insertAll", "merge"]]
+    for rows, spec in (([(None, 9)], merge), ([(1, 5)], replace(merge, start=1, end=9))):
+        failed = load(rows, spec)
+        assert (failed.status, failed.rows_read, failed.rows_in_target, failed.cursor_mark) == ("failed", None, 2, "7")
+    assert len(merges) == 2
+    assert load([(8, 1), (8, 1)], replace(merge, name="all", source_table="items", mode="replace")).rows_in_target == 2
