@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.storage import written
+from sluice.llm.storage import settled, written
 
 
 def star_step(edges: DataFrame, to_larger: bool) -> DataFrame:
     """Links each node's neighbours (larger ones, or smaller ones and itself) to its least neighbour.
 
     ``edges`` has rows (a, b) with a > b.  The least neighbour is a partial
-    aggregate, and the join with it has one row per node on one side, so a node
-    that most edges touch can be split over tasks.
+    aggregate, written before it is joined with one row per node, so that Spark can
+    split a node that most edges touch.
     """
     if to_larger:
         near = edges.union(edges.select("b", "a")).toDF("node", "other")
     else:
         near = edges.toDF("node", "other")
     least = near.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
+    least = written(least.select("node", F.least("node", "least").alias("least")), "least-neighbours")
     linked = near.join(least, "node")
     if to_larger:
         linked = linked.where("other > node").select("other", "least")
@@ -39,10 +39,10 @@ def components(edges: DataFrame) -> DataFrame:
     nodes are left out.
     """
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
+    edges = written(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct(), "links")
     before = None
     while True:
-        edges = written(star_step(star_step(edges, True), False), "components")
+        edges = settled(lambda: star_step(star_step(edges, True), False), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.toDF("node", "component")

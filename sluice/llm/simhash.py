@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     hashed = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle)
                                  .alias("fingerprint")), "fingerprints")
     groups = grouped(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
-    least = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    groups = written(groups, "groups")
+    least = written(groups.groupBy("group").agg(F.min("first_id").alias("component_id")), "least-ids")
     return (hashed.join(groups.join(least, "group").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 

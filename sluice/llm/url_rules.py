@@ -8,6 +8,7 @@ that first turns it away then tells for certain whether it is listed.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +16,25 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import written
 
-#: Bits per key and hash functions of each filter.
-BITS_PER_KEY, HASHES = 12, 5
-#: Keys that one filter may hold, so that no more than 3 MB go to every executor.
+#: Bits per key of a filter at least; more where many other keys are tested against few held.
+BITS_PER_KEY = 12
+#: Keys that a list may have, so that no filter is more than some 10 MB, sent to every executor.
 MOST_KEYS = 2_000_000
 
 
 class BloomFilter:
-    """A Bloom filter as a constant array of 64-bit words, tested by SQL functions."""
+    """A Bloom filter as a constant array of 64-bit words, tested by SQL functions.
 
-    def __init__(self, keys: DataFrame, level: int):
-        count = keys.count()
-        if count > MOST_KEYS:
-            raise ValueError(f"{count} keys are more than one filter may hold ({MOST_KEYS}): split the list")
-        self.level, self.bits = level, -(-max(count, 1) * BITS_PER_KEY // 64) * 64
+    It is sized so that of ``others``, the number of keys not held that are tested, no
+    more than about a quarter as many as the keys held pass by chance.
+    """
+
+    def __init__(self, keys: DataFrame, level: int, others: int):
+        self.count = keys.count()
+        held = max(self.count, 1)
+        per_key = max(BITS_PER_KEY, math.ceil(math.log2(max(4 * others / held, 1)) / math.log(2)))
+        self.hashes = round(per_key * math.log(2)) if per_key > BITS_PER_KEY else 5
+        self.level, self.bits = level, -(-held * per_key // 64) * 64
         place = keys.select(F.explode(F.array(*self.places(F.col("key")))).alias("place"))
         word = place.groupBy(F.floor(F.col("place") / 64).alias("word"))
         held = {r["word"]: r["bits"] for r in word.agg(
@@ -37,10 +43,10 @@ class BloomFilter:
         self.words = F.split(F.lit(words), ",").cast("array<bigint>")  # folded once, when the query is planned
 
     def places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.level), F.lit(i)), F.lit(self.bits)) for i in range(HASHES)]
+        return [F.pmod(F.xxhash64(key, F.lit(self.level), F.lit(i)), F.lit(self.bits)) for i in range(self.hashes)]
 
     def holds(self, key: Column) -> Column:
-        """True for every key held, and by chance for about one in 300 others."""
+        """True for every key held, and by chance for one in 300 others at most."""
         held = F.lit(True)
         for place in self.places(key):
             held &= F.getbit(F.get(self.words, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
@@ -51,16 +57,21 @@ class Cascade:
     """Exact membership of ``listed`` for every key in ``universe``.
 
     Both have one column, ``key``.  Only keys that pass a filter wrongly are ever
-    joined with the list, while the cascade is built.
+    joined with the list, while the cascade is built.  The first filter grows with the
+    logarithm of the universe, so such keys stay fewer than those listed whatever the
+    universe holds.  A list may have ``MOST_KEYS`` keys.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         held, others = listed.where("key is not null").distinct(), universe.where("key is not null")
-        self.filters = [BloomFilter(held, 0)]
+        listed_keys = held.count()
+        if listed_keys > MOST_KEYS:
+            raise ValueError(f"{listed_keys} listed keys are more than {MOST_KEYS}: split the list")
+        self.filters = [BloomFilter(held, 0, others.count())]
         others = others.where(self.filters[0].holds(F.col("key"))).distinct().join(held, "key", "left_anti")
         passed = written(others, "passed-keys")
         while not passed.isEmpty():
-            self.filters.append(BloomFilter(passed, len(self.filters)))
+            self.filters.append(BloomFilter(passed, len(self.filters), self.filters[-1].count))
             held, passed = passed, written(held.where(self.filters[-1].holds(F.col("key"))), "passed-keys")
 
     def lists(self, key: Column) -> Column:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from sluice.llm import chunks, minhash, packing, queries
+from sluice.llm import chunks, minhash, packing, queries, url_rules
 from sluice.llm.bpe import BytePairEncoder, token_count
 from sluice.llm.chat import perspectives
 from sluice.llm.components import components
@@ -170,6 +170,35 @@ def test_repeated_passages_are_cut_once(spark, odd_docs):
     assert docs.columns == [c for c in chunks.remove_repeats(docs).columns if c != "removed"] + ["removed"]
 
 
+def test_passages_equal_a_search_from_text_to_text(spark):
+    rng = random.Random(21)
+    shared = [prose(300 + i, 5 + 9 * i) for i in range(8)]
+    texts = [" ".join(x for i in range(6) for x in (prose(rng.randrange(10**6), rng.randrange(9)), rng.choice(shared)))
+             for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        _, _, digests = chunks.passages(text.encode(), 12)
+        repeats = set()
+        for number, digest in enumerate(digests):
+            if digest in seen:
+                repeats.add((number, digest))
+            seen.add(digest)
+        expected[doc_id] = chunks.cut_out(text, repeats, 12)
+    earlier = set()
+    for r in chunks.remove_repeats(docs).orderBy("doc_id").collect():
+        assert (r["text"], r["removed"]) == expected[r["doc_id"]]
+        words = texts[r["doc_id"]].split()
+        if r["doc_id"] % 5 == 0:  # what goes has stood somewhere before, 12 words in a row
+            own = [tuple(words[i:i + 12]) for i in range(len(words) - 11)]
+            known = earlier | {x for i, x in enumerate(own) if x in own[:i]}
+            for passage in r["removed"]:
+                cut = passage.split()
+                assert any(tuple(cut[i:i + 12]) in known for i in range(len(cut) - 11))
+        earlier |= {tuple(words[i:i + 12]) for i in range(len(words) - 11)}
+    assert chunks.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_are_cut_from_texts_without_blanks(spark):
     def signs(seed: int, n: int, first: int = 0x4E00) -> str:
         """Made-up text of ``n`` characters without a blank."""
@@ -247,6 +276,16 @@ def test_a_cascade_is_exact_for_all_keys(spark):
     assert keys.where(cascade.lists(F.col("key")) != F.col("listed")).count() == 0
 
 
+def test_a_short_list_is_exact_among_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "MOST_KEYS", 60)
+    keys = spark.range(300_000).select(F.concat(F.lit("key"), "id").alias("key"), (F.col("id") % 6000 == 0).alias("listed"))
+    cascade = Cascade(keys.where("listed").select("key"), keys.select("key"))
+    assert all(f.count <= 60 for f in cascade.filters)
+    assert keys.where(cascade.lists(F.col("key")) != F.col("listed")).count() == 0
+    with pytest.raises(ValueError, match="split the list"):
+        Cascade(keys.limit(61).select("key"), keys.select("key"))
+
+
 def test_limits_equal_sums_over_all_documents(spark):
     lengths = [0, 0, 1, 5, 5, 1023, 1024, 3000, 3000, 70_000]
     docs = spark.createDataFrame([(n,) for n in lengths], "n_tokens bigint")

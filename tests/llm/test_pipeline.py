@@ -6,6 +6,7 @@ import importlib
 import os
 import sys
 
+from sluice.llm.storage import settled, written
 from tests.conftest import data_dir
 from tests.llm.test_operators import prose
 
@@ -33,6 +34,17 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, workdir):
     assert pipeline.run(spark, workdir).count() == 0
 
 
+def test_tables_written_on_the_way_are_removed(spark):
+    def make():
+        folders.extend(map(os.path.dirname, (step := written(spark.range(3).toDF("n"), "step")).inputFiles()))
+        return step.selectExpr("n + 1 AS n")
+
+    folders = []
+    result = settled(make, "result")
+    assert sorted(r["n"] for r in result.collect()) == [1, 2, 3]
+    assert folders and not any(os.path.exists(f.removeprefix("file://")) for f in folders)
+
+
 def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
     texts = [prose(100 + i, 80) for i in range(7)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]),
