@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from sluice.jobs.incremental import contents_at
 from sluice.jobs.literals import utc_ts
 from sluice.operators import loads
+from sluice.operators.children import merge_with_children, read_children
 from sluice.operators.deletions import live_rows, sync_table
 from sluice.operators.history import version_history
 from sluice.operators.latest import arrived_before, latest_per_key, snapshot_as_of
 from sluice.operators.reconcile import missed_below_mark
+from sluice.plans import referential
 from sluice.plans.policy import CONTENT_BUCKETS
 from sluice.session import scratch_dir
 from sluice.sinks.catalog import CatalogTable
@@ -47,6 +49,28 @@ def contents_delete_sync(spark: SparkSession, source_dir: str, instants=SYNC_RUN
     return live_rows(dataset, "contents")
 
 
+def referential_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five tables loaded in the order of their foreign keys; the missing parents and the rows they held back."""
+    source = ParquetSource(spark, source_dir)
+    tables = source.read_many(["accounts", "accounts_subscription", "subscriptions"]) | {
+        "contents": latest_per_key(source.read("content_changes"), ["content_id"], ["updated_at", "change_seq"]),
+        "content_attributes": latest_per_key(source.read("content_attribute_changes"), ["content_id", "attr_name"],
+                                             ["updated_at", "attr_change_id"])}
+    dataset = Dataset(spark, scratch_dir(spark, "referential_load"), "store")
+    return referential.referential_load(dataset, tables, source.read("table_constraints"))
+
+
+def contents_child_load(spark: SparkSession, source_dir: str, instants=MERGE_RUNS) -> DataFrame:
+    """Contents merged at each instant, with their tags as rows of a child table; the child table."""
+    source = ParquetSource(spark, source_dir)
+    dataset = Dataset(spark, scratch_dir(spark, "contents_child_load"), "store")
+    for instant in instants:
+        batch = loads.cursor_batch(contents_at(source, instant), "updated_at", dataset.table("contents").mark())
+        merge_with_children(dataset, "contents", "contents_tags", batch, ["content_id"], "updated_at", "change_seq",
+                            "tags", "tag", CONTENT_BUCKETS)
+    return read_children(dataset, "contents", "contents_tags").select("content_id", "position", "tag", "change_seq")
+
+
 def merge_catalog_table(spark: SparkSession, source_dir: str, instants=MERGE_RUNS, namespace: str = "content_lake",
                         table_format: str | None = None) -> DataFrame:
     """Contents merged into a catalogue table at each instant; ``last_run`` is the run that last took a row."""
@@ -128,6 +152,12 @@ WITH {_runs_sql("content", MERGE_RUNS, "content_id", "updated_at", "updated_at D
 SELECT content_id, * EXCLUDE (content_id, arrived_at) FROM content_t{len(MERGE_RUNS)}
 """
 
+CONTENTS_CHILD_LOAD_SQL = f"""
+WITH {_runs_sql("content", MERGE_RUNS, "content_id", "updated_at", "updated_at DESC, change_seq DESC", True)}
+SELECT content_id, CAST(UNNEST(range(1, len(tags) + 1)) AS INT) AS position, UNNEST(tags) AS tag, change_seq
+FROM content_t{len(MERGE_RUNS)}
+"""
+
 
 def _missed_sql(table: str, run: int, key: str, cursor: str, columns: str) -> str:
     s, t, m = f"{table}_s{run}", f"{table}_t{run}", f"{table}_m{run}"
@@ -148,3 +178,27 @@ WITH {_runs_sql("family", DRIFT_RUNS, "rfam_acc", "updated", "updated DESC, chan
      "rfam_id description type num_seed num_full gathering_cutoff created updated"),
     ("genome", run, "upid", "created",
      "assembly_acc scientific_name ncbi_id total_length num_families circular created")))
+
+
+REFERENTIAL_LOAD_SQL = """
+WITH contents AS (SELECT * FROM content_changes QUALIFY row_number() OVER (
+                      PARTITION BY content_id ORDER BY updated_at DESC, change_seq DESC) = 1),
+loaded AS (SELECT content_id FROM contents WHERE account_id IS NULL OR account_id IN (SELECT account_id FROM accounts)),
+attributes AS (SELECT * FROM content_attribute_changes QUALIFY row_number() OVER (
+                   PARTITION BY content_id, attr_name ORDER BY updated_at DESC, attr_change_id DESC) = 1),
+links AS (
+    SELECT 'accounts_subscription' AS table_name, 'history_account_fk' AS constraint_name,
+           'accounts' AS referenced_table, account_id AS missing_key, 1 AS load_step
+    FROM accounts_subscription WHERE account_id NOT IN (SELECT account_id FROM accounts)
+    UNION ALL
+    SELECT 'accounts_subscription', 'history_plan_fk', 'subscriptions', subscription_id, 1
+    FROM accounts_subscription WHERE subscription_id NOT IN (SELECT subscription_id FROM subscriptions)
+    UNION ALL
+    SELECT 'contents', 'contents_account_fk', 'accounts', account_id, 1
+    FROM contents WHERE account_id NOT IN (SELECT account_id FROM accounts)
+    UNION ALL
+    SELECT 'content_attributes', 'attributes_content_fk', 'contents', content_id, 2
+    FROM attributes WHERE content_id NOT IN (SELECT content_id FROM loaded))
+SELECT table_name, constraint_name, referenced_table, missing_key, COUNT(*) AS held_rows, load_step
+FROM links GROUP BY ALL
+"""

@@ -9,11 +9,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from sluice.operators.children import merge_with_children, read_children
 from sluice.operators.deletions import live_rows, sync_table
 from sluice.operators.history import version_history
 from sluice.plans.churn import subscription_turns
 from sluice.plans.ingest import TableSpec, ingest
 from sluice.plans.policy import policy_ingest
+from sluice.plans.referential import referential_load
 from sluice.sinks.catalog import CatalogTable
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
@@ -120,3 +122,50 @@ def test_loads_hand_their_merges_to_the_table_format(spark, workdir, monkeypatch
         assert (failed.status, failed.rows_read, failed.rows_in_target, failed.cursor_mark) == ("failed", None, 2, "7")
     assert len(merges) == 2
     assert load([(8, 1), (8, 1)], replace(merge, name="all", source_table="items", mode="replace")).rows_in_target == 2
+
+
+def test_rows_without_a_parent_are_held_back_with_those_that_refer_to_them(spark, workdir):
+    declared = spark.createDataFrame(
+        [("a", "a_pk", "PRIMARY KEY", "a_id", 1), ("b", "b_pk", "PRIMARY KEY", "b_id", 1), ("b", "b_a", "FOREIGN KEY", "a_id", 1),
+         ("c", "c_b", "FOREIGN KEY", "b_id", 1), ("c", "c_a", "FOREIGN KEY", "a_id", 1)],
+        "table_name string, constraint_name string, constraint_type string, column_name string, position int")
+    tables = {"c": spark.createDataFrame([(1, 10), (9, 11), (None, None), (1, 11)], "a_id int, b_id int"),
+              "b": spark.createDataFrame([(10, 1), (11, 9), (12, None)], "b_id int, a_id int"),
+              "a": spark.createDataFrame([(1,), (2,)], "a_id int")}
+    dataset = Dataset(spark, workdir, "store")
+    report = sorted(tuple(r) for r in referential_load(dataset, tables, declared).collect())
+    assert report == [("b", "b_a", "a", 9, 1, 1), ("c", "c_a", "a", 9, 1, 2), ("c", "c_b", "b", 11, 2, 2)]
+    stored = {n: {tuple(r) for r in dataset.table(n).read().collect()} for n in ("b", "c", "b_held_back", "c_held_back")}
+    assert stored == {"b": {(10, 1), (12, None)}, "b_held_back": {(11, 9)},
+                      "c": {(1, 10), (None, None)}, "c_held_back": {(9, 11), (1, 11)}}
+    circle = declared.union(spark.createDataFrame([("a", "a_b", "FOREIGN KEY", "b_id", 1)], declared.schema))
+    with pytest.raises(ValueError, match="cycle"):
+        referential_load(dataset, tables, circle)
+
+
+def test_child_rows_follow_their_parent_also_when_a_run_stops_between_the_tables(spark, workdir, monkeypatch):
+    dataset = Dataset(spark, workdir, "store")
+
+    def merge(*rows):
+        batch = spark.createDataFrame(rows, "id int, at int, seq int, tags array<string>")
+        merge_with_children(dataset, "items", "items_tags", batch, ["id"], "at", "seq", "tags", "tag", buckets=3)
+
+    def tags():
+        return sorted(map(tuple, read_children(dataset, "items", "items_tags").select("id", "position", "tag", "seq").collect()))
+
+    merge((1, 1, 1, ["a", None, "a"]), (2, 1, 2, ["b"]), (3, 1, 3, None), (4, 1, 4, []), (2, 0, 9, ["old"]))
+    first = [(1, 1, "a", 1), (1, 2, None, 1), (1, 3, "a", 1), (2, 1, "b", 2)]
+    assert tags() == first
+    with monkeypatch.context() as stopped:
+        def fail(*args, **kwargs):
+            raise RuntimeError("stopped")
+        stopped.setattr("sluice.operators.children.upsert", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge((1, 2, 5, []), (3, 2, 6, ["c"]))
+    assert tags() == first and dataset.table("items").mark() == 1
+    merge((1, 2, 5, []), (4, 2, 7, ["d", "e"]))
+    merge()
+    assert tags() == [(2, 1, "b", 2), (4, 1, "d", 7), (4, 2, "e", 7)]
+    assert dataset.table("items").mark() == 2 and "tags" not in dataset.table("items").read().columns
+    with pytest.raises(ValueError, match="null cursor"):
+        merge((1, None, 8, ["x"]))
