@@ -22,19 +22,20 @@ def _col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                   facts: Sequence[Column] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple.
 
     Columns and their order are kept.  Rows equal in every ``order_by`` column
-    must be copies for the choice to be deterministic.
+    must be copies for the choice to be deterministic.  ``facts`` are named
+    aggregates over all rows of a key, added as further columns.
     """
     if not keys:
         raise ValueError("latest_per_key needs at least one key column")
     row = F.struct(*[_col(c) for c in df.columns])
     order = F.struct(*[_col(c) for c in order_by])
-    return (df.groupBy(*[_col(k) for k in keys])
-              .agg(F.max_by(row, order).alias(_ROW))
-              .select(f"{_ROW}.*"))
+    found = df.groupBy(*[_col(k) for k in keys]).agg(F.max_by(row, order).alias(_ROW), *facts)
+    return found.select(f"{_ROW}.*", *found.columns[len(keys) + 1:])
 
 
 def arrived_before(changes: DataFrame, instant, arrived: str = "arrived_at") -> DataFrame:

@@ -9,10 +9,9 @@ leaves the previous version and mark readable and untouched.
 * ``append_load``   -- rows are added; with keys, only keys not yet stored.
 * ``merge_load``    -- rows are upserted by key, the batch's newest per key.
 
-Keyed loads stage their batch as written tables in the target's folder (the
-raw rows, then the newest row per key), so the mark, the checks and the merge
-all see the same rows even when the source is a live database, and a lost
-executor can only make Spark recompute a stage, never change a count.  Keyed
+Keyed loads stage their batch, one row per key, as a written table in the target's
+folder, so the mark, the checks and the merge all come from one read of the source
+even when it is a live database, and a lost executor never changes a count.  Keyed
 tables may be kept in hash buckets of their key; merges then rewrite only the
 buckets their batch touches.
 """
@@ -67,16 +66,13 @@ def with_load_id(df: DataFrame, load_id: str | None) -> DataFrame:
     return df if load_id is None else df.withColumn("_load_id", F.lit(load_id))
 
 
-def _observe(df: DataFrame, name: str, cursor: str | None = None,
-             keys: Sequence[str] = ()) -> tuple[DataFrame, Observation]:
+def _observe(df: DataFrame, name: str, cursor: str | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
     metrics = [F.lit(True).alias("observed")]
     if cursor:
         value = cursor_value(df, cursor)
         metrics += [F.max(value).alias("mark"), F.min(value).alias("least"),
                     F.sum(F.col(cursor).isNull().cast("long")).alias("null_cursor")]
-    if keys:
-        metrics.append(F.sum(_key_nulls(keys).cast("long")).alias("null_key"))
     return df.observe(obs, *metrics), obs
 
 
@@ -217,7 +213,7 @@ def append_load(target: StoredTable, rows: DataFrame, keys: Sequence[str] = (),
         discard(target, staging)
         return _unchanged(target, previous, "append", load_id)
     if previous is None and load_id is None:
-        added = staged.rows.count()
+        added = metrics["written"]
         data, _ = _adopt(target, staged, keys)
         result = _publish_append(target, None, data[0], None, metrics, added, staged.rows,
                                  mark_type, move_mark, run_id, load_id)
@@ -278,43 +274,48 @@ class _Staged:
     """A batch staged for a keyed load."""
 
     rows: DataFrame            # newest row per key, without the bucket column
-    metrics: dict              # rows read, greatest cursor, null checks
-    path: str                  # staging folder (raw batch and newest rows)
+    metrics: dict              # rows read and written, greatest and least cursor
+    path: str                  # staging folder
     buckets: int | None        # bucket count the newest rows are laid out in
     touched: set[int] | None   # buckets holding staged rows (bucketed only)
 
 
 def stage(target: StoredTable, rows: DataFrame, keys, cursor, tiebreak, run_id, scratch,
            buckets=None) -> _Staged:
-    """Write the batch once, then its newest row per key, both as written tables.
+    """Write the batch's newest row per key as a table, and what the whole batch held.
 
-    Metrics observed while writing are only those a re-run task cannot skew
-    (the greatest cursor, whether any key or cursor is null); row counts come
-    from the written files, so a stage recomputed after losing an executor
-    never counts a row twice.  With ``buckets`` the newest rows are written in
-    hash buckets, so the buckets a merge touches are known from the folders,
+    The source is read once and each key's row is written once.  The rows read, null
+    cursors and the least cursor are counted per key along with its newest row, and
+    summed up by the tasks that write; Spark counts each of those once, however often
+    one is run again.  A null key or cursor is an error.  With ``buckets`` the rows are
+    written in hash buckets, so the buckets a merge touches are known from the folders,
     and a first load can adopt them as they are.
     """
     run = re.sub(r"[^A-Za-z0-9_.-]", "_", run_id or "run")
     staging = f"{scratch or target.path + '/_staging'}/{run}-{uuid.uuid4().hex[:12]}"
-    observed, obs = _observe(rows, target.name, cursor, keys)
-    observed.write.mode("errorifexists").parquet(f"{staging}/batch")
+    order = [c for c in (cursor, tiebreak) if c] or list(keys)
+    value = cursor_value(rows, cursor) if cursor else F.lit(None)
+    facts = [F.count(F.lit(1)).alias("__read"), F.min(value).alias("__least"),
+             F.count_if(F.col(cursor).isNull() if cursor else F.lit(False)).alias("__null_cursors")]
+    latest = latest_per_key(rows, keys, order, facts)
+    if buckets:
+        latest = by_bucket(latest, keys, buckets)
+    obs = Observation(f"{target.name}-{uuid.uuid4().hex[:8]}")
+    latest = latest.observe(
+        obs, F.count(F.lit(1)).alias("written"), F.sum("__read").alias("rows"), F.max(value).alias("mark"),
+        F.min("__least").alias("least"), F.sum("__null_cursors").alias("null_cursor"),
+        F.sum(F.when(_key_nulls(keys), F.col("__read"))).alias("null_key")).drop("__read", "__least", "__null_cursors")
+    writer = latest.write.mode("errorifexists")
+    (writer.partitionBy(BUCKET_COLUMN) if buckets else writer).parquet(f"{staging}/latest")
     metrics = _observed(obs, rows, cursor)
+    metrics |= {name: metrics.get(name) or 0 for name in ("rows", "written")}
     _check(metrics, target.name)
-    raw = target.spark.read.schema(rows.schema).parquet(f"{staging}/batch")
-    metrics["rows"] = raw.count()
-    order = [c for c in (cursor, tiebreak) if c] or list(keys)
-    latest = latest_per_key(raw, keys, order)
     touched = None
     if buckets:
-        by_bucket(latest, keys, buckets) \
-              .write.partitionBy(BUCKET_COLUMN).parquet(f"{staging}/latest")
         prefix = f"{BUCKET_COLUMN}="
         touched = {int(name[len(prefix):]) for name, is_dir
                    in list_children(target.spark, f"{staging}/latest")
                    if is_dir and name.startswith(prefix)}
-    else:
-        latest.write.parquet(f"{staging}/latest")
     staged = target.spark.read.schema(rows.schema).parquet(f"{staging}/latest")
     if buckets:
         staged = staged.drop(BUCKET_COLUMN)
@@ -383,7 +384,7 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
     if metrics["rows"] == 0:
         discard(target, staging)
         return _unchanged(target, previous, "merge", load_id)
-    written = staged.rows.count()
+    written = metrics["written"]
     mark = previous.mark if previous else None
     if move_mark:
         mark = metrics["mark"]

@@ -81,7 +81,7 @@ class CatalogTable:
             else:
                 self._matched(batch, keys).whenNotMatched().insertAll().merge()
         held = self.read().count()
-        read, written = (staged.metrics["rows"], staged.rows.count()) if staged else (held, held)
+        read, written = (staged.metrics["rows"], staged.metrics["written"]) if staged else (held, held)
         if staged:
             loads.discard(self.stored, staged.path)
         return loads.LoadResult(self.stored.name, mode, read, written, held,
