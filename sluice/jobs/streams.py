@@ -9,6 +9,7 @@ from sluice.session import scratch_dir
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
 from sluice.streaming import changelog
+from sluice.streaming.upgrades import UPGRADE_COLUMNS, upgrade_stream
 
 
 def _setup(spark: SparkSession, source_dir: str, job: str, table: str):
@@ -78,6 +79,17 @@ def flow_stream_copy(spark: SparkSession, source_dir: str,
     return spark.read.schema(schema).parquet(folder)
 
 
+def upgrade_report_stream(spark: SparkSession, source_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first start on the enterprise plan of each account, from plan history read as a stream."""
+    schema, work, store = _setup(spark, source_dir, "upgrade_report_stream", "accounts_subscription")
+    history = changelog.read_table_stream(spark, source_dir, "accounts_subscription", schema, max_files_per_trigger)
+    source = ParquetSource(spark, source_dir)
+    target = upgrade_stream(history, source.read("accounts"), source.read("subscriptions"),
+                            store.table("first_upgrades"), f"{work}/checkpoint")
+    return target.read() if target.exists() else spark.createDataFrame([], UPGRADE_COLUMNS)
+
+
 CONTENTS_MERGE_STREAM_SQL = """
 SELECT content_id, * EXCLUDE (content_id, arrived_at) FROM content_changes
 QUALIFY row_number() OVER (PARTITION BY content_id ORDER BY updated_at DESC, change_seq DESC) = 1
@@ -97,3 +109,12 @@ SELECT * FROM content_changes QUALIFY row_number() OVER (PARTITION BY change_seq
 GENOME_APPEND_STREAM_SQL = "SELECT * FROM genome"
 
 FLOW_STREAM_COPY_SQL = "SELECT * FROM network_flows"
+
+UPGRADE_REPORT_STREAM_SQL = """
+SELECT a.account_id, a.account_name, a.created_at, MIN(h.start_date) AS first_upgrade,
+       CAST(round((epoch_us(MIN(h.start_date)) - epoch_us(a.created_at)) / 86400000000.0) AS BIGINT) + 1
+           AS days_to_upgrade
+FROM accounts a JOIN accounts_subscription h USING (account_id) JOIN subscriptions p USING (subscription_id)
+WHERE p.subscription_name = 'Empresarial'
+GROUP BY a.account_id, a.account_name, a.created_at
+"""

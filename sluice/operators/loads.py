@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.days import in_window, typed_lit
 from sluice.operators.latest import latest_per_key
-from sluice.operators.merge import append_new_keys, check_evolution, upsert
+from sluice.operators.merge import append_new_keys, check_evolution, separate_types, upsert
 from sluice.sinks.store import BUCKET_COLUMN, BucketLayout, StoredTable, bucket_of, by_bucket
 from sluice.sources.tables import hadoop_fs, list_children
 
@@ -351,11 +351,12 @@ def _unchanged(target: StoredTable, previous, mode: str, load_id) -> LoadResult:
                       version=previous.version if previous else None, load_id=load_id)
 
 
-def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor: str,
+def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor: str | None,
                tiebreak: str | None = None, load_id: str | None = None,
                run_id: str | None = None, move_mark: bool = True,
                on_staged: Callable[[DataFrame], None] | None = None,
-               scratch: str | None = None, buckets: int | None = None) -> LoadResult:
+               scratch: str | None = None, buckets: int | None = None,
+               type_columns: Mapping[str, Mapping[str, str]] | None = None) -> LoadResult:
     """Upsert ``rows`` into the target by key; the batch's newest row per key wins.
 
     A batch row replaces the stored row whole (nulls included) or is inserted;
@@ -368,6 +369,9 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
     touches are read and rewritten, the others are carried over to the new
     version as they are.  Without it (or when the layout changes) the whole
     target is rewritten.
+
+    A column that changes its type is an error, unless ``type_columns`` is given, as
+    ``separate_types`` takes it; an empty mapping lets it name the new columns itself.
     """
     if not keys:
         raise ValueError(f"{target.name}: a merge needs key columns")
@@ -376,6 +380,8 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         return LoadResult(target.name, "merge", 0, 0, done.rows or 0, done.mark,
                           version=done.version, load_id=load_id)
     previous = target.current()
+    if type_columns is not None:
+        rows = separate_types(rows, previous.schema if previous else None, type_columns)
     staged = stage(target, rows, keys, cursor, tiebreak, run_id, scratch,
                     buckets=buckets)
     metrics, staging = staged.metrics, staged.path
@@ -386,7 +392,7 @@ def merge_load(target: StoredTable, rows: DataFrame, keys: Sequence[str], cursor
         return _unchanged(target, previous, "merge", load_id)
     written = metrics["written"]
     mark = previous.mark if previous else None
-    if move_mark:
+    if move_mark and cursor:
         mark = metrics["mark"]
     if previous is None and load_id is None:
         merged = staged.rows

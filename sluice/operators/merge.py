@@ -11,7 +11,8 @@ join otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -41,6 +42,30 @@ def check_evolution(target: T.StructType, batch: T.StructType) -> None:
         raise TypeError("incompatible column types: " + ", ".join(bad))
 
 
+def separate_types(batch: DataFrame, stored: T.StructType | None,
+                   names: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Give values whose column has changed its type a column of their own.
+
+    No value is converted, so none is lost.  ``names`` holds, for a column and a type,
+    the column that takes such values: ``{"code": {"string": "code_text"}}``.  A type that
+    it doesn't name but that the ``stored`` column can't hold goes to a column named
+    after both, like ``code_string``.  Once merged, a row has a null in the columns of
+    all types but its own.
+    """
+    held = {f.name: f.dataType for f in stored.fields} if stored is not None else {}
+    renamed = {}
+    for field in batch.schema.fields:
+        kind = field.dataType.simpleString()
+        if kind in names.get(field.name, {}):
+            renamed[field.name] = names[field.name][kind]
+        elif field.name in held and not _compatible(held[field.name], field.dataType):
+            renamed[field.name] = "_".join([field.name, *re.findall(r"\w+", kind)])
+    taken = set(renamed.values()) & set(batch.columns)
+    if taken:
+        raise ValueError(f"columns for changed types exist already: {', '.join(sorted(taken))}")
+    return batch.withColumnsRenamed(renamed)
+
+
 def evolved_columns(target: T.StructType, batch: T.StructType) -> list[str]:
     """Column order after a merge: the target's, with each new batch column placed
     right after the column that precedes it in the batch."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,9 @@ class TableSpec:
     the table is kept in that format and read by its catalogue name.  Its mark is its
     greatest cursor, so a bounded range must end at or below that, and appends need
     keys, so that a retry adds nothing twice.
+
+    With ``type_columns`` a merge goes on after a column has changed its type: values of
+    the new type get a column of their own (see ``separate_types``).
     """
 
     name: str
@@ -70,6 +73,7 @@ class TableSpec:
     insert_only: bool = True
     buckets: int | None = None
     table_format: str | None = None
+    type_columns: Mapping[str, Mapping[str, str]] | None = None
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -82,6 +86,8 @@ class TableSpec:
             raise ValueError(f"{self.name}: buckets need key columns and a positive count")
         if self.table_format and (self.chunks is not None or self.mode == "append" and not self.keys):
             raise ValueError(f"{self.name}: a table format takes no chunks, and appends to it need key columns")
+        if self.type_columns is not None and (self.mode != "merge" or self.table_format):
+            raise ValueError(f"{self.name}: only merges into the plain store separate changed types")
         if self.cursor and self.cursor in self.exclude and self.mode != "replace":
             raise ValueError(f"{self.name}: the cursor column cannot be excluded")
 
@@ -131,14 +137,14 @@ def load_table(source: TableSource, dataset: Dataset, spec: TableSpec,
     if spec.mode == "replace":
         return loads.replace_load(target, df, cursor=spec.cursor if move_mark else None,
                                   load_id=load_id, run_id=run_id, keys=spec.keys,
-                                  buckets=spec.buckets)
+                                  buckets=spec.buckets, type_columns=spec.type_columns)
     if spec.mode == "append":
         return loads.append_load(target, df, keys=spec.keys, cursor=spec.cursor,
                                  load_id=load_id, run_id=run_id, move_mark=move_mark,
                                  insert_only=spec.insert_only)
     return loads.merge_load(target, df, spec.keys, spec.cursor, spec.tiebreak,
                             load_id=load_id, run_id=run_id, move_mark=move_mark,
-                            buckets=spec.buckets)
+                            buckets=spec.buckets, type_columns=spec.type_columns)
 
 
 def load_catalog_table(source: TableSource, target: CatalogTable, spec: TableSpec,

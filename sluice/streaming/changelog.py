@@ -49,11 +49,11 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema: T
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
-         name: str | None = None) -> None:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
+def run_stream(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
+               output_mode: str = "append") -> None:
+    """Process what has arrived since the checkpoint, through ``handler`` or into the folder ``sink_path``."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+              .trigger(availableNow=True))
     if handler is not None:
         query = writer.foreachBatch(handler).start()
     else:
@@ -115,7 +115,7 @@ def merge_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
     With ``buckets`` the target is kept in hash buckets of ``keys`` and each
     micro-batch rewrites only the buckets it touches.
     """
-    _run(stream, checkpoint, merge_handler(target, keys, order_by, buckets))
+    run_stream(stream, checkpoint, merge_handler(target, keys, order_by, buckets))
     return target
 
 
@@ -156,11 +156,11 @@ def append_stream(stream: DataFrame, target: StoredTable, keys: Sequence[str],
     or after the batch's smallest cursor can repeat a batch key, so only those
     are compared.
     """
-    _run(stream, checkpoint, append_handler(target, keys, cursor))
+    run_stream(stream, checkpoint, append_handler(target, keys, cursor))
     return target
 
 
 def copy_stream(stream: DataFrame, folder: str, checkpoint: str) -> str:
     """Copy a stream into a Parquet folder, each source row exactly once."""
-    _run(stream, checkpoint, sink_path=folder)
+    run_stream(stream, checkpoint, sink_path=folder)
     return folder

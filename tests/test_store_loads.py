@@ -10,6 +10,7 @@ import pytest
 
 from sluice.operators import loads
 from sluice.sinks.store import Dataset
+from tests.conftest import rows_of
 
 SCHEMA = "id bigint, name string, score double, tags array<string>, ts timestamp_ntz, seq bigint"
 D = dt.datetime(2024, 1, 1)
@@ -326,3 +327,35 @@ def test_marks_of_zoned_cursors_do_not_depend_on_the_machine(spark, workdir, mon
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_a_merge_goes_on_after_a_column_has_changed_its_type(spark, workdir):
+    target = Dataset(spark, workdir, "store").table("items")
+
+    def merge(rows, kind, names):
+        frame = spark.createDataFrame(rows, f"id bigint, code {kind}, at bigint")
+        return loads.merge_load(target, frame, ["id"], "at", type_columns=names)
+
+    names = {"code": {"string": "code_text"}}
+    merge([(1, 10, 1), (2, 20, 1), (3, None, 1)], "bigint", names)
+    merge([(2, "F20", 2), (4, None, 2)], "string", names)
+    merge([(4, 40, 3)], "bigint", names)
+    assert rows_of(target.read().select("id", "code", "code_text", "at")) == [(1, 10, None, 1), (2, None, "F20", 2), (3, None, None, 1), (4, 40, None, 3)]
+    merge([(1, 1.5, 4)], "double", {})
+    assert rows_of(target.read().where("id = 1").select("code", "code_double")) == [(None, 1.5)]
+    with pytest.raises(TypeError, match="code"):
+        merge([(1, 1.5, 5)], "double", None)
+
+
+def test_an_empty_batch_changes_nothing_and_nulls_are_counted(spark, workdir):
+    target = Dataset(spark, workdir, "store").table("items")
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "id bigint, at bigint")
+    for buckets in (None, 4):
+        assert loads.merge_load(target, rows.where("id > 5"), ["id"], "at", buckets=buckets).rows_read == 0
+    first = loads.merge_load(target, rows, ["id"], "at", buckets=4)
+    assert (first.rows_read, first.rows_written, first.cursor_mark) == (3, 2, 6)
+    again = loads.merge_load(target, rows.where("id > 5"), ["id"], "at", buckets=4)
+    assert (again.rows_read, again.version, again.cursor_mark) == (0, first.version, 6)
+    for hidden in ("SELECT 1L AS id, CAST(NULL AS BIGINT) AS at", "SELECT CAST(NULL AS BIGINT), 9L"):
+        with pytest.raises(ValueError, match="1 rows with a null"):
+            loads.merge_load(target, rows.union(spark.sql(hidden)), ["id"], "at", buckets=4)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.latest import latest_per_key
+from sluice.plans.report import first_upgrade_report
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
 from sluice.streaming import changelog
+from sluice.streaming.upgrades import upgrade_stream
 from tests.conftest import data_dir, rows_of
 
 
@@ -134,3 +136,18 @@ def test_a_batch_with_a_null_key_or_cursor_fails_before_anything_is_written(spar
                 handler(broken, 1)
         handler(rows.limit(0), 1)
         assert store.table(table).current().version == before
+
+
+def test_upgrade_stream_keeps_the_report_current_across_restarts(spark, workdir):
+    source = ParquetSource(spark, data_dir("odd"))
+    history, accounts, plans = (source.read(n) for n in ("accounts_subscription", "accounts", "subscriptions"))
+    staged, watched = os.path.join(workdir, "staged"), os.path.join(workdir, "watched")
+    _split(spark, history, staged, "account_subscription_id", 4)
+    target = Dataset(spark, workdir, "store").table("first_upgrades")
+    for upto in (1, 3, 3, 4):
+        _stage_files(watched, staged, upto)
+        stream = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", 1).parquet(watched)
+        upgrade_stream(stream, accounts, plans, target, os.path.join(workdir, "checkpoint"))
+        arrived = spark.read.schema(history.schema).parquet(watched)
+        report = first_upgrade_report(accounts, arrived, plans).drop("hizo_upgrade")
+        assert rows_of(target.read()) == rows_of(report)
