@@ -2,14 +2,16 @@
 
 Vectors get one more component so that all have the same length; the largest
 inner product is then the smallest distance, and k-means can group them.  Each
-vector lies in one leaf of a tree of centres.  A query opens the nearest branch
+vector lies in one leaf of a tree of centres; leaves that hold too many vectors are
+divided further, so the tree grows with the table.  A query opens the nearest branch
 first, from a priority queue over the whole tree, until it has seen as many
-leaves as a trial against brute force found necessary.
+leaves as a trial against all vectors found necessary.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,10 @@ from pyspark.sql.window import Window
 
 from sluice.sinks.intermediate import written
 
-#: Vectors that the tree is fitted on and queries that its trial takes, at most about.
+#: Vectors that the tree, and each division of a leaf, is fitted on, and queries of the trial, at most about.
 FIT_ON, TRIALS = 20_000, 200
+#: Vectors of a leaf beyond which it is divided further.
+CROWDED = 1024
 #: Branches of a node, and fitted vectors that a leaf holds at most.
 BRANCHES, LEAF = 8, 256
 #: Share of the true neighbours that the trial must find.
@@ -67,13 +71,28 @@ class Tree:
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each vector belongs to."""
         at = np.zeros(len(points), np.int64)
-        inner = [i for i, c in enumerate(self.children) if len(c)]
-        for node in inner:  # children come after their parents
-            own = np.flatnonzero(at == node)
-            if len(own):
-                at[own] = self.children[node][nearest_centre(points[own], self.centre[self.children[node]])]
+        waiting = [(0, np.arange(len(points)))]
+        while waiting:
+            node, own = waiting.pop()
+            children = self.children[node]
+            if len(children) and len(own):
+                nearest = nearest_centre(points[own], self.centre[children])
+                waiting.extend((child, own[nearest == i]) for i, child in enumerate(children.tolist()))
+            at[own] = node
         return at
 
+    def grow(self, divided: dict[int, "Tree"]) -> None:
+        """Put a tree in the place of each of these leaves."""
+        centres, size = [self.centre], len(self.centre)
+        for leaf, tree in divided.items():
+            moved = [children + size - 1 for children in tree.children]  # its root is the leaf
+            self.children[leaf] = moved[0]
+            self.children.extend(moved[1:])
+            centres.append(tree.centre[1:])
+            size += len(tree.centre) - 1
+        self.centre = np.concatenate(centres)
+        self.leaves = np.array([i for i, c in enumerate(self.children) if not len(c)])
+
     def visits(self, query: np.ndarray, leaves: int, sizes: dict[int, int], least: int) -> list[int]:
         """The leaves that the search opens, the best branch first.
 
@@ -93,23 +112,6 @@ class Tree:
                 heapq.heappush(waiting, (distance, child))
         return seen
 
-    def calibrate(self, points: np.ndarray, k: int, rng: np.random.Generator) -> int:
-        """How many leaves find ``RECALL`` of the ``k`` nearest of trial queries by brute force.
-
-        ``points`` are those that the tree was fitted on.  In a larger collection the
-        nearest are nearer, so they are found at least as well.
-        """
-        home, last = self.leaf_of(points), len(self.leaves)
-        needed = []
-        for i in rng.choice(len(points), min(TRIALS, len(points)), replace=False):
-            query = np.r_[points[i, :-1], 0]
-            score = points @ query
-            score[i] = -np.inf
-            true = np.argsort(-score, kind="stable")[:min(k, len(points) - 1)]
-            turn = {leaf: n for n, leaf in enumerate(self.visits(query, last, {}, 0), 1)}
-            needed.extend(turn[leaf] for leaf in home[true].tolist())
-        return int(np.quantile(needed, RECALL, method="higher")) if needed else 1
-
 
 def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
@@ -153,6 +155,55 @@ def closest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFram
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
+def indexed(rows: DataFrame, tree: Tree, longest: float) -> tuple[DataFrame, dict[int, int]]:
+    """The vectors with their leaves, and how many each leaf holds."""
+    shared = rows.sparkSession.sparkContext.broadcast(tree)
+
+    def leaf(batch: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.leaf_of(lengthened(matrix(batch), longest)) if len(batch) else [], dtype="int32")
+
+    index = written(rows.withColumn("leaf", F.pandas_udf(leaf, "int")("vector")), "vector-index")
+    return index, {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
+
+
+def divisions(index: DataFrame, crowded: dict[int, int], longest: float) -> dict[int, Tree]:
+    """A tree for each crowded leaf, fitted on at most about ``FIT_ON`` of its vectors."""
+    shares = F.broadcast(index.sparkSession.createDataFrame(  # one row per leaf of the tree
+        [(leaf, min(1.0, FIT_ON / size)) for leaf, size in crowded.items()], "leaf int, share double"))
+    chosen = index.join(shares, "leaf").where(
+        F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+
+    def fitted(own: pd.DataFrame) -> pd.DataFrame:
+        points = lengthened(matrix(own.sort_values("vec_id")["vector"]), longest)
+        tree = Tree(points, np.random.default_rng(0))
+        return pd.DataFrame({"leaf": own["leaf"].iloc[:1], "tree": [pickle.dumps(tree)]})
+
+    found = chosen.select("leaf", "vec_id", "vector").groupBy("leaf").applyInPandas(fitted, "leaf int, tree binary")
+    return {r["leaf"]: pickle.loads(r["tree"]) for r in found.orderBy("leaf").collect()}
+
+
+def leaves_needed(index: DataFrame, tree: Tree, trials: pd.DataFrame, k: int) -> int:
+    """How many leaves hold ``RECALL`` of the ``k`` nearest of the trial queries among all vectors."""
+    asked = trials.rename(columns={"vec_id": "query_id"}).assign(floor=-np.inf)
+
+    def compared(batches):
+        for batch in batches:
+            if len(batch):
+                found = closest(asked, batch, k)
+                yield found.merge(batch[["vec_id", "leaf"]].drop_duplicates("vec_id"), on="vec_id")
+
+    near = index.mapInPandas(compared, "query_id bigint, vec_id bigint, score double, leaf int")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    homes = near.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("query_id").agg(
+        F.collect_list("leaf").alias("leaves"))
+    vectors, needed = dict(zip(asked["query_id"], matrix(asked["vector"]))), []
+    for query_id, leaves in homes.collect():
+        seen = tree.visits(np.r_[vectors[query_id], 0], len(tree.leaves), {}, 0)
+        turn = {leaf: n for n, leaf in enumerate(seen, 1)}
+        needed.extend(turn[leaf] for leaf in leaves)
+    return int(np.quantile(needed, RECALL, method="higher")) if needed else 1
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The ``k`` vectors of largest inner product with each query.
@@ -161,10 +212,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     product in double precision; of equals the smaller ``vec_id`` comes first.
     ``queries`` has the columns of ``vectors``; rows of the query's own id are no
     neighbours of it.  Vectors that are null or zero, or hold null or non-finite
-    components, take no part, nor do rows without an id.
+    components, take no part, nor do rows without an id.  Where lengths differ, only vectors
+    of the most frequent length do, the greater of equally frequent ones.
 
-    The tree is fitted on a sample of about ``FIT_ON`` vectors, and then indexes all.
-    Leaves and their queries meet in blocks of bounded size, so that a leaf may hold
+    The tree is fitted on a sample of about ``FIT_ON`` vectors, and then indexes all.  Leaves
+    of more than ``CROWDED`` vectors are divided by trees of their own, each fitted in its own
+    task on as many vectors of the leaf, so up to some hundred million vectors a query meets
+    leaves of much the same size.  Leaves and their queries meet in blocks of bounded size, so that a leaf may hold
     any share of the vectors.
     """
     spark = vectors.sparkSession
@@ -173,10 +227,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     asked = (queries.where(used).select(F.col(vec_id).alias("query_id"), F.col(vector).alias("vector"))
              .dropDuplicates(["query_id"]))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
-    count, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
     result = "query_id bigint, vec_id bigint, score double"
-    if not count:
+    usual = (rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"), F.sqrt(F.max(square)))
+             .orderBy(F.desc("count"), F.desc("length")).first())
+    if usual is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    length, count, longest = usual
+    rows, asked = rows.where(F.size("vector") == length), asked.where(F.size("vector") == length)
 
     share = min(1.0, FIT_ON / count)
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000).toPandas()
@@ -184,15 +241,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     rng = np.random.default_rng(0)
     points = lengthened(matrix(sample.sort_values("vec_id")["vector"]), longest)
     tree = Tree(points, rng)
-    leaves = tree.calibrate(points, k, rng)
+    index, sizes = indexed(rows, tree, longest)
+    crowded = {leaf: size for leaf, size in sizes.items() if size > CROWDED}
+    if crowded:
+        tree.grow(divisions(index, crowded, longest))
+        index, sizes = indexed(rows, tree, longest)
+    leaves = leaves_needed(index, tree, sample.sample(min(TRIALS, len(sample)), random_state=0), k)
     shared = spark.sparkContext.broadcast(tree)
 
-    def leaf(batch: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.leaf_of(lengthened(matrix(batch), longest)) if len(batch) else [], dtype="int32")
-
-    index = written(rows.withColumn("leaf", F.pandas_udf(leaf, "int")("vector")), "vector-index")
-    sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
-
     fitted = spark.sparkContext.broadcast((sample.sort_values("vec_id")["vec_id"].to_numpy(), points[:, :-1]))
 
     def opened(ids: pd.Series, batch: pd.Series) -> pd.DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from sluice.llm import chunks, minhash, packing, queries, url_rules
+from sluice.llm import chunks, minhash, neighbours, packing, queries, url_rules
 from sluice.llm.bpe import BytePairEncoder, token_count
 from sluice.llm.chat import perspectives
 from sluice.operators.components import components
@@ -234,7 +234,7 @@ def test_neighbours_equal_brute_force(spark):
     points = rng.normal(size=(3000, 16)).astype(np.float32)
     points[50:90] = points[50]  # ties
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    rows += [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), (5080, [])]
+    rows += [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), (5080, []), (5100, [9.0] * 15)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     found = defaultdict(list)
     for r in nearest(vectors, vectors.where("vec_id % 20 = 0"), k=5).orderBy("query_id", "rank").collect():
@@ -252,6 +252,34 @@ def test_neighbours_equal_brute_force(spark):
     assert few.count() == 3 and nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_crowded_leaves_are_divided_and_neighbours_still_found(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(60, 8)) * 3
+    points = centres[rng.integers(0, 60, 12_000)] + rng.normal(size=(12_000, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    monkeypatch.setattr(neighbours, "FIT_ON", 1000)
+    compared = {}
+    for crowded in (10 ** 9, 400):
+        trees, count = [], neighbours.leaves_needed
+
+        def needed(index, tree, trials, k):
+            trees.append((count(index, tree, trials, k), len(tree.leaves)))
+            return trees[0][0]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(neighbours, "CROWDED", crowded)
+            patch.setattr(neighbours, "leaves_needed", needed)
+            found = nearest(vectors, vectors.where("vec_id % 100 = 0"), k=5).toPandas()
+        hits = 0
+        for query, rows in found.groupby("query_id"):
+            score = points @ points[query]
+            score[query] = -np.inf
+            hits += (rows["score"] >= np.partition(score, -5)[-5] - 1e-9).sum()
+        assert hits >= 0.9 * 5 * 120
+        compared[crowded] = trees[0][0] / trees[0][1]
+    assert compared[400] < compared[10 ** 9]  # a smaller share of the table
+
+
 def test_url_rules_equal_brute_force(spark):
     hosts = ["example.org", "a.Example.ORG", "org", "notexample.org", "x.com", "com", "y.net", ""]
     paths = ["", "/", "/es/a", "/en/1", "/en/12?q=/es/", "/fr/", "/de/#x", "?a=://b", "/ES/"]
