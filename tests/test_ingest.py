@@ -12,7 +12,7 @@ from sluice.plans.ingest import IngestError, TableSpec, ingest
 from sluice.plans.policy import environment, environment_dataset, policy_ingest
 from sluice.sinks.store import Dataset
 from sluice.sources.tables import ParquetSource
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 T1 = dt.datetime(2024, 1, 1)
 T2 = dt.datetime(2025, 1, 1)
@@ -52,6 +52,18 @@ def test_forced_refresh_replaces_and_resets_the_mark(spark, workdir):
     assert after.mark == expected.agg({"updated_at": "max"}).first()[0]
 
 
+def test_replaced_tables_equal_their_source(spark, workdir):
+    source = ParquetSource(spark, data_dir("sf0.001"))
+    dataset = Dataset(spark, workdir, "copies")
+    specs = [TableSpec("subscriptions", mode="replace"),
+             TableSpec("accounts", mode="replace", keys=("account_id",), buckets=4)]
+    for _ in range(2):
+        audit = _audit(ingest(spark, source, dataset, specs))
+        for name in ("subscriptions", "accounts"):
+            assert audit[name]["status"] == "ok"
+            assert rows_of(dataset.table(name).read()) == rows_of(source.read(name))
+
+
 def test_local_starts_empty_each_run_while_dev_keeps_state(spark, workdir):
     source = ParquetSource(spark, data_dir("sf0.001"))
     for env, runs, factor in (("local", 2, 1), ("dev", 2, 2)):
