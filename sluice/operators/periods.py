@@ -4,6 +4,10 @@ A join on the key alone would compare each instant with every period of its key.
 Here the days that a period covers whole are cut into blocks of 1, 2, 4, ... days,
 at most two of each size, and a day is looked up by the one block of each size that
 holds it.  Only periods that begin or end on the very day are compared by time.
+
+Both sides are shuffled to these joins.  They hold many rows for each one read, so
+Spark, which judges them by the size of the files, would send them all to the driver
+to broadcast them.
 """
 
 from __future__ import annotations
@@ -58,15 +62,16 @@ def latest_covering(points: DataFrame, periods: DataFrame, key: str, at: str, st
     blocks = blocks.groupBy("key", "block").agg(F.max("period").alias("period"))
     around = F.array(*[F.struct(F.lit(size).alias("size"), F.floor(F.col("day") / (1 << size)).cast("int").alias("number"))
                        for size in SIZES])
-    whole = (asked.select("key", "day").distinct().withColumn("block", F.explode(around)).join(blocks, ["key", "block"])
+    whole = (asked.select("key", "day").distinct().withColumn("block", F.explode(around))
+             .join(blocks.hint("merge"), ["key", "block"])
              .groupBy("key", "day").agg(F.max("period").alias("whole")))
 
     edges = F.array_distinct(F.array_compact(F.array(
         F.when(~_at_midnight("start"), _day("start")), F.when(~_at_midnight("end"), _day("end")))))
-    partly = (asked.join(held.withColumn("day", F.explode(edges)), ["key", "day"])
+    partly = (asked.join(held.withColumn("day", F.explode(edges)).hint("merge"), ["key", "day"])
               .where("at >= start and (end is null or at < end)")
               .groupBy("key", "at").agg(F.max("period").alias("partly")))
     best = F.greatest("whole", "partly")
-    return (asked.join(whole, ["key", "day"], "left").join(partly, ["key", "at"], "left")
+    return (asked.join(whole.hint("merge"), ["key", "day"], "left").join(partly.hint("merge"), ["key", "at"], "left")
             .select(F.col("key").alias(key), F.col("at").alias(at), best.alias("period")).where("period is not null")
             .select(key, at, *[F.col("period")[v].alias(v) for v in values]))

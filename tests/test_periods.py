@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from sluice.operators.periods import SIZES, _blocks, latest_covering
+from tests.conftest import data_dir
 
 PERIODS = "owner bigint, id bigint, start timestamp_ntz, end timestamp_ntz, plan bigint"
 
@@ -36,6 +37,15 @@ def test_lookup_equals_comparing_all_pairs(spark):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_blocks_and_periods_are_not_sent_to_the_driver(spark, capsys):
+    changes, periods = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+                        for name in ("content_changes", "accounts_subscription"))
+    latest_covering(changes, periods, "account_id", "updated_at", "start_date", "end_date",
+                    "account_subscription_id", ["subscription_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_period_takes_few_blocks_however_long_it_is(spark):
     days = spark.createDataFrame([(0, 2_932_897), (19_001, 19_002), (5, 5), (7, 3), (-20, 20_000)], "a int, b int")
     for r in days.select("a", "b", _blocks(F.col("a"), F.col("b")).alias("blocks")).collect():
