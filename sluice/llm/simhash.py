@@ -92,7 +92,8 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
 
     Not every pair within a bucket is returned, but enough to connect what is
     connected.  A bucket beyond ``BLOCK`` fingerprints is dealt out as blocks, and
-    every two blocks meet in a task of their own.
+    every two blocks meet in a task of their own.  The buckets are shuffled to their
+    fingerprints, never broadcast: there may be many times more than fingerprints.
     """
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(distance)])
     keyed = (prints.select("fingerprint", F.posexplode(masks).alias("mask", "bits"))
@@ -103,7 +104,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, own).alias("i"), F.greatest(other, own).alias("j")))
-    dealt = (keyed.join(shared, ["mask", "bits"])
+    dealt = (keyed.join(shared.hint("merge"), ["mask", "bits"])
              .select("mask", "bits", F.explode(meets).alias("pair"), "fingerprint")
              .select("mask", "bits", "pair.i", "pair.j", "fingerprint"))
     key = ["mask", "bits", "i", "j"]

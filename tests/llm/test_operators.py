@@ -19,7 +19,7 @@ from sluice.llm.chat import perspectives
 from sluice.operators.components import components
 from sluice.llm.language import language_of, learn_languages
 from sluice.llm.neighbours import nearest
-from sluice.llm.simhash import bucket_links, covering_masks, near_duplicates, simhash
+from sluice.llm.simhash import bucket_links, covering_masks, links, near_duplicates, simhash
 from sluice.llm.token_counts import length_histogram, limit_report
 from sluice.llm.url_rules import Cascade, judge_urls
 from tests.conftest import data_dir
@@ -123,6 +123,13 @@ def test_masks_cover_every_choice_of_bits():
         assert any(mask & bits == 0 for mask in masks)
 
 
+def test_buckets_of_fingerprints_are_not_sent_to_the_driver(spark, workdir, capsys):
+    spark.range(50).toDF("fingerprint").write.parquet(f"{workdir}/prints")
+    links(spark.read.parquet(f"{workdir}/prints"), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     base = prose(6, 60).split()
     edited = [(100 + i, " ".join([*base[:i], "new", *base[i + 1:]]), "en", None) for i in range(40)]
