@@ -47,7 +47,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the remaining documents into sequences of 1024 tokens."""
+    """Packs the tokens of the remaining documents into sequences of 1024."""
     return pack_documents(docs, tokenizer(spark), END_ID, CAPACITY)
 
 

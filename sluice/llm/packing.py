@@ -126,7 +126,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = written(pieces, "pieces")
     sizes = pieces.groupBy("part", "length").count()
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    starts = written(sizes.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")),
+                     "piece-ranks")  # a short table by now, so Spark can join it without moving the pieces
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
 
     places: dict[int, list[tuple[int, int, int, int]]] = {}
@@ -160,10 +161,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = 1024) -> DataFrame:
     """Packs all documents into few sequences of at most ``capacity`` tokens.
 
-    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``
-    (of the piece's ids), ``sequence_id`` and ``offset``, its place there.  Repeated
-    documents are packed as often as they occur; no documents give no rows.
+    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids``
+    (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``, its place there.
+    A sequence is the ``token_ids`` of its pieces, joined in order of ``offset``.
+    Repeated documents are packed as often as they occur; no documents give no rows.
     Other columns of ``docs`` are left out.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+    return pack(token_pieces(docs, tokenizer, end_id, capacity), capacity)

@@ -88,6 +88,20 @@ def test_packing_keeps_every_token_and_fills_sequences(spark, odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), queries.tokenizer(spark), 2).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(spark, odd_docs):
+    found = packing.pack_documents(odd_docs, queries.tokenizer(spark), end_id=2, capacity=64).collect()
+    sequences, documents = defaultdict(bytes), defaultdict(bytes)
+    for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences[r["sequence_id"]]) == 4 * r["offset"] and len(r["token_ids"]) == 4 * r["length"]
+        sequences[r["sequence_id"]] += r["token_ids"]
+    for r in sorted(found, key=lambda r: r["piece"]):
+        documents[r["doc_id"]] += sequences[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])]
+    library = Library.from_file(VOCABULARY)
+    for r in odd_docs.where("doc_id <> 2").collect():
+        ids = library.encode(r["text"] or "", add_special_tokens=False).ids
+        assert np.frombuffer(documents[r["doc_id"]], "<u4").tolist() == [*ids, 2]
+
+
 def test_plans_leave_as_little_room_as_the_best_packing():
     rng = random.Random(4)
     for _ in range(50):
