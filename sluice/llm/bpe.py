@@ -9,7 +9,6 @@ all new words; and only words with a failing pair are merged rank by rank.
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import re
 import sys
@@ -24,7 +23,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 #: What a character is: white space, a letter, a number or anything else.
 SPACE, LETTER, NUMBER, OTHER = range(4)
-#: Words that a worker remembers before it starts afresh (about 80 MB).
+#: Words that a worker remembers before it starts afresh (about 15 MB).
 MOST_KNOWN = 500_000
 #: Characters handled at a time, to bound what a worker holds beside its input.
 GROUP_CHARS = 500_000
@@ -133,8 +132,8 @@ class BytePairEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Empties the store of known words: their hashes, and all their ids in one row."""
-        self.known: dict[int, int] = {}
+        """Empties the store of known words: their sorted hashes, their numbers, and all their ids in one row."""
+        self.known, self.numbers = np.zeros(1, np.uint64), np.full(1, -1)  # the first entry stands for none
         self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def compatible(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
@@ -277,7 +276,8 @@ class BytePairEncoder:
         place = np.arange(len(points)) - np.repeat(starts, sizes)
         hashes = np.add.reduceat(spread(points + (place.astype(np.uint64) + np.uint64(1) << np.uint64(21))), starts)
         which, different = pd.factorize(hashes)
-        number = np.fromiter(map(self.known.get, different.tolist(), itertools.repeat(-1)), np.int64, len(different))
+        at = np.minimum(np.searchsorted(self.known, different), len(self.known) - 1)
+        number = np.where(self.known[at] == different, self.numbers[at], -1)
         new = np.flatnonzero(number < 0)
         if len(new):
             seen = np.zeros(len(different), np.int64)
@@ -285,8 +285,11 @@ class BytePairEncoder:
             at = seen[new]
             ids, counts = self.encode_words([text[a:b].encode() for a, b in zip(
                 starts[at].tolist(), (starts[at] + sizes[at]).tolist())])
-            number[new] = np.arange(len(new)) + len(self.known)
-            self.known.update(zip(different[new].tolist(), number[new].tolist()))
+            number[new] = np.arange(len(new)) + len(self.ends) - 1
+            new = new[np.argsort(different[new])]
+            at = np.searchsorted(self.known, different[new], "right")
+            self.known = np.insert(self.known, at, different[new])
+            self.numbers = np.insert(self.numbers, at, number[new])
             self.ids = np.concatenate([self.ids, ids.astype("<u4")])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
         word = number[which]

@@ -116,7 +116,8 @@ def passages(data: bytes, least_words: int) -> tuple[list[int], list[tuple[int,
 def passage_digests(text: Column, least_words: int) -> Column:
     """The digests of each text's runs of chunks, in order (null, empty and blank texts: none)."""
     def digests(texts: pd.Series) -> pd.Series:
-        return pd.Series([passages(t.encode("utf-8"), least_words)[2] if t else [] for t in texts], dtype=object)
+        return pd.Series([np.array(passages(t.encode("utf-8"), least_words)[2] if t else [], np.int64) for t in texts],
+                         dtype=object)
 
     return F.pandas_udf(digests, "array<bigint>")(text)
 
